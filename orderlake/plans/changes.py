@@ -76,3 +76,35 @@ def order_status_transitions_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_time_to_ship_job(spark: SparkSession, folder: str) -> DataFrame:
     return order_time_to_ship(tables.order_changes(spark, folder))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------
+
+DISTINCT_CHANGES_CTE = "ev AS (SELECT DISTINCT * FROM order_changes)"
+
+LATE_CHANGE_EVENTS_SQL = f"""WITH {DISTINCT_CHANGES_CTE}
+SELECT change_id, order_id, op, cluster_time, arrival_time,
+       (epoch_us(arrival_time) - epoch_us(cluster_time)) / 1e6 AS delay_seconds
+FROM ev WHERE epoch_us(arrival_time) - epoch_us(cluster_time) > 3600 * 1e6"""
+
+ORDER_STATUS_TRANSITIONS_SQL = f"""WITH {DISTINCT_CHANGES_CTE},
+s AS (SELECT doc_status,
+             lag(doc_status) OVER w AS prev_status,
+             lag(change_id) OVER w AS prev_id
+      FROM ev WHERE op <> 'delete'
+      WINDOW w AS (PARTITION BY order_id ORDER BY cluster_time, change_id))
+SELECT prev_status AS from_status, doc_status AS to_status, count(*) AS transitions
+FROM s WHERE prev_id IS NOT NULL AND prev_status IS DISTINCT FROM doc_status
+GROUP BY ALL"""
+
+ORDER_TIME_TO_SHIP_SQL = f"""WITH {DISTINCT_CHANGES_CTE},
+i AS (SELECT order_id, min(cluster_time) AS inserted_at FROM ev WHERE op = 'insert'
+      GROUP BY order_id),
+s AS (SELECT i.order_id, i.inserted_at, min(e.cluster_time) AS shipped_at
+      FROM i JOIN ev e ON e.order_id = i.order_id
+      WHERE e.op IN ('update', 'replace') AND e.doc_status = 'Shipped'
+        AND e.cluster_time >= i.inserted_at
+      GROUP BY ALL)
+SELECT order_id, inserted_at, shipped_at,
+       (epoch_us(shipped_at) - epoch_us(inserted_at)) / 3.6e9 AS hours
+FROM s"""

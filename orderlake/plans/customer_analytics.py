@@ -16,8 +16,8 @@ from orderlake.functions.expressions import (
     strict_date, tenure_days, utc_date,
 )
 from orderlake.operators.ranking import top_n_by_rank
-from orderlake.plans.customers import customer_region
-from orderlake.plans.orders import order_grain
+from orderlake.plans.customers import CUSTOMER_REGION_CTE, customer_region
+from orderlake.plans.orders import ORDER_GRAIN_CTE, order_grain
 from orderlake.plans.reports import sales_by_customer
 from orderlake.sources import tables
 
@@ -196,7 +196,7 @@ def customer_address_history(customer_docs: DataFrame) -> DataFrame:
     versions = customer_docs.where(F.col("customer_id").isNotNull()) \
         .select("_id", "customer_id", *addr).distinct()
     by_oid = Window.partitionBy("customer_id").orderBy("_id")
-    same_as_prev = F.lit(True)
+    same_as_prev = F.lag("_id").over(by_oid).isNotNull()
     for c in addr:
         same_as_prev = same_as_prev & F.col(c).eqNullSafe(F.lag(c).over(by_oid))
     changed = versions.withColumn("_same", F.coalesce(same_as_prev, F.lit(False)))
@@ -292,3 +292,123 @@ def top_customers_by_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_loaded_orders_job(spark: SparkSession, folder: str) -> DataFrame:
     return late_loaded_orders(tables.order_docs(spark, folder))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------
+
+
+_BUYING = "(SELECT * FROM grain WHERE customer_id IS NOT NULL AND order_date IS NOT NULL)"
+
+CUSTOMER_RFM_SQL = f"""WITH {ORDER_GRAIN_CTE}
+SELECT customer_id, (DATE '2025-01-01' - max(order_date))::INT AS recency_days,
+       count(*) AS frequency, sum(total_amount) AS monetary,
+       min(order_date) AS first_order_date, max(order_date) AS last_order_date
+FROM {_BUYING} GROUP BY customer_id"""
+
+CUSTOMER_ORDER_GAPS_SQL = f"""WITH {ORDER_GRAIN_CTE},
+g AS (SELECT customer_id, order_date - lag(order_date) OVER
+             (PARTITION BY customer_id ORDER BY order_date) AS gap
+      FROM {_BUYING} b)
+SELECT customer_id, count(*) AS order_count, avg(gap) AS mean_gap_days,
+       min(gap)::INT AS min_gap_days, max(gap)::INT AS max_gap_days
+FROM g GROUP BY customer_id HAVING count(*) >= 2"""
+
+COHORT_RETENTION_SQL = f"""WITH {ORDER_GRAIN_CTE},
+a AS (SELECT DISTINCT customer_id, date_trunc('month', order_date)::DATE AS month
+      FROM {_BUYING} b),
+c AS (SELECT customer_id, min(month) AS cohort_month FROM a GROUP BY customer_id),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month),
+act AS (SELECT c.cohort_month,
+               ((year(a.month) - year(c.cohort_month)) * 12
+                + month(a.month) - month(c.cohort_month))::INT AS months_since,
+               count(*) AS active_customers
+        FROM a JOIN c USING (customer_id) GROUP BY ALL)
+SELECT act.cohort_month, months_since, active_customers, cohort_size,
+       100.0 * active_customers / cohort_size AS retention_pct
+FROM act JOIN s USING (cohort_month)"""
+
+NEW_VS_RETURNING_SALES_BY_MONTH_SQL = f"""WITH {ORDER_GRAIN_CTE},
+b AS (SELECT *, order_date = min(order_date) OVER (PARTITION BY customer_id) AS is_new
+      FROM {_BUYING} x)
+SELECT year(order_date)::INT AS order_year, month(order_date)::INT AS order_month,
+       count(*) FILTER (WHERE is_new) AS new_orders,
+       COALESCE(sum(total_amount) FILTER (WHERE is_new), 0.0) AS new_sales,
+       count(*) FILTER (WHERE NOT is_new) AS returning_orders,
+       COALESCE(sum(total_amount) FILTER (WHERE NOT is_new), 0.0) AS returning_sales
+FROM b GROUP BY ALL"""
+
+REGISTRATIONS_BY_MONTH_SQL = f"""WITH {CUSTOMER_REGION_CTE},
+m AS (SELECT year(registration_date)::INT AS reg_year,
+             month(registration_date)::INT AS reg_month, count(*) AS new_customers
+      FROM cust GROUP BY ALL)
+SELECT reg_year, reg_month, new_customers,
+       CASE WHEN reg_year IS NOT NULL THEN sum(new_customers) OVER
+            (PARTITION BY reg_year IS NULL ORDER BY reg_year, reg_month)::BIGINT END
+         AS cumulative_customers
+FROM m"""
+
+CUSTOMER_TENURE_BUCKETS_SQL = f"""WITH {ORDER_GRAIN_CTE}, {CUSTOMER_REGION_CTE},
+b AS (SELECT customer_id,
+             CASE WHEN registration_date IS NULL THEN 'unknown'
+                  WHEN DATE '2025-01-01' - registration_date < 365 THEN '<1y'
+                  WHEN DATE '2025-01-01' - registration_date < 730 THEN '1-2y'
+                  WHEN DATE '2025-01-01' - registration_date < 1825 THEN '2-5y'
+                  ELSE '5y+' END AS tenure_bucket FROM cust),
+o AS (SELECT customer_id, count(*) AS n FROM grain GROUP BY customer_id)
+SELECT tenure_bucket, count(*) AS customers, COALESCE(sum(o.n), 0)::BIGINT AS orders
+FROM b LEFT JOIN o USING (customer_id) GROUP BY tenure_bucket"""
+
+CUSTOMERS_BY_REGION_SQL = f"""WITH {ORDER_GRAIN_CTE}, {CUSTOMER_REGION_CTE}
+SELECT region, count(*) AS customers,
+       avg(DATE '2025-01-01' - registration_date) AS average_tenure,
+       count(*) FILTER (WHERE customer_id IN (SELECT customer_id FROM grain))
+         AS buying_customers
+FROM cust GROUP BY region"""
+
+REGISTRATION_TO_FIRST_ORDER_SQL = f"""WITH {ORDER_GRAIN_CTE}, {CUSTOMER_REGION_CTE},
+f AS (SELECT customer_id, min(order_date) AS first_order_date FROM {_BUYING} x
+      GROUP BY customer_id)
+SELECT customer_id, registration_date, first_order_date,
+       (first_order_date - registration_date)::INT AS days_to_first_order
+FROM cust JOIN f USING (customer_id) WHERE registration_date IS NOT NULL"""
+
+CUSTOMERS_WITHOUT_ORDERS_SQL = f"""WITH {CUSTOMER_REGION_CTE}
+SELECT customer_id, registration_date FROM cust
+WHERE customer_id NOT IN (SELECT customer_id FROM order_docs
+                          WHERE order_id IS NOT NULL AND customer_id IS NOT NULL)"""
+
+ORPHAN_ORDERS_SQL = f"""WITH {ORDER_GRAIN_CTE}
+SELECT order_id, customer_id, total_amount FROM grain
+WHERE customer_id IS NULL OR customer_id NOT IN
+      (SELECT customer_id FROM customer_docs WHERE customer_id IS NOT NULL)"""
+
+SHARED_CUSTOMER_EMAILS_SQL = f"""WITH {CUSTOMER_REGION_CTE},
+e AS (SELECT NULLIF(lower(trim(email)), '') AS email, customer_id FROM cust)
+SELECT email, count(DISTINCT customer_id) AS customer_count,
+       list_sort(list(DISTINCT customer_id)) AS customer_ids
+FROM e WHERE email IS NOT NULL GROUP BY email HAVING count(DISTINCT customer_id) >= 2"""
+
+CUSTOMER_ADDRESS_HISTORY_SQL = """WITH v AS (
+  SELECT DISTINCT _id, customer_id, address_street, address_city, address_state, address_zip
+  FROM customer_docs WHERE customer_id IS NOT NULL),
+m AS (SELECT *, lag(address_street) OVER w IS NOT DISTINCT FROM address_street
+                AND lag(address_city) OVER w IS NOT DISTINCT FROM address_city
+                AND lag(address_state) OVER w IS NOT DISTINCT FROM address_state
+                AND lag(address_zip) OVER w IS NOT DISTINCT FROM address_zip
+                AND lag(_id) OVER w IS NOT NULL AS same
+      FROM v WINDOW w AS (PARTITION BY customer_id ORDER BY _id)),
+k AS (SELECT customer_id, address_street AS street, address_city AS city,
+             address_state AS state, address_zip AS zip, _id,
+             make_timestamp(('x' || substr(_id, 1, 8))::BITSTRING::BIGINT * 1000000)
+               AS valid_from
+      FROM m WHERE NOT same)
+SELECT customer_id, street, city, state, zip, valid_from,
+       lead(valid_from) OVER (PARTITION BY customer_id ORDER BY _id) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY customer_id ORDER BY _id) IS NULL AS is_current
+FROM k"""
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = f"""WITH {ORDER_GRAIN_CTE},
+s AS (SELECT customer_id, sum(total_amount) AS total_sales, count(*) AS total_orders
+      FROM grain WHERE customer_id IS NOT NULL GROUP BY customer_id),
+r AS (SELECT rank() OVER (ORDER BY total_sales DESC)::INT AS rank, * FROM s)
+SELECT rank, customer_id, total_sales, total_orders FROM r WHERE rank <= 100"""

@@ -45,3 +45,22 @@ def customer_region(customers: DataFrame, regions: DataFrame) -> DataFrame:
 
 def customer_region_job(spark: SparkSession, folder: str) -> DataFrame:
     return customer_region(tables.customer_docs(spark, folder), tables.state_regions(spark, folder))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------
+
+CUSTOMER_REGION_CTE = """newest_customers AS (
+  SELECT * FROM customer_docs WHERE customer_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY _id DESC) = 1
+),
+cust AS (
+  SELECT c.customer_id,
+         concat_ws(' ', c.first_name, c.last_name) AS customer_name,
+         c.email, c.address_state AS state, r.region,
+         CASE WHEN regexp_full_match(c.registration_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN try_strptime(c.registration_date, '%Y-%m-%d')::DATE END AS registration_date
+  FROM newest_customers c
+  LEFT JOIN state_regions r ON upper(trim(c.address_state)) = r.state_code
+)"""
+
+CUSTOMER_REGION_SQL = f"WITH {CUSTOMER_REGION_CTE} SELECT * FROM cust"

@@ -96,3 +96,9 @@ def bronze_orders_incremental_load_job(spark: SparkSession, folder: str) -> Data
     store = TableStore(spark, scratch_path(spark, "bronze-incremental"))
     append_new_documents(store, tables.order_docs(spark, folder))
     return store.read("bronze", "bronze_orders")
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------
+
+# Loading every batch once: each distinct document id exactly once.
+INCREMENTAL_BRONZE_SQL = "SELECT DISTINCT * FROM order_docs"

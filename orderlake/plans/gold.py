@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.expressions import days_between, is_fulfilled, safe_ratio, tenure_days
-from orderlake.plans.silver import silver_customers, silver_orders
+from orderlake.plans.silver import (
+    SILVER_CUSTOMERS_CTE, SILVER_ORDERS_CTE, silver_customers, silver_orders,
+)
 from orderlake.sources import tables
 
 ORDER_ANALYTICS_COLUMNS = ["total_revenue", "total_quantity_sold", "average_order_value",
@@ -146,3 +148,47 @@ def gold_sales_metrics_build_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_customer_kpis_build_job(spark: SparkSession, folder: str) -> DataFrame:
     return gold_customer_kpis(silver_customers(tables.customer_docs(spark, folder)), REPORT_AS_OF)
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------
+
+
+GOLD_ORDERS_ANALYTICS_SQL = f"""WITH {SILVER_ORDERS_CTE},
+k AS (SELECT sum(total_amount) AS total_revenue, sum(quantity)::BIGINT AS total_quantity_sold,
+             sum(total_amount) / count(DISTINCT COALESCE(order_id, '<null>'))
+               AS average_order_value,
+             sum(quantity) / count(DISTINCT COALESCE(order_id, '<null>'))
+               AS average_quantity_per_order,
+             count(DISTINCT COALESCE(order_id, '<null>')) AS total_orders,
+             (count(*) * max(item_count))::BIGINT AS total_items_all_orders,
+             avg(shipping_date - order_date) AS average_fulfillment_time
+      FROM silver_lines),
+s AS (SELECT status, count(*) AS shipment_status_count FROM silver_lines GROUP BY status)
+SELECT k.*, s.status, s.shipment_status_count FROM s, k"""
+
+GOLD_SALES_METRICS_SQL = f"""WITH {SILVER_ORDERS_CTE},
+k AS (SELECT count(*) * sum(total_amount) AS total_sales,
+             count(DISTINCT order_id) AS total_orders,
+             count(*) * sum(total_amount) / NULLIF(count(DISTINCT order_id), 0)
+               AS average_order_value,
+             sum(quantity)::BIGINT AS total_quantity_sold,
+             count(*) * max(item_count) / NULLIF(count(DISTINCT order_id), 0)
+               AS average_items_per_order,
+             100.0 * count(*) FILTER (WHERE status IN ('Shipped', 'Completed'))
+               / NULLIF(count(*), 0) AS order_fulfillment_rate,
+             avg(CASE WHEN status = 'Shipped' THEN shipping_date - order_date END)
+               AS average_shipping_time,
+             sum(total_amount) AS t
+      FROM silver_lines),
+p AS (SELECT Product_id AS product_id, count(*) AS n FROM silver_lines GROUP BY Product_id)
+SELECT k.total_sales, k.total_orders, k.average_order_value, k.total_quantity_sold,
+       k.average_items_per_order, k.order_fulfillment_rate, k.average_shipping_time,
+       p.product_id, p.n * k.t AS total_revenue_by_product
+FROM k LEFT JOIN p ON true"""
+
+GOLD_CUSTOMER_KPIS_SQL = f"""WITH {SILVER_CUSTOMERS_CTE}
+SELECT count(DISTINCT customer_id) AS total_customers,
+       avg(DATE '2025-01-01' - registration_date) AS average_tenure,
+       min(registration_date) AS first_registration_date,
+       max(registration_date) AS latest_registration_date
+FROM silver_cust"""

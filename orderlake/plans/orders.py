@@ -72,3 +72,48 @@ def order_grain_table_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_lines_fact_job(spark: SparkSession, folder: str) -> DataFrame:
     return order_lines(tables.order_docs(spark, folder))
+
+
+# --- reference SQL (DuckDB, over the raw collections as views) -------------
+
+# The newest document per non-NULL order_id.
+NEWEST_ORDER_DOCS_CTE = """newest AS (
+  SELECT * FROM order_docs WHERE order_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY _id DESC) = 1
+)"""
+
+
+def strict_date_sql(column: str) -> str:
+    """SQL text typing a yyyy-MM-dd column strictly (NULL otherwise)."""
+    return (f"CASE WHEN regexp_full_match({column}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN try_strptime({column}, '%Y-%m-%d')::DATE END")
+
+
+ORDER_GRAIN_CTE = NEWEST_ORDER_DOCS_CTE + f""",
+grain AS (
+  SELECT order_id, customer_id,
+         {strict_date_sql('order_date')} AS order_date,
+         {strict_date_sql('shipping_date')} AS shipping_date,
+         status,
+         CASE WHEN total_amount IS NULL OR isnan(total_amount) THEN 0.0
+              ELSE total_amount END AS total_amount,
+         COALESCE(list_sum(list_transform(item_quantities,
+                  lambda q: COALESCE(q, 0)::BIGINT)), 0)::BIGINT AS item_count
+  FROM newest
+)"""
+
+ORDER_GRAIN_SQL = f"WITH {ORDER_GRAIN_CTE} SELECT * FROM grain"
+
+# Lines of the newest documents (needs the ``newest`` CTE).
+LINES_OF_NEWEST_CTE = f"""lines AS (
+  SELECT order_id, i::INT AS line_no, item_product_ids[i] AS product_id,
+         item_quantities[i] AS quantity, item_unit_prices[i] AS unit_price,
+         COALESCE(item_quantities[i], 0) * COALESCE(item_unit_prices[i], 0.0) AS line_amount,
+         customer_id, {strict_date_sql('order_date')} AS order_date, status
+  FROM newest, LATERAL (SELECT unnest(range(1, len(item_product_ids) + 1)) AS i)
+  WHERE item_product_ids IS NOT NULL
+)"""
+
+ORDER_LINES_CTE = NEWEST_ORDER_DOCS_CTE + ",\n" + LINES_OF_NEWEST_CTE
+
+ORDER_LINES_SQL = f"WITH {ORDER_LINES_CTE} SELECT * FROM lines"

@@ -138,3 +138,9 @@ def full_refresh_run_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_full_refresh(spark, tables.collection_path(folder, "order_docs"),
                             tables.collection_path(folder, "customer_docs"),
                             scratch_path(spark, "full-refresh"))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------
+
+BRONZE_ORDERS_SQL = "SELECT * FROM order_docs"
+BRONZE_CUSTOMERS_SQL = "SELECT * FROM customer_docs"

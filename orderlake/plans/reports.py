@@ -16,8 +16,11 @@ from orderlake.functions.expressions import (
     CANONICAL_STATUSES, canonical_status, days_between, is_fulfilled, items_line_sum,
     safe_ratio,
 )
-from orderlake.plans.customers import customer_region
-from orderlake.plans.orders import newest_order_documents, order_grain, order_lines
+from orderlake.plans.customers import CUSTOMER_REGION_CTE, customer_region
+from orderlake.plans.orders import (
+    NEWEST_ORDER_DOCS_CTE, ORDER_GRAIN_CTE, ORDER_LINES_CTE, newest_order_documents, order_grain,
+    order_lines,
+)
 from orderlake.sources import tables
 
 ORDER_DETAIL_COLUMNS = ["order_id", "customer_id", "order_date", "shipping_date", "status",
@@ -302,3 +305,134 @@ def stratified_order_sample_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_amount_mismatch_job(spark: SparkSession, folder: str) -> DataFrame:
     return order_amount_mismatch(tables.order_docs(spark, folder))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------
+
+
+DETAILS_CTE = ORDER_GRAIN_CTE + ",\n" + CUSTOMER_REGION_CTE + """,
+details AS (
+  SELECT g.order_id, g.customer_id, g.order_date, g.shipping_date, g.status, g.total_amount,
+         g.item_count, c.customer_name, c.email AS customer_email, c.region
+  FROM grain g LEFT JOIN cust c ON g.customer_id = c.customer_id
+)"""
+
+ORDER_DETAILS_SQL = f"WITH {DETAILS_CTE} SELECT * FROM details"
+
+HEADLINE_KPIS_SQL = f"""WITH {ORDER_GRAIN_CTE}
+SELECT sum(total_amount) AS total_sales, count(*) AS total_orders,
+       sum(total_amount) / NULLIF(count(*), 0) AS average_order_value,
+       sum(item_count)::BIGINT AS total_quantity_sold,
+       avg(item_count) AS average_items_per_order,
+       100.0 * count(*) FILTER (WHERE status IN ('Shipped', 'Completed')) / NULLIF(count(*), 0)
+         AS order_fulfillment_rate,
+       avg(CASE WHEN status = 'Shipped' THEN shipping_date - order_date END)
+         AS average_shipping_time
+FROM grain"""
+
+SALES_BY_REGION_SQL = f"""WITH {DETAILS_CTE}
+SELECT region, sum(total_amount) AS total_sales, count(*) AS total_orders,
+       sum(total_amount) / count(*) AS average_order_value,
+       min(order_date) AS first_order_date, max(order_date) AS last_order_date
+FROM details GROUP BY region"""
+
+SALES_SHARE_BY_REGION_SQL = f"""WITH {DETAILS_CTE},
+r AS (SELECT region, sum(total_amount) AS total_sales FROM details GROUP BY region)
+SELECT region, total_sales,
+       100.0 * total_sales / NULLIF(sum(total_sales) OVER (), 0) AS share_pct
+FROM r"""
+
+SALES_BY_CUSTOMER_SQL = f"""WITH {ORDER_GRAIN_CTE}
+SELECT customer_id, sum(total_amount) AS total_sales, count(*) AS total_orders
+FROM grain GROUP BY customer_id"""
+
+SALES_BY_MONTH_SQL = f"""WITH {ORDER_GRAIN_CTE}
+SELECT year(order_date)::INT AS order_year, month(order_date)::INT AS order_month,
+       sum(total_amount) AS total_sales, count(*) AS total_orders
+FROM grain GROUP BY ALL"""
+
+SALES_BY_YEAR_SQL = f"""WITH {ORDER_GRAIN_CTE}
+SELECT year(order_date)::INT AS order_year, sum(total_amount) AS total_sales,
+       count(*) AS total_orders
+FROM grain GROUP BY ALL"""
+
+SALES_BY_PRODUCT_SQL = f"""WITH {ORDER_LINES_CTE}
+SELECT product_id, sum(line_amount) AS revenue FROM lines GROUP BY product_id"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""WITH {ORDER_GRAIN_CTE}
+SELECT item_count, count(*) AS orders,
+       100.0 * count(*) / sum(count(*)) OVER () AS share_pct
+FROM grain GROUP BY item_count"""
+
+STATUS_SPELLING_REPORT_SQL = f"""WITH {ORDER_GRAIN_CTE},
+s AS (SELECT status, count(*) AS orders FROM grain GROUP BY status),
+c AS (SELECT status, orders,
+             upper(substr(trim(status), 1, 1)) || lower(substr(trim(status), 2)) AS canonical
+      FROM s)
+SELECT status, canonical,
+       COALESCE(status = canonical
+                AND canonical IN ('Completed', 'Shipped', 'Pending', 'Processing', 'Cancelled'),
+                false) AS is_canonical,
+       orders
+FROM c"""
+
+MONTHLY_STATUS_PIVOT_SQL = f"""WITH {ORDER_GRAIN_CTE}
+SELECT year(order_date)::INT AS order_year, month(order_date)::INT AS order_month,
+       count(*) FILTER (WHERE status = 'Completed') AS completed,
+       count(*) FILTER (WHERE status = 'Shipped') AS shipped,
+       count(*) FILTER (WHERE status = 'Pending') AS pending,
+       count(*) FILTER (WHERE status = 'Processing') AS processing,
+       count(*) FILTER (WHERE status = 'Cancelled') AS cancelled,
+       count(*) FILTER (WHERE status IS NULL OR status NOT IN
+                        ('Completed', 'Shipped', 'Pending', 'Processing', 'Cancelled')) AS other
+FROM grain WHERE order_date IS NOT NULL GROUP BY ALL"""
+
+FULFILLMENT_BY_MONTH_SQL = f"""WITH {ORDER_GRAIN_CTE}
+SELECT year(order_date)::INT AS order_year, month(order_date)::INT AS order_month,
+       count(*) AS total_orders,
+       count(*) FILTER (WHERE status IN ('Shipped', 'Completed')) AS fulfilled_orders,
+       100.0 * count(*) FILTER (WHERE status IN ('Shipped', 'Completed')) / count(*)
+         AS fulfillment_rate,
+       avg(CASE WHEN status = 'Shipped' AND shipping_date IS NOT NULL
+                THEN shipping_date - order_date END) AS average_shipping_days
+FROM grain WHERE order_date IS NOT NULL GROUP BY ALL"""
+
+DAILY_SALES_RUNNING_TOTAL_SQL = f"""WITH {ORDER_GRAIN_CTE},
+d AS (SELECT order_date, sum(total_amount) AS daily_sales, count(*) AS daily_orders
+      FROM grain WHERE order_date IS NOT NULL GROUP BY order_date)
+SELECT order_date, daily_sales, daily_orders,
+       sum(daily_sales) OVER (ORDER BY order_date) AS running_sales,
+       sum(daily_orders) OVER (ORDER BY order_date)::BIGINT AS running_orders
+FROM d"""
+
+ROLLING_7DAY_SALES_SQL = f"""WITH {ORDER_GRAIN_CTE},
+d AS (SELECT order_date, sum(total_amount) AS daily_sales, count(*) AS daily_orders
+      FROM grain WHERE order_date IS NOT NULL GROUP BY order_date)
+SELECT a.order_date, sum(b.daily_sales) AS sales_7d, sum(b.daily_orders)::BIGINT AS orders_7d,
+       sum(b.daily_sales) / 7.0 AS avg_daily_sales_7d
+FROM d a JOIN d b ON b.order_date BETWEEN a.order_date - 6 AND a.order_date
+GROUP BY a.order_date"""
+
+SALES_CUBE_STATUS_REGION_SQL = f"""WITH {DETAILS_CTE}
+SELECT status, region, grouping(status, region)::INT AS grouping_id,
+       sum(total_amount) AS total_sales, count(*) AS total_orders
+FROM details GROUP BY CUBE (status, region)"""
+
+SALES_ROLLUP_REGION_MONTH_SQL = f"""WITH {DETAILS_CTE},
+d AS (SELECT region, year(order_date)::INT AS order_year, month(order_date)::INT AS order_month,
+             total_amount FROM details WHERE order_date IS NOT NULL)
+SELECT region, order_year, order_month,
+       CASE grouping(region, order_year, order_month) WHEN 0 THEN 0 WHEN 1 THEN 1
+            WHEN 3 THEN 2 ELSE 3 END AS level,
+       sum(total_amount) AS total_sales, count(*) AS total_orders
+FROM d GROUP BY ROLLUP (region, order_year, order_month)"""
+
+ORDER_AMOUNT_MISMATCH_SQL = f"""WITH {NEWEST_ORDER_DOCS_CTE},
+s AS (SELECT order_id, total_amount,
+             COALESCE(list_sum(list_transform(range(1, len(item_quantities) + 1),
+                      lambda i: COALESCE(item_quantities[i], 0) * COALESCE(item_unit_prices[i], 0.0))),
+                      0.0) AS line_sum
+      FROM newest)
+SELECT order_id, total_amount, line_sum, total_amount - line_sum AS difference
+FROM s WHERE total_amount IS NOT NULL AND NOT isnan(total_amount)
+  AND abs(total_amount - line_sum) > 0.005"""

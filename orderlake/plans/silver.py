@@ -77,3 +77,49 @@ def silver_customers_build_job(spark: SparkSession, folder: str) -> DataFrame:
 def silver_customer_orders_build_job(spark: SparkSession, folder: str) -> DataFrame:
     return silver_customer_orders(silver_orders(tables.order_docs(spark, folder)),
                                   silver_customers(tables.customer_docs(spark, folder)))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------
+
+def _strict(column: str) -> str:
+    return (f"CASE WHEN regexp_full_match({column}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN try_strptime({column}, '%Y-%m-%d')::DATE END")
+
+
+SILVER_ORDERS_CTE = f"""exploded AS (
+  SELECT order_id, customer_id, item_product_ids[i] AS Product_id,
+         item_quantities[i] AS quantity, item_unit_prices[i] AS unit_price,
+         {_strict('order_date')} AS order_date, {_strict('shipping_date')} AS shipping_date,
+         status, total_amount
+  FROM order_docs, LATERAL (SELECT unnest(range(1, len(item_product_ids) + 1)) AS i)
+  WHERE item_product_ids IS NOT NULL
+),
+silver_lines AS (
+  SELECT DISTINCT order_id, customer_id, Product_id,
+         COALESCE(quantity, 0) AS quantity,
+         CASE WHEN unit_price IS NULL OR isnan(unit_price) THEN 0.0 ELSE unit_price END
+           AS unit_price,
+         order_date, shipping_date, status,
+         CASE WHEN total_amount IS NULL OR isnan(total_amount) THEN 0.0 ELSE total_amount END
+           AS total_amount,
+         COALESCE((SELECT sum(quantity) FROM exploded), 0)::BIGINT AS item_count
+  FROM exploded
+)"""
+
+SILVER_ORDERS_SQL = f"WITH {SILVER_ORDERS_CTE} SELECT * FROM silver_lines"
+
+SILVER_CUSTOMERS_CTE = f"""silver_cust AS (
+  SELECT DISTINCT customer_id, email, first_name, last_name, phone,
+         address_street AS street, address_city AS city, address_state AS state,
+         address_zip AS zip, {_strict('registration_date')} AS registration_date
+  FROM customer_docs
+)"""
+
+SILVER_CUSTOMERS_SQL = f"WITH {SILVER_CUSTOMERS_CTE} SELECT * FROM silver_cust"
+
+SILVER_CUSTOMER_ORDERS_SQL = f"""WITH {SILVER_ORDERS_CTE}, {SILVER_CUSTOMERS_CTE}
+SELECT o.customer_id, o.order_id, o.Product_id, o.quantity, o.unit_price, o.order_date,
+       o.shipping_date, o.status, o.total_amount, o.item_count, c.email, c.first_name,
+       c.last_name, c.phone, c.street, c.city, c.state, c.zip, c.registration_date,
+       concat_ws(' ', c.first_name, c.last_name) AS Customer_name
+FROM silver_lines o JOIN silver_cust c ON o.customer_id = c.customer_id"""

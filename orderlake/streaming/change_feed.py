@@ -108,3 +108,24 @@ def enrich_changes(changes: DataFrame, customers: DataFrame) -> DataFrame:
 def append_stream(df: DataFrame, target: str, checkpoint: str, available_now: bool = True):
     return _run(df.writeStream.format("parquet").option("path", target).outputMode("append"),
                 checkpoint, available_now)
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------
+
+CHANGE_FEED_BRONZE_SQL = "SELECT DISTINCT * FROM order_changes"
+
+HOURLY_CHANGE_COUNTS_SQL = """WITH ev AS (SELECT DISTINCT * FROM order_changes)
+SELECT time_bucket(INTERVAL 1 HOUR, cluster_time) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, cluster_time) + INTERVAL 1 HOUR AS window_end,
+       count(*) FILTER (WHERE op = 'insert') AS inserts,
+       count(*) FILTER (WHERE op = 'update') AS updates,
+       count(*) FILTER (WHERE op = 'replace') AS replaces,
+       count(*) FILTER (WHERE op = 'delete') AS deletes,
+       count(*) AS total
+FROM ev GROUP BY ALL"""
+
+DAILY_INSERTED_REVENUE_SQL = """WITH ev AS (SELECT DISTINCT * FROM order_changes)
+SELECT (cluster_time AT TIME ZONE 'UTC')::DATE AS day, count(*) AS new_orders,
+       sum(CASE WHEN doc_total_amount IS NULL OR isnan(doc_total_amount) THEN 0.0
+                ELSE doc_total_amount END) AS inserted_amount
+FROM ev WHERE op = 'insert' GROUP BY ALL"""

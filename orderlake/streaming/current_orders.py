@@ -143,3 +143,44 @@ class CurrentOrdersSync:
     def order_lines(self) -> DataFrame:
         lines = self.store.read("state", LINES)
         return lines.where(F.col("order_id").isNotNull()).select(*LINE_COLUMNS)
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------
+
+# Current orders: the snapshot's newest document per order, overridden by the
+# last distinct event of each order in (cluster_time, change_id) order.
+CURRENT_ORDERS_CTE = """snap AS (
+  SELECT * FROM order_docs WHERE order_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY _id DESC) = 1),
+ev AS (SELECT DISTINCT * FROM order_changes),
+last_ev AS (SELECT * FROM ev QUALIFY row_number() OVER
+            (PARTITION BY order_id ORDER BY cluster_time DESC, change_id DESC) = 1),
+cur AS (
+  SELECT order_id, customer_id, item_product_ids, item_quantities, item_unit_prices,
+         order_date, shipping_date, status, total_amount, NULL::BIGINT AS last_change_id
+  FROM snap WHERE order_id NOT IN (SELECT order_id FROM last_ev)
+  UNION ALL
+  SELECT order_id, doc_customer_id, doc_item_product_ids, doc_item_quantities,
+         doc_item_unit_prices, doc_order_date, doc_shipping_date, doc_status,
+         doc_total_amount, change_id
+  FROM last_ev WHERE op <> 'delete')"""
+
+ORDERS_CURRENT_SQL = f"WITH {CURRENT_ORDERS_CTE} SELECT * FROM cur"
+
+LIVE_STATUS_COUNTS_SQL = f"""WITH {CURRENT_ORDERS_CTE}
+SELECT status, count(*) AS orders FROM cur GROUP BY status"""
+
+CURRENT_ORDER_LINES_SQL = f"""WITH {CURRENT_ORDERS_CTE}
+SELECT DISTINCT order_id, customer_id, item_product_ids[i] AS Product_id,
+       COALESCE(item_quantities[i], 0) AS quantity,
+       CASE WHEN item_unit_prices[i] IS NULL OR isnan(item_unit_prices[i]) THEN 0.0
+            ELSE item_unit_prices[i] END AS unit_price,
+       CASE WHEN regexp_full_match(order_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN try_strptime(order_date, '%Y-%m-%d')::DATE END AS order_date,
+       CASE WHEN regexp_full_match(shipping_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN try_strptime(shipping_date, '%Y-%m-%d')::DATE END AS shipping_date,
+       status,
+       CASE WHEN total_amount IS NULL OR isnan(total_amount) THEN 0.0 ELSE total_amount END
+         AS total_amount
+FROM cur, LATERAL (SELECT unnest(range(1, len(item_product_ids) + 1)) AS i)
+WHERE item_product_ids IS NOT NULL"""
