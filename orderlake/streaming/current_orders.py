@@ -35,7 +35,6 @@ DOC_FIELDS = ["customer_id", "item_product_ids", "item_quantities", "item_unit_p
 CURRENT_COLUMNS = ["order_id"] + DOC_FIELDS + ["last_change_id"]
 LINE_COLUMNS = ["order_id", "customer_id", "Product_id", "quantity", "unit_price",
                 "order_date", "shipping_date", "status", "total_amount"]
-DEFAULT_BUCKETS = 64
 STATE, COUNTS, LINES = "current_orders", "current_status_counts", "current_order_lines"
 
 
@@ -80,11 +79,18 @@ def current_lines(state: DataFrame) -> DataFrame:
 class CurrentOrdersSync:
     """Maintains current orders, status counts and order lines in a table store."""
 
-    def __init__(self, spark: SparkSession, store_root: str, buckets: int = DEFAULT_BUCKETS,
+    def __init__(self, spark: SparkSession, store_root: str, buckets: int | None = None,
                  fmt: str = "parquet"):
+        """``buckets`` defaults to the session's shuffle partition count; size it so
+        one bucket of state fits comfortably in one task."""
         self.spark = spark
         self.store = TableStore(spark, store_root, fmt)
-        self.buckets = buckets
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    @staticmethod
+    def _by_bucket(df: DataFrame) -> DataFrame:
+        """One writer task per bucket, so each bucket partition is one file."""
+        return df.repartition("bucket")
 
     def initialize(self, snapshot_docs: DataFrame) -> None:
         """Seed the state with one document per non-NULL order_id (greatest _id)."""
@@ -94,9 +100,11 @@ class CurrentOrdersSync:
             F.lit(None).cast("timestamp").alias("last_cluster_time"),
             F.lit(None).cast("bigint").alias("last_change_id"),
             F.lit(False).alias("deleted")).checkpoint(eager=True)
-        self.store.write(state, "state", STATE, partition_by=["bucket"])
-        self.store.write(status_counts(state), "state", COUNTS, partition_by=["bucket"])
-        self.store.write(current_lines(state), "state", LINES, partition_by=["bucket"])
+        self.store.write(self._by_bucket(state), "state", STATE, partition_by=["bucket"])
+        self.store.write(self._by_bucket(status_counts(state)), "state", COUNTS,
+                         partition_by=["bucket"])
+        self.store.write(self._by_bucket(current_lines(state)), "state", LINES,
+                         partition_by=["bucket"])
 
     def apply(self, events: DataFrame) -> None:
         """Apply one micro-batch of (deduplicated) change events."""
@@ -121,9 +129,11 @@ class CurrentOrdersSync:
                                 + ["last_cluster_time", "last_change_id", "deleted"])
         state = merged.select("bucket", "order_id", *DOC_FIELDS, "last_cluster_time",
                               "last_change_id", "deleted").checkpoint(eager=True)
-        self.store.overwrite_partitions(status_counts(state), "state", COUNTS, ["bucket"])
-        self.store.overwrite_partitions(current_lines(state), "state", LINES, ["bucket"])
-        self.store.overwrite_partitions(state, "state", STATE, ["bucket"])
+        self.store.overwrite_partitions(self._by_bucket(status_counts(state)), "state", COUNTS,
+                                        ["bucket"])
+        self.store.overwrite_partitions(self._by_bucket(current_lines(state)), "state", LINES,
+                                        ["bucket"])
+        self.store.overwrite_partitions(self._by_bucket(state), "state", STATE, ["bucket"])
 
     def run(self, changes: DataFrame, checkpoint: str, available_now: bool = True):
         """Drive :meth:`apply` from a change stream."""
