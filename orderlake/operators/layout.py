@@ -50,7 +50,8 @@ def z_value(df: DataFrame, columns: list[str], bits: int = Z_BITS_PER_COLUMN) ->
         bounds = _boundaries(df, c, 1 << bits)
         if bounds:
             arr = F.array(*[F.lit(b) for b in bounds])
-            b = F.coalesce(F.size(F.filter(arr, lambda x, c=c: x < F.col(c))), F.lit(0))
+            value = F.col(c)
+            b = F.coalesce(F.size(F.filter(arr, lambda x: x < value)), F.lit(0))
         else:
             b = F.lit(0)
         buckets.append(b.cast("long"))
