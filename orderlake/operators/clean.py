@@ -12,11 +12,15 @@ def items_array(ids="item_product_ids", quantities="item_quantities",
                 prices="item_unit_prices"):
     """The three parallel item lists zipped into one array of item structs.
 
-    A NULL element (NULL in all three lists) becomes a struct of NULLs; NULL
-    lists give a NULL array.
+    A NULL element (NULL in all three lists) becomes a struct of NULLs. A list
+    that is NULL while another is not counts as all-NULL fields, so the items
+    are as many as the longest list; three NULL lists give no items.
     """
-    return F.arrays_zip(F.col(ids).alias("product_id"), F.col(quantities).alias("quantity"),
-                        F.col(prices).alias("unit_price"))
+    def listed(c, element_type):
+        return F.coalesce(F.col(c), F.array().cast(f"array<{element_type}>"))
+    return F.arrays_zip(listed(ids, "string").alias("product_id"),
+                        listed(quantities, "int").alias("quantity"),
+                        listed(prices, "double").alias("unit_price"))
 
 
 def explode_items(df: DataFrame, keep: list[str], with_position: bool = False,

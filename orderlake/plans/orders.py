@@ -110,8 +110,7 @@ LINES_OF_NEWEST_CTE = f"""lines AS (
          item_quantities[i] AS quantity, item_unit_prices[i] AS unit_price,
          COALESCE(item_quantities[i], 0) * COALESCE(item_unit_prices[i], 0.0) AS line_amount,
          customer_id, {strict_date_sql('order_date')} AS order_date, status
-  FROM newest, LATERAL (SELECT unnest(range(1, len(item_product_ids) + 1)) AS i)
-  WHERE item_product_ids IS NOT NULL
+  FROM newest, LATERAL (SELECT unnest(range(1, greatest(COALESCE(len(item_product_ids), 0), COALESCE(len(item_quantities), 0), COALESCE(len(item_unit_prices), 0)) + 1)) AS i)
 )"""
 
 ORDER_LINES_CTE = NEWEST_ORDER_DOCS_CTE + ",\n" + LINES_OF_NEWEST_CTE

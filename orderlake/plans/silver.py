@@ -91,8 +91,7 @@ SILVER_ORDERS_CTE = f"""exploded AS (
          item_quantities[i] AS quantity, item_unit_prices[i] AS unit_price,
          {_strict('order_date')} AS order_date, {_strict('shipping_date')} AS shipping_date,
          status, total_amount
-  FROM order_docs, LATERAL (SELECT unnest(range(1, len(item_product_ids) + 1)) AS i)
-  WHERE item_product_ids IS NOT NULL
+  FROM order_docs, LATERAL (SELECT unnest(range(1, greatest(COALESCE(len(item_product_ids), 0), COALESCE(len(item_quantities), 0), COALESCE(len(item_unit_prices), 0)) + 1)) AS i)
 ),
 silver_lines AS (
   SELECT DISTINCT order_id, customer_id, Product_id,

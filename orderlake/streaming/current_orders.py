@@ -192,5 +192,4 @@ SELECT DISTINCT order_id, customer_id, item_product_ids[i] AS Product_id,
        status,
        CASE WHEN total_amount IS NULL OR isnan(total_amount) THEN 0.0 ELSE total_amount END
          AS total_amount
-FROM cur, LATERAL (SELECT unnest(range(1, len(item_product_ids) + 1)) AS i)
-WHERE item_product_ids IS NOT NULL"""
+FROM cur, LATERAL (SELECT unnest(range(1, greatest(COALESCE(len(item_product_ids), 0), COALESCE(len(item_quantities), 0), COALESCE(len(item_unit_prices), 0)) + 1)) AS i)"""
