@@ -86,3 +86,28 @@ def test_components_match_union_find(spark, sf001):
     expected = {n: find(n) for n in parent}
     got = {r[0]: r[1] for r in baskets.product_copurchase_components(lines).collect()}
     assert got == expected
+
+
+def test_models_meet_their_accuracy_laws(spark, sf001):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from orderlake.plans import models
+    from orderlake.plans.customers import customer_region
+    from orderlake.plans.reports import order_details
+    grain = order_grain(tables.order_docs(spark, sf001))
+    details = order_details(grain, customer_region(tables.customer_docs(spark, sf001),
+                                                   tables.state_regions(spark, sf001)))
+    scored = models.shipping_days_model(details)
+    train = models.shipping_examples(details).where(
+        F.col("order_date") < F.lit(models.SHIPPING_SPLIT_DATE))
+    mean = train.agg(F.avg("days")).first()[0]
+    mae, base = scored.agg(F.avg(F.abs(F.col("actual_days") - F.col("predicted_days"))),
+                           F.avg(F.abs(F.col("actual_days") - F.lit(mean)))).first()
+    assert mae <= 0.9 * base
+    repeat = models.repeat_purchase_model(grain)
+    held = repeat.where(models.is_holdout("customer_id")).withColumn(
+        "label", F.col("label").cast("double"))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="probability",
+                                        labelCol="label").evaluate(held)
+    assert auc >= 0.65
+    assert repeat.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
