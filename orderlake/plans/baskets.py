@@ -105,7 +105,7 @@ def product_copurchase_components_job(spark: SparkSession, folder: str) -> DataF
     return product_copurchase_components(_lines(spark, folder))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- SQL checks (DuckDB) ----------------------------------------------------
 
 PRODUCT_PAIR_COUNTS_SQL = f"""WITH {ORDER_LINES_CTE},
 b AS (SELECT DISTINCT order_id, product_id FROM lines WHERE product_id IS NOT NULL),

@@ -78,7 +78,7 @@ def order_time_to_ship_job(spark: SparkSession, folder: str) -> DataFrame:
     return order_time_to_ship(tables.order_changes(spark, folder))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- SQL checks (DuckDB) ----------------------------------------------------
 
 DISTINCT_CHANGES_CTE = "ev AS (SELECT DISTINCT * FROM order_changes)"
 

@@ -294,7 +294,7 @@ def late_loaded_orders_job(spark: SparkSession, folder: str) -> DataFrame:
     return late_loaded_orders(tables.order_docs(spark, folder))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- SQL checks (DuckDB) ----------------------------------------------------
 
 
 _BUYING = "(SELECT * FROM grain WHERE customer_id IS NOT NULL AND order_date IS NOT NULL)"

@@ -47,7 +47,7 @@ def customer_region_job(spark: SparkSession, folder: str) -> DataFrame:
     return customer_region(tables.customer_docs(spark, folder), tables.state_regions(spark, folder))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- SQL checks (DuckDB) ----------------------------------------------------
 
 CUSTOMER_REGION_CTE = """newest_customers AS (
   SELECT * FROM customer_docs WHERE customer_id IS NOT NULL

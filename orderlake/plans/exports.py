@@ -98,7 +98,7 @@ def bronze_orders_incremental_load_job(spark: SparkSession, folder: str) -> Data
     return store.read("bronze", "bronze_orders")
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- SQL checks (DuckDB) ----------------------------------------------------
 
 # Loading every batch once: each distinct document id exactly once.
 INCREMENTAL_BRONZE_SQL = "SELECT DISTINCT * FROM order_docs"

@@ -1,6 +1,6 @@
-"""Gold layer: the original pipeline's KPI tables over silver rows.
+"""Gold layer: the line-level (compatibility) KPI tables over silver rows.
 
-These reproduce the original figures, which are inflated on purpose: an
+These keep the established line-level figures, which are inflated on purpose: an
 order's total is repeated on each of its lines and then summed, and the sales
 table sums that grand total once more per line. Use
 :mod:`orderlake.plans.reports` for figures that count each order once.
@@ -60,7 +60,7 @@ def _g() -> Column:
 
 
 def order_kpis(lines: DataFrame) -> DataFrame:
-    """The seven order KPIs of the original pipeline, as one row."""
+    """The seven line-level order KPIs, as one row."""
     return lines.agg(
         _t().alias("total_revenue"),
         _q().alias("total_quantity_sold"),
@@ -88,7 +88,7 @@ def gold_orders_analytics(lines: DataFrame) -> DataFrame:
 
 
 def sales_kpis(lines: DataFrame) -> DataFrame:
-    """The seven sales KPIs of the original pipeline, as one row."""
+    """The seven line-level sales KPIs, as one row."""
     n, t = _n(), _t()
     return lines.agg(
         (n.cast("double") * t).alias("total_sales"),
@@ -150,7 +150,7 @@ def gold_customer_kpis_build_job(spark: SparkSession, folder: str) -> DataFrame:
     return gold_customer_kpis(silver_customers(tables.customer_docs(spark, folder)), REPORT_AS_OF)
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- SQL checks (DuckDB) ----------------------------------------------------
 
 
 GOLD_ORDERS_ANALYTICS_SQL = f"""WITH {SILVER_ORDERS_CTE},

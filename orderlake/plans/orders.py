@@ -74,7 +74,7 @@ def order_lines_fact_job(spark: SparkSession, folder: str) -> DataFrame:
     return order_lines(tables.order_docs(spark, folder))
 
 
-# --- reference SQL (DuckDB, over the raw collections as views) -------------
+# --- SQL checks (DuckDB, over the raw collections as views) ----------------
 
 # The newest document per non-NULL order_id.
 NEWEST_ORDER_DOCS_CTE = """newest AS (

@@ -140,7 +140,7 @@ def full_refresh_run_job(spark: SparkSession, folder: str) -> DataFrame:
                             scratch_path(spark, "full-refresh"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- SQL checks (DuckDB) ----------------------------------------------------
 
 BRONZE_ORDERS_SQL = "SELECT * FROM order_docs"
 BRONZE_CUSTOMERS_SQL = "SELECT * FROM customer_docs"

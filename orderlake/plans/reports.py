@@ -307,7 +307,7 @@ def order_amount_mismatch_job(spark: SparkSession, folder: str) -> DataFrame:
     return order_amount_mismatch(tables.order_docs(spark, folder))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- SQL checks (DuckDB) ----------------------------------------------------
 
 
 DETAILS_CTE = ORDER_GRAIN_CTE + ",\n" + CUSTOMER_REGION_CTE + """,

@@ -1,6 +1,6 @@
 """Silver layer: flattened, typed and deduplicated copies of bronze.
 
-These follow the original pipeline's rules exactly, including its quirks:
+These follow the established line-level rules exactly, including their quirks:
 ``item_count`` is the whole table's quantity taken before deduplication, and
 ``_id`` is dropped before rows are deduplicated, so reloads collapse while
 differing versions of one order both stay. The order-grain tables in
@@ -79,7 +79,7 @@ def silver_customer_orders_build_job(spark: SparkSession, folder: str) -> DataFr
                                   silver_customers(tables.customer_docs(spark, folder)))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- SQL checks (DuckDB) ----------------------------------------------------
 
 def _strict(column: str) -> str:
     return (f"CASE WHEN regexp_full_match({column}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "

@@ -110,7 +110,7 @@ def append_stream(df: DataFrame, target: str, checkpoint: str, available_now: bo
                 checkpoint, available_now)
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- SQL checks (DuckDB) ----------------------------------------------------
 
 CHANGE_FEED_BRONZE_SQL = "SELECT DISTINCT * FROM order_changes"
 

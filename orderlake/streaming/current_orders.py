@@ -155,7 +155,7 @@ class CurrentOrdersSync:
         return lines.where(F.col("order_id").isNotNull()).select(*LINE_COLUMNS)
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- SQL checks (DuckDB) ----------------------------------------------------
 
 # Current orders: the snapshot's newest document per order, overridden by the
 # last distinct event of each order in (cluster_time, change_id) order.

@@ -1,4 +1,4 @@
-"""The original pipeline's sample run, and hand-checked edge cases."""
+"""A one-order sample run, and hand-checked edge cases."""
 
 import datetime as dt
 import math
