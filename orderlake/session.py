@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +59,24 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the shared folder for one job run."""
     return f"{shared_dir(spark)}/orderlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def share_package(spark: SparkSession) -> None:
+    """Send this package to the executors, so that functions run there can import it.
+
+    Does nothing after the first call for a session's context. A cluster whose
+    Python environment already holds the package is not harmed by the copy.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_orderlake_shared", False):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="orderlake-package-"), "orderlake.zip")
+    with zipfile.ZipFile(archive, "w") as out:
+        for folder, _, names in os.walk(package):
+            for name in names:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    out.write(path, os.path.relpath(path, os.path.dirname(package)))
+    sc.addPyFile(archive)
+    sc._orderlake_shared = True
