@@ -20,7 +20,6 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from orderlake.llm import text as tx
 from orderlake.llm.compression_bands import repeated_words
@@ -165,8 +164,7 @@ def score_quality(docs: DataFrame, trees: Trees, keep_score: float = KEEP_SCORE)
     """All columns of ``docs`` plus ``score`` and ``predicted`` (1 if score >= keep_score)."""
     kept = [c for c in docs.columns if c.lower() not in ("score", "predicted")]
     source = docs.select(*[docs[f"`{c}`"] for c in kept])
-    schema = StructType([*source.schema.fields, StructField("score", DoubleType()),
-                         StructField("predicted", IntegerType())])
+    schema = tx.with_columns(source.schema, score="double", predicted="int")
     at = kept.index("text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,8 +12,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from orderlake.session import share_package
+from orderlake.session import share_package, shared_dir
 from orderlake.sources.tables import collection_path
 
 SPACES = np.zeros(256, dtype=bool)
@@ -30,9 +32,29 @@ _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 CHUNK_BYTES = 1 << 21
 
 
+BROADCAST_ROWS = 2_000_000
+
+
+def prepare(spark: SparkSession) -> None:
+    """Make the package known to executors and the shared checkpoint folder to Spark."""
+    share_package(spark)
+    shared_dir(spark)
+
+
+def broadcast_within(small: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Ask for a broadcast of a materialised narrow side of at most ``rows`` rows, else let Spark join."""
+    return F.broadcast(small) if small.limit(rows + 1).count() <= rows else small
+
+
+def with_columns(schema: StructType, **kinds: str) -> StructType:
+    """The schema with further columns at its end."""
+    more = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in kinds.items()))
+    return StructType([*schema.fields, *more.fields])
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of a source folder, for operators whose tasks import this package."""
-    share_package(spark)
+    prepare(spark)
     return spark.read.parquet(collection_path(folder, name))
 
 
