@@ -5,31 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.session import shared_dir
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
-    """Label every node with the smallest node id reachable from it.
 
-    Minimum-label propagation: each round, every node takes the smallest
-    label among itself and its neighbours; rounds repeat until no label
-    changes (at most the graph's diameter). Each round's labels are
-    checkpointed to the shared folder, so lineage stays one round deep and a
-    lost executor recomputes one round at most. Returns (node, component).
+def _hook(edges: DataFrame) -> DataFrame:
+    """Link each node of (a, b) edges, b read from a, to the smallest node around a."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    return edges.join(least.withColumn("m", F.least("a", "m")), "a")
+
+
+def _tidy(edges: DataFrame) -> DataFrame:
+    return edges.where("a != b").distinct()
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Label every node with the smallest node reachable from it: (node, component).
+
+    Each round rewrites the edges twice: every node's larger neighbours, then
+    its smaller ones, are linked to the smallest node seen there. Components
+    shrink to stars around their smallest node in about log(n) rounds, and the
+    loop ends only when a round changes nothing. Rounds are checkpointed to the
+    shared folder. A minimum is taken map-side before it is joined back, so a
+    node with very many neighbours is not gathered in one task. Edges with a
+    null end are ignored; a node linked only to itself is its own component.
     """
-    both = (edges.select(F.col(src).alias("node"), F.col(dst).alias("nbr"))
-            .unionByName(edges.select(F.col(dst).alias("node"), F.col(src).alias("nbr")))
-            .distinct().checkpoint(eager=True))
-    labels = both.select("node").distinct().withColumn("component", F.col("node"))
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("node", "nbr")
-                             .withColumnRenamed("component", "offer"), "nbr")
-                   .groupBy("node").agg(F.min("offer").alias("offer")))
-        updated = (labels.join(offered, "node", "left")
-                   .select("node", F.least("component", F.coalesce("offer", "component"))
-                           .alias("component"))).checkpoint(eager=True)
-        changed = updated.join(labels.withColumnRenamed("component", "_old"), "node") \
-            .where(F.col("component") != F.col("_old")).limit(1).count()
-        labels = updated
-        if changed == 0:
+    shared_dir(edges.sparkSession)
+    given = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
+        "a is not null and b is not null").distinct().checkpoint()
+    stars, seen = _tidy(given), None
+    while True:
+        both = stars.select("a", "b").union(stars.select("b", "a"))
+        large = _tidy(_hook(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")))
+        down = _hook(large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+        stars = _tidy(down.select(F.explode(F.array(
+            F.struct(F.col("b").alias("a"), F.col("m").alias("b")),
+            F.struct(F.col("a"), F.col("m").alias("b")))).alias("e")).select("e.*")).checkpoint()
+        now = stars.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
+        if now == seen:
             break
-    return labels
+        seen = now
+    nodes = given.select("a").union(given.select("b")).distinct()
+    return (nodes.join(stars, "a", "left")
+            .select(F.col("a").alias("node"), F.coalesce("b", "a").alias("component")))
