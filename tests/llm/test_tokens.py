@@ -100,8 +100,9 @@ def test_token_files_of_any_block_size(spark, tmp_path):
 def test_context_mixing_beats_unigrams_on_held_out_texts(spark):
     rng = random.Random(12)
     texts = [*ODD_TEXTS, *[" ".join(prose(rng, 60)) for _ in range(400)]]
-    docs = frame(spark, texts, score="clash")
-    found = score_documents(docs, F.col("doc_id") % 10 == 0).toPandas().set_index("doc_id")
+    texts += [" ".join(prose(rng, 60, ["ba", "du", "gne", "hy", "xo"])) for _ in range(200)]
+    docs = frame(spark, texts, score="clash").withColumn("tongue", F.when(F.col("doc_id") < 400, "one"))
+    found = score_documents(docs, F.col("doc_id") % 10 == 0, "tongue").toPandas().set_index("doc_id")
     counts, ends = Counter(), 0
     for i, text in enumerate(texts):
         if i % 10:
