@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.session import shared_dir
+from orderlake.session import saved
 
 
 def _hook(edges: DataFrame) -> DataFrame:
@@ -29,17 +29,16 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     node with very many neighbours is not gathered in one task. Edges with a
     null end are ignored; a node linked only to itself is its own component.
     """
-    shared_dir(edges.sparkSession)
-    given = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
-        "a is not null and b is not null").distinct().checkpoint()
+    given = saved(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
+        "a is not null and b is not null").distinct())
     stars, seen = _tidy(given), None
     while True:
         both = stars.select("a", "b").union(stars.select("b", "a"))
         large = _tidy(_hook(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")))
         down = _hook(large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
-        stars = _tidy(down.select(F.explode(F.array(
+        stars = saved(_tidy(down.select(F.explode(F.array(
             F.struct(F.col("b").alias("a"), F.col("m").alias("b")),
-            F.struct(F.col("a"), F.col("m").alias("b")))).alias("e")).select("e.*")).checkpoint()
+            F.struct(F.col("a"), F.col("m").alias("b")))).alias("e")).select("e.*")))
         now = stars.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
         if now == seen:
             break
