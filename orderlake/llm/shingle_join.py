@@ -10,7 +10,7 @@ cut down so that it stays linear in practice:
    all documents) and each set keeps only its rarest quarter: sets that link
    must share one of these. Columns held by one set are dropped.
 3. In each column, sets are first compared with one leader, which joins large
-   groups of near copies at a cost linear in their size. Then all pairs of sets
+   groups of near copies at a cost linear in their size. One link a set is kept. Then all pairs of sets
    in different groups are formed, but only where size and the places of the
    common shingle still allow enough overlap.
 4. Surviving pairs get their exact overlap, and links are united into classes.
@@ -32,10 +32,12 @@ from pyspark.sql import functions as F
 from orderlake.llm import text as tx
 from orderlake.llm.sums import segment_rows, sum_segments
 from orderlake.operators.graph import connected_components
+from orderlake.session import saved
 
 WIDTH = 5
 PERCENT = 75
 SKETCH_BITS = 20
+FOLDS = 256
 
 
 def shingle_sets(column: pa.Array, width: int = WIDTH) -> Iterator[np.ndarray]:
@@ -145,27 +147,38 @@ def may_link(a: str, b: str, percent: int) -> str:
 
 def linked_pairs(pairs: DataFrame, profile: DataFrame, docs: DataFrame, width: int,
                  percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose exact overlap makes a link."""
-    pairs = pairs.distinct().checkpoint()
+    """The pairs (a, b) of set ids whose exact overlap makes a link.
+
+    Each set is also folded into FOLDS counts by the last bits of its shingles. The
+    sum of the smaller counts of two sets is at least their overlap, which settles
+    most pairs that do not link without moving their sets.
+    """
+    pairs = saved(pairs.distinct())
     wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    texts = (profile.where("set_id is not null").select("doc_id", "set_id")
-             .join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).checkpoint())
+    texts = saved(profile.where("set_id is not null").select("doc_id", "set_id")
+                  .join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                found = [x.view(np.int64) for x in shingle_sets(part.column(1), width)]
+                found = list(shingle_sets(part.column(1), width))
+                folds = [np.bincount((x & np.uint64(FOLDS - 1)).astype(np.int64), minlength=FOLDS) for x in found]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(found, pa.list_(pa.int64()))], ["set_id", "shingles"])
-
-    members = (docs.select("doc_id", "text").join(tx.broadcast_within(texts), "doc_id")
-               .select("set_id", "text").mapInArrow(sets, "set_id long, shingles array<long>"))
-    members = members.checkpoint()
-    common = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(members.toDF("a", "x"), "a").join(members.toDF("b", "y"), "b")
-            .where(100 * common >= percent * (F.size("x") + F.size("y") - common))
-            .select("a", "b").checkpoint())
+                    [part.column(0), pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64())),
+                     pa.array(folds, pa.list_(pa.int32()))], ["set_id", "shingles", "folds"])
+
+    members = saved(docs.select("doc_id", "text").join(tx.broadcast_within(texts), "doc_id")
+                    .select("set_id", "text")
+                    .mapInArrow(sets, "set_id long, shingles array<long>, folds array<int>"))
+    folds = members.select("set_id", "folds", F.size("shingles").alias("size"))
+    most = F.aggregate(F.zip_with("fx", "fy", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
+    likely = (pairs.join(folds.toDF("a", "fx", "nx"), "a").join(folds.toDF("b", "fy", "ny"), "b")
+              .where((100 + percent) * most >= percent * (F.col("nx") + F.col("ny"))).select("a", "b"))
+    common, sets_of = F.size(F.array_intersect("x", "y")), members.select("set_id", "shingles")
+    return saved(likely.join(sets_of.toDF("a", "x"), "a").join(sets_of.toDF("b", "y"), "b")
+                 .where(100 * common >= percent * (F.size("x") + F.size("y") - common))
+                 .select("a", "b"))
 
 
 def shingle_classes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -174,23 +187,24 @@ def shingle_classes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     ``component_id`` is the smallest doc_id reachable by links, itself included.
     """
     tx.prepare(docs.sparkSession)
-    profile = profile_sets(docs, width).checkpoint()
+    profile = saved(profile_sets(docs, width))
     entries = rare_columns(docs, commonness(profile), width, percent)
     shared = entries.groupBy("shingle").count().where("count > 1").select("shingle")
-    entries = entries.join(shared, "shingle").dropDuplicates(["shingle", "set_id"]).checkpoint()
+    entries = saved(entries.join(saved(shared), "shingle").dropDuplicates(["shingle", "set_id"]))
 
     lead = (entries.groupBy("shingle").agg(F.min(F.struct("set_id", "size", "place")).alias("l"))
             .select("shingle", "l.*"))
     pairs = (entries.alias("x").join(lead.alias("l"), "shingle")
              .where("x.set_id != l.set_id and " + may_link("x", "l", percent))
              .select(F.col("l.set_id").alias("a"), F.col("x.set_id").alias("b")))
-    links = linked_pairs(pairs, profile, docs, width, percent)
+    links = (linked_pairs(pairs, profile, docs, width, percent).groupBy("b").agg(F.min("a").alias("a"))
+             .select("a", "b"))  # one link each is enough to join a group; the next step finds what this leaves
 
     groups = connected_components(links, "a", "b").toDF("set_id", "found")
     entries = entries.join(groups, "set_id", "left").withColumn("found", F.coalesce("found", "set_id"))
     mixed = (entries.groupBy("shingle").agg(F.min("found").alias("low"), F.max("found").alias("high"))
              .where("low != high").select("shingle"))
-    entries = entries.join(mixed, "shingle").checkpoint()
+    entries = saved(entries.join(mixed, "shingle"))
     pairs = (entries.alias("x").join(entries.alias("y"), "shingle")
              .where("x.set_id < y.set_id and x.found != y.found and " + may_link("x", "y", percent))
              .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")))
