@@ -28,11 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import text as tx
+from orderlake.session import saved
 
 WINDOW = 50
 GRAM = 8
 STEP = 10
-SHARD = 20_000  # surroundings in one index
+SHARD = 2_500  # surroundings in one index
 _PLACE = np.uint64((1 << 26) - 1)
 
 
@@ -196,7 +197,7 @@ def surroundings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                     ["doc_id", "start", "key", "words"])
 
     spans = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length", "key")).alias("spans"))
-    return (docs.select("doc_id", "text").join(tx.broadcast_within(spans.checkpoint()), "doc_id")
+    return (docs.select("doc_id", "text").join(tx.broadcast_within(saved(spans)), "doc_id")
             .mapInArrow(read, "doc_id long, start int, key long, words binary"))
 
 
@@ -230,8 +231,8 @@ def crowded_windows(rows: DataFrame, window: int) -> DataFrame:
                     [pa.array(np.full(len(found), doc)), pa.array(np.arange(start, start + len(found), dtype=np.int32)),
                      pa.array(found.view(np.int64))], ["doc_id", "first", "name"])
 
-    found = (rows.select("doc_id", "start", "words").mapInArrow(each, "doc_id long, first int, name long")
-             .distinct().checkpoint())
+    found = saved(rows.select("doc_id", "start", "words").mapInArrow(each, "doc_id long, first int, name long")
+                  .distinct())
     earliest = found.groupBy("name").agg(F.min("doc_id").alias("earliest"))
     return (found.join(earliest, "name").where("earliest < doc_id")
             .select("doc_id", "first", (F.col("first") + window).alias("end")))
@@ -241,14 +242,14 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, shard: int = SHARD)
     """(doc_id, passages): the word ranges (first, end) to remove from each document that has any."""
     tx.prepare(docs.sparkSession)
     docs = docs.where("doc_id is not null")
-    anchors = find_anchors(docs, window).checkpoint()
-    once = anchors.groupBy("name").agg(F.min(F.struct("doc_id", "start", "length", "key")).alias("x")) \
-        .select("name", "x.*").checkpoint()
+    anchors = saved(find_anchors(docs, window))
+    once = saved(anchors.groupBy("name").agg(F.min(F.struct("doc_id", "start", "length", "key")).alias("x"))
+                 .select("name", "x.*"))
     copied = (anchors.join(once.select("name", F.col("doc_id").alias("earliest")), "name")
               .where("earliest < doc_id")
               .select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("length")).alias("end")))
     keys = once.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    wanted = once.join(keys, "key").select("doc_id", "start", "length", "key", "n").checkpoint()
+    wanted = saved(once.join(keys, "key").select("doc_id", "start", "length", "key", "n"))
     crowd = F.col("n") > shard
     few, many = wanted.agg(F.count_if(~crowd), F.count_if(crowd)).first()
     found = search_shards(surroundings(docs, wanted.where(~crowd)), 1 + few // shard, window)
@@ -265,7 +266,7 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """
     columns = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed", "passages")]
     source = docs.select(*[docs[f"`{c}`"] for c in columns]).join(
-        tx.broadcast_within(passages.checkpoint()), "doc_id", "left").select(*[f"`{c}`" for c in columns], "passages")
+        tx.broadcast_within(saved(passages)), "doc_id", "left").select(*[f"`{c}`" for c in columns], "passages")
     at = columns.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

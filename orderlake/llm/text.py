@@ -29,7 +29,7 @@ _BASE = 0x9E3779B97F4A7C15 | 5
 _WINDOW_BASE = 0xC2B2AE3D27D4EB4F | 5
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 
 
 BROADCAST_ROWS = 2_000_000
@@ -59,17 +59,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """base**i and base**-i modulo 2**64 for i below at least n; kept per process."""
+    """base**i and base**-i modulo 2**64 for i below at least n; short tables are kept per process."""
     known = _powers.get(base)
     if known is None or len(known[0]) < n:
-        size = 1 << max(12, int(n - 1).bit_length())
+        size = max(4096, n + n // 8)
         ups = []
         for b in (base, pow(base, -1, 1 << 64)):
             steps = np.full(size, np.uint64(b), dtype=np.uint64)
             steps[0] = 1
-            ups.append(np.multiply.accumulate(steps))
+            ups.append(np.multiply.accumulate(steps, out=steps))
         known = (ups[0], ups[1])
-        if size <= 4 * CHUNK_BYTES:
+        if size <= 2 * CHUNK_BYTES:
             _powers[base] = known
     return known
 
