@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm import text as tx
 from orderlake.operators.graph import connected_components
+from orderlake.session import saved
 
 LEAST_COSINE = 0.93
 TREES = 5
@@ -199,10 +200,10 @@ def vector_classes(embeddings: DataFrame, least: float = LEAST_COSINE, trees: in
     usable = (F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.col("embedding").isNotNull()
               & finite & F.exists("embedding", lambda v: v != 0))
     rows = rows.withColumn("usable", F.coalesce(usable, F.lit(False)))
-    distinct = (rows.where("usable").groupBy("label", "embedding")
-                .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).checkpoint())
+    distinct = saved(rows.where("usable").groupBy("label", "embedding")
+                     .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     links = forest_links(distinct, least, trees, spill).distinct()
-    groups = connected_components(links, "a", "b").toDF("id", "found").checkpoint()
+    groups = saved(connected_components(links, "a", "b").toDF("id", "found"))
     counts = count_links(distinct.join(groups, "id").select("found", "id", "embedding", "copies"), least)
     known = (distinct.join(groups, "id", "left").join(counts, "id", "left")
              .select("label", "embedding", F.coalesce("found", "id").alias("found"),
