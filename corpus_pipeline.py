@@ -20,7 +20,7 @@ from orderlake.llm.quality_trees import score_quality, train_quality
 from orderlake.llm.sequence_packing import sequence_packing
 from orderlake.llm.shingle_join import shingle_classes
 from orderlake.llm.source_mixing import mix_sources
-from orderlake.session import build_session, scratch_path
+from orderlake.session import build_session, saved, scratch_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each class of near duplicates."""
-    copies = shingle_classes(docs).where("doc_id != component_id").select("doc_id").checkpoint()
+    copies = saved(shingle_classes(docs).where("doc_id != component_id").select("doc_id"))
     return docs.join(tx.broadcast_within(copies), "doc_id", "left_anti").select(docs.columns)
 
 
