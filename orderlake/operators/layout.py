@@ -12,8 +12,6 @@ which is then range-partitioned and sorted the same way.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,15 +61,15 @@ def z_value(df: DataFrame, columns: list[str], bits: int = Z_BITS_PER_COLUMN) ->
     return z
 
 
-def cluster_by(df: DataFrame, columns: list[str], num_files: int) -> DataFrame:
-    """Rows of ``df`` arranged into ``num_files`` range-clustered partitions."""
-    if len(columns) == 1:
-        key = F.col(columns[0])
-        return df.repartitionByRange(num_files, key).sortWithinPartitions(key)
-    z = z_value(df, columns)
-    return (df.withColumn("_z", z).repartitionByRange(num_files, "_z")
-            .sortWithinPartitions("_z").drop("_z"))
+def cluster_by(df: DataFrame, columns: list[str], num_files: int | None = None) -> DataFrame:
+    """Rows of ``df`` arranged into range-clustered partitions, one file each when written.
 
+    Without ``num_files`` Spark sizes the partitions by the data it finds.
+    """
+    def ranged(rows: DataFrame, key: str) -> DataFrame:
+        dealt = rows.repartitionByRange(num_files, key) if num_files else rows.repartitionByRange(key)
+        return dealt.sortWithinPartitions(key)
 
-def files_for(rows: int, rows_per_file: int) -> int:
-    return max(1, math.ceil(rows / max(1, rows_per_file)))
+    if len(columns) == 1:
+        return ranged(df, columns[0])
+    return ranged(df.withColumn("_z", z_value(df, columns)), "_z").drop("_z")

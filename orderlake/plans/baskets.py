@@ -3,15 +3,11 @@
 Each order's basket is its set of distinct non-NULL product ids. Pairs are
 counted only among products that are themselves frequent enough (a pair can
 never be in more orders than either of its products), which prunes the
-candidate pairs before any pair is formed. Frequent itemsets and rules of any
-size use Spark's parallel FP-Growth.
+candidate pairs before any pair is formed.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +16,6 @@ from orderlake.plans.orders import ORDER_LINES_CTE, order_lines
 from orderlake.sources import tables
 
 MIN_PAIR_ORDERS = 20
-MIN_ITEMSET_SUPPORT = 0.001
-MIN_RULE_CONFIDENCE = 0.1
 
 
 def basket_items(lines: DataFrame) -> DataFrame:
@@ -45,39 +39,6 @@ def product_pair_counts(lines: DataFrame, min_orders: int = MIN_PAIR_ORDERS) ->
     return counts.withColumn("support", F.col("orders_together") / n)
 
 
-def baskets(lines: DataFrame) -> DataFrame:
-    """One row per order with a non-empty basket: (order_id, items)."""
-    return basket_items(lines).groupBy("order_id").agg(F.collect_set("product_id").alias("items"))
-
-
-def _fp_growth(lines: DataFrame, min_support: float, min_confidence: float):
-    sets = baskets(lines).cache()
-    n = sets.count()
-    # Count threshold max(2, min_support * n), expressed as FP-Growth's fraction.
-    threshold = max(2.0, min_support * n)
-    fraction = (math.ceil(threshold - 1e-9) - 0.5) / n if n else 1.0
-    model = FPGrowth(itemsCol="items", minSupport=fraction,
-                     minConfidence=min_confidence).fit(sets)
-    return model, n
-
-
-def frequent_itemsets(lines: DataFrame, min_support: float = MIN_ITEMSET_SUPPORT) -> DataFrame:
-    model, n = _fp_growth(lines, min_support, MIN_RULE_CONFIDENCE)
-    sets = model.freqItemsets
-    return sets.select(F.sort_array("items").alias("items"), F.size("items").alias("size"),
-                       F.col("freq").alias("orders"),
-                       (F.col("freq") / F.lit(float(n))).alias("support"))
-
-
-def association_rules(lines: DataFrame, min_support: float = MIN_ITEMSET_SUPPORT,
-                      min_confidence: float = MIN_RULE_CONFIDENCE) -> DataFrame:
-    model, _ = _fp_growth(lines, min_support, min_confidence)
-    rules = model.associationRules
-    return rules.select(F.sort_array("antecedent").alias("antecedent"),
-                        F.col("consequent")[0].alias("consequent"),
-                        "support", "confidence", "lift")
-
-
 def product_copurchase_components(lines: DataFrame,
                                   min_orders: int = MIN_PAIR_ORDERS) -> DataFrame:
     pairs = product_pair_counts(lines, min_orders)
@@ -93,14 +54,6 @@ def product_pair_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return product_pair_counts(_lines(spark, folder))
 
 
-def frequent_itemsets_job(spark: SparkSession, folder: str) -> DataFrame:
-    return frequent_itemsets(_lines(spark, folder))
-
-
-def association_rules_job(spark: SparkSession, folder: str) -> DataFrame:
-    return association_rules(_lines(spark, folder))
-
-
 def product_copurchase_components_job(spark: SparkSession, folder: str) -> DataFrame:
     return product_copurchase_components(_lines(spark, folder))
 

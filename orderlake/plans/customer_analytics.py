@@ -20,6 +20,7 @@ from orderlake.plans.customers import CUSTOMER_REGION_CTE, customer_region
 from orderlake.plans.orders import ORDER_GRAIN_CTE, order_grain
 from orderlake.plans.reports import sales_by_customer
 from orderlake.sources import tables
+from orderlake.sources.store import publish
 
 REPORT_AS_OF = "2025-01-01"
 
@@ -163,7 +164,7 @@ def registration_to_first_order(customers: DataFrame, orders: DataFrame) -> Data
 
 def customers_without_orders(customers: DataFrame, docs: DataFrame) -> DataFrame:
     buyers = docs.where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()) \
-        .select("customer_id")
+        .select("customer_id").distinct()
     return customers.join(buyers, "customer_id", "left_anti") \
         .select("customer_id", "registration_date")
 
@@ -283,7 +284,8 @@ def shared_customer_emails_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_address_history_job(spark: SparkSession, folder: str) -> DataFrame:
-    return customer_address_history(tables.customer_docs(spark, folder))
+    return publish(spark, folder, customer_address_history(tables.customer_docs(spark, folder)), "silver",
+                   "customer_address_history")
 
 
 def top_customers_by_revenue_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,22 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.expressions import full_name, normalized_state, strict_date
-from orderlake.operators.joins import broadcast_if_small
 from orderlake.operators.latest import newest_per_key
 from orderlake.sources import tables
-
-# At most this many state rows are broadcast; the lookup has one row per state.
-REGION_LOOKUP_BROADCAST_LIMIT = 10_000
-
-
-def region_lookup(regions: DataFrame) -> DataFrame:
-    """The state lookup keyed by its upper-case code.
-
-    It holds one row per state or territory and is broadcast after its size
-    is checked; an unexpectedly large lookup falls back to a shuffle join.
-    """
-    return broadcast_if_small(regions.select("state_code", "region"),
-                              REGION_LOOKUP_BROADCAST_LIMIT)
+from orderlake.sources.store import publish
 
 
 def customer_region(customers: DataFrame, regions: DataFrame) -> DataFrame:
@@ -37,7 +24,7 @@ def customer_region(customers: DataFrame, regions: DataFrame) -> DataFrame:
         normalized_state("address_state").alias("_state_key"),
         strict_date("registration_date").alias("registration_date"),
     )
-    lookup = region_lookup(regions)
+    lookup = regions.select("state_code", "region")
     joined = flat.join(lookup, flat["_state_key"] == lookup["state_code"], "left")
     return joined.select("customer_id", "customer_name", "email", "state", "region",
                          "registration_date")
@@ -47,6 +34,15 @@ def customer_region_job(spark: SparkSession, folder: str) -> DataFrame:
     return customer_region(tables.customer_docs(spark, folder), tables.state_regions(spark, folder))
 
 
+def stored_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer-region table as stored.
+
+    Joins with it find a table of known size: a small one is broadcast, and beside a
+    large one Spark splits the orders of an account that places very many.
+    """
+    return publish(spark, folder, customer_region_job(spark, folder), "silver", "customer_region")
+
+
 # --- SQL checks (DuckDB) ----------------------------------------------------
 
 CUSTOMER_REGION_CTE = """newest_customers AS (

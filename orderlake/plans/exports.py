@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.latest import newest_per_key
-from orderlake.session import scratch_path
 from orderlake.sources import tables
 from orderlake.sources.export_json import classify_lines, read_documents
 from orderlake.sources.schemas import ORDER_DOC_COLUMNS
-from orderlake.sources.store import TableStore
+from orderlake.sources.store import TableStore, lake, publish
 
 INGEST_COLUMNS = ["line_id"] + ORDER_DOC_COLUMNS
 QUARANTINE_COLUMNS = ["line_id", "file_name", "line_no", "line", "reason"]
@@ -51,7 +50,7 @@ def merge_into_bronze(store: TableStore, incoming: DataFrame, layer: str = "bron
                       name: str = "bronze_orders") -> str:
     """Upsert documents into a stored bronze table by order_id."""
     merged = merge_documents(store.read(layer, name), incoming)
-    return store.replace(merged, layer, name)
+    return store.write(merged, layer, name)
 
 
 def append_new_documents(store: TableStore, batch: DataFrame, layer: str = "bronze",
@@ -77,25 +76,36 @@ def append_new_documents(store: TableStore, batch: DataFrame, layer: str = "bron
 
 # --- jobs over a source folder --------------------------------------------
 
+def _ingest(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    good, bad = ingest_export_lines(tables.export_lines(spark, folder))
+    return (publish(spark, folder, good, "bronze", "export_documents"),
+            publish(spark, folder, bad, "quarantine", "export_lines"))
+
+
 def export_lines_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    return export_documents(tables.export_lines(spark, folder))
+    """Land good documents in bronze and bad lines in quarantine; returns the documents."""
+    return _ingest(spark, folder)[0]
 
 
 def export_lines_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
-    return export_quarantine(tables.export_lines(spark, folder))
+    """As the ingest; returns the quarantined lines."""
+    return _ingest(spark, folder)[1]
 
 
 def bronze_orders_merge_exports_job(spark: SparkSession, folder: str) -> DataFrame:
-    store = TableStore(spark, scratch_path(spark, "bronze-merge"))
-    store.write(tables.order_docs(spark, folder), "bronze", "bronze_orders")
-    merge_into_bronze(store, export_documents(tables.export_lines(spark, folder)))
-    return store.read("bronze", "bronze_orders")
+    """Merge the export documents into the merged bronze orders, starting from the landed snapshot."""
+    store, name = lake(spark, folder), "merged_orders"
+    if not store.exists("bronze", name):
+        store.write(tables.order_docs(spark, folder), "bronze", name)
+    merge_into_bronze(store, export_documents(tables.export_lines(spark, folder)), "bronze", name)
+    return store.read("bronze", name)
 
 
 def bronze_orders_incremental_load_job(spark: SparkSession, folder: str) -> DataFrame:
-    store = TableStore(spark, scratch_path(spark, "bronze-incremental"))
-    append_new_documents(store, tables.order_docs(spark, folder))
-    return store.read("bronze", "bronze_orders")
+    """Land the order documents that an earlier run has not landed."""
+    store, name = lake(spark, folder), "orders_by_batch"
+    append_new_documents(store, tables.order_docs(spark, folder), "bronze", name)
+    return store.read("bronze", name)
 
 
 # --- SQL checks (DuckDB) ----------------------------------------------------

@@ -17,10 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.expressions import days_between, is_fulfilled, safe_ratio, tenure_days
+from orderlake.operators.layout import cluster_by
 from orderlake.plans.silver import (
-    SILVER_CUSTOMERS_CTE, SILVER_ORDERS_CTE, silver_customers, silver_orders,
+    SILVER_CUSTOMERS_CTE, SILVER_ORDERS_CTE, silver_customers_build_job, silver_orders_build_job,
 )
-from orderlake.sources import tables
+from orderlake.sources.store import publish
+
+# Gold tables and the column each is clustered by.
+GOLD_CLUSTERING = {"gold_orders_analytics": "status", "gold_sales_metrics": "product_id"}
 
 ORDER_ANALYTICS_COLUMNS = ["total_revenue", "total_quantity_sold", "average_order_value",
                            "average_quantity_per_order", "total_orders",
@@ -95,7 +99,7 @@ def sales_kpis(lines: DataFrame) -> DataFrame:
         _d().alias("total_orders"),
         safe_ratio(n.cast("double") * t, _d()).alias("average_order_value"),
         _q().alias("total_quantity_sold"),
-        safe_ratio(n * _q0(), _d()).alias("average_items_per_order"),
+        safe_ratio(n.cast("double") * _q0(), _d()).alias("average_items_per_order"),
         safe_ratio(F.count_if(is_fulfilled("status")), n, 100.0).alias("order_fulfillment_rate"),
         F.avg(F.when(F.col("status") == "Shipped", days_between("order_date", "shipping_date")))
         .alias("average_shipping_time"),
@@ -118,8 +122,9 @@ def gold_sales_metrics(lines: DataFrame) -> DataFrame:
                            .alias("total_revenue_by_product")))
     attached = {c: kpis.select(c).scalar() for c in kpis.columns}
     with_kpis = per_product.withColumns(attached).select(*SALES_METRICS_COLUMNS)
-    empty_row = kpis.where(F.col("total_orders") == 0).select(
-        *[F.col(c) for c in kpis.columns],
+    no_lines = lines.agg(_n().alias("_lines")).where("_lines = 0")
+    empty_row = no_lines.select(
+        *[F.lit(0 if c == "total_orders" else None).cast(t).alias(c) for c, t in kpis.dtypes],
         F.lit(None).cast("string").alias("product_id"),
         F.lit(None).cast("double").alias("total_revenue_by_product"))
     return with_kpis.unionByName(empty_row)
@@ -139,15 +144,20 @@ REPORT_AS_OF = "2025-01-01"
 
 
 def gold_orders_analytics_build_job(spark: SparkSession, folder: str) -> DataFrame:
-    return gold_orders_analytics(silver_orders(tables.order_docs(spark, folder)))
+    gold = gold_orders_analytics(silver_orders_build_job(spark, folder))
+    return publish(spark, folder, cluster_by(gold, [GOLD_CLUSTERING["gold_orders_analytics"]]), "gold",
+                   "gold_orders_analytics")
 
 
 def gold_sales_metrics_build_job(spark: SparkSession, folder: str) -> DataFrame:
-    return gold_sales_metrics(silver_orders(tables.order_docs(spark, folder)))
+    gold = gold_sales_metrics(silver_orders_build_job(spark, folder))
+    return publish(spark, folder, cluster_by(gold, [GOLD_CLUSTERING["gold_sales_metrics"]]), "gold",
+                   "gold_sales_metrics")
 
 
 def gold_customer_kpis_build_job(spark: SparkSession, folder: str) -> DataFrame:
-    return gold_customer_kpis(silver_customers(tables.customer_docs(spark, folder)), REPORT_AS_OF)
+    return publish(spark, folder, gold_customer_kpis(silver_customers_build_job(spark, folder), REPORT_AS_OF),
+                   "gold", "gold_customer_kpis")
 
 
 # --- SQL checks (DuckDB) ----------------------------------------------------

@@ -1,43 +1,37 @@
 """Monthly sales kept current as export documents are merged into bronze.
 
 State lives in a table store: the merged bronze orders (one document per
-order_id) and the monthly sales table, partitioned by month. Applying a batch
-of documents:
-
-1. merges the batch into bronze in memory (greatest oid per order_id) and
-   checkpoints the result to the shared folder;
-2. finds the months the batch touches: the months of orders whose winning
-   document changes, before and after the change;
-3. recomputes only those months from the merged orders and rewrites just
-   their partitions (dynamic partition overwrite); a month left without
-   orders keeps a zero row, which readers skip;
-4. replaces the stored bronze with the merged documents.
-
-The months are rewritten before bronze, so a stop between the two steps is
-repaired by applying the same batch again; once bronze holds the batch,
-applying it again touches no month and changes nothing.
+order_id) and the monthly sales table. Applying a batch of documents
+
+1. merges it into bronze (greatest oid per order_id),
+2. finds the months it touches: those of orders whose winning document changes,
+   before and after the change, and
+3. recomputes only those months; the rows of all others are carried over.
+
+The months are written before bronze, so a stop between the two is repaired by
+applying the same batch again. Once bronze holds a batch, applying it again
+touches no month.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.expressions import strict_date
 from orderlake.plans.exports import export_documents, merge_documents
 from orderlake.plans.orders import order_grain
 from orderlake.plans.reports import sales_by_month
-from orderlake.session import scratch_path
+from orderlake.session import saved
 from orderlake.sources import tables
-from orderlake.sources.schemas import ORDER_DOC_COLUMNS
-from orderlake.sources.store import TableStore
+from orderlake.sources.store import TableStore, lake
 
-MONTH_KEY = "month_key"
-NO_DATE = "none"
+ORDERS, MONTHS = "orders_for_months", "sales_by_month"
 
 
-def _month_key(date_col) -> F.Column:
-    return F.coalesce(F.date_format(date_col, "yyyy-MM"), F.lit(NO_DATE))
+def _month(column: str, prefix: str) -> list[Column]:
+    date = strict_date(column)
+    return [F.year(date).alias(f"{prefix}order_year"), F.month(date).alias(f"{prefix}order_month")]
 
 
 class IncrementalMonthlySales:
@@ -45,52 +39,40 @@ class IncrementalMonthlySales:
         self.spark = spark
         self.store = TableStore(spark, store_root, fmt)
 
-    def _monthly(self, orders: DataFrame) -> DataFrame:
-        return sales_by_month(orders).withColumn(
-            MONTH_KEY, F.coalesce(F.format_string("%04d-%02d", "order_year", "order_month"),
-                                  F.lit(NO_DATE)))
-
     def initialize(self, bronze: DataFrame) -> None:
-        merged = merge_documents(bronze.limit(0), bronze).checkpoint(eager=True)
-        self.store.write(self._monthly(order_grain(merged)), "gold", "sales_by_month",
-                         partition_by=[MONTH_KEY])
-        self.store.write(merged, "bronze", "bronze_orders")
+        """Start from a snapshot, unless an earlier run has."""
+        if self.store.exists("bronze", ORDERS):
+            return
+        merged = saved(merge_documents(bronze.limit(0), bronze))
+        self.store.write(sales_by_month(order_grain(merged)), "gold", MONTHS)
+        self.store.write(merged, "bronze", ORDERS)
 
     def apply(self, batch: DataFrame) -> None:
-        current = self.store.read("bronze", "bronze_orders")
-        merged = merge_documents(current, batch).checkpoint(eager=True)
-        before = current.select("order_id", F.col("_id").alias("_old_id"),
-                                _month_key(strict_date("order_date")).alias(MONTH_KEY))
-        after = merged.select("order_id", "_id",
-                              _month_key(strict_date("order_date")).alias(MONTH_KEY))
+        current = self.store.read("bronze", ORDERS)
+        merged = saved(merge_documents(current, batch))
+        before = current.select("order_id", F.col("_id").alias("_old_id"), *_month("order_date", "_old_"))
+        after = merged.select("order_id", "_id", *_month("order_date", ""))
         batch_orders = batch.where(F.col("order_id").isNotNull()).select("order_id").distinct()
         changed = (after.join(batch_orders, "order_id", "left_semi")
-                   .join(before, ["order_id"], "left")
-                   .where(F.col("_old_id").isNull() | (F.col("_id") != F.col("_old_id"))))
-        touched = (changed.select(after[MONTH_KEY])
-                   .unionByName(changed.where(F.col("_old_id").isNotNull())
-                                .select(before[MONTH_KEY]))
-                   .distinct()).checkpoint(eager=True)
-        if touched.isEmpty():
-            return
-        monthly = self._monthly(order_grain(merged)).join(touched, MONTH_KEY, "left_semi")
-        emptied = touched.join(monthly.select(MONTH_KEY), MONTH_KEY, "left_anti").select(
-            F.lit(None).cast("int").alias("order_year"),
-            F.lit(None).cast("int").alias("order_month"),
-            F.lit(0.0).alias("total_sales"), F.lit(0).cast("bigint").alias("total_orders"),
-            MONTH_KEY)
-        self.store.overwrite_partitions(monthly.unionByName(emptied), "gold", "sales_by_month",
-                                        [MONTH_KEY])
-        self.store.write(merged.select(*ORDER_DOC_COLUMNS), "bronze", "bronze_orders")
+                   .join(before.withColumn("_known", F.lit(True)), ["order_id"], "left")
+                   .where(F.col("_known").isNull() | ~F.col("_id").eqNullSafe(F.col("_old_id"))))
+        touched = saved(changed.select("order_year", "order_month")
+                        .union(changed.where("_known").select("_old_order_year", "_old_order_month")).distinct())
+        if not touched.isEmpty():
+            old, new = self.store.read("gold", MONTHS), sales_by_month(order_grain(merged))
+            same = F.col("o.order_year").eqNullSafe(F.col("t.order_year")) \
+                & F.col("o.order_month").eqNullSafe(F.col("t.order_month"))
+            months = (old.alias("o").join(touched.alias("t"), same, "left_anti")
+                      .unionByName(new.alias("o").join(touched.alias("t"), same, "left_semi")))
+            self.store.write(months, "gold", MONTHS)
+        self.store.write(merged, "bronze", ORDERS)
 
     def current(self) -> DataFrame:
-        monthly = self.store.read("gold", "sales_by_month")
-        return (monthly.where(F.col("total_orders") > 0)
-                .select("order_year", "order_month", "total_sales", "total_orders"))
+        return self.store.read("gold", MONTHS)
 
 
 def sales_by_month_incremental_job(spark: SparkSession, folder: str) -> DataFrame:
-    job = IncrementalMonthlySales(spark, scratch_path(spark, "monthly-incremental"))
+    job = IncrementalMonthlySales(spark, lake(spark, folder).root)
     job.initialize(tables.order_docs(spark, folder))
     job.apply(export_documents(tables.export_lines(spark, folder)))
     return job.current()

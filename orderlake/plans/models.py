@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.expressions import days_between, is_fulfilled
-from orderlake.plans.customers import customer_region
+from orderlake.plans.customers import stored_customers
 from orderlake.plans.orders import order_grain
 from orderlake.plans.reports import order_details
-from orderlake.session import scratch_path
 from orderlake.sources import tables
+from orderlake.sources.store import lake
 
 SHIPPING_SPLIT_DATE = "2024-07-01"
 REPEAT_CUTOFF = "2024-07-01"
@@ -110,11 +110,10 @@ def repeat_purchase_model(orders: DataFrame, model_path: str | None = None) -> D
 
 def shipping_days_model_job(spark: SparkSession, folder: str) -> DataFrame:
     details = order_details(order_grain(tables.order_docs(spark, folder)),
-                            customer_region(tables.customer_docs(spark, folder),
-                                            tables.state_regions(spark, folder)))
-    return shipping_days_model(details, scratch_path(spark, "shipping-days-model"))
+                            stored_customers(spark, folder))
+    return shipping_days_model(details, f"{lake(spark, folder).root}/models/shipping_days")
 
 
 def repeat_purchase_model_job(spark: SparkSession, folder: str) -> DataFrame:
     return repeat_purchase_model(order_grain(tables.order_docs(spark, folder)),
-                                 scratch_path(spark, "repeat-purchase-model"))
+                                 f"{lake(spark, folder).root}/models/repeat_purchase")

@@ -14,6 +14,7 @@ from orderlake.functions.expressions import items_quantity_sum, strict_date, zer
 from orderlake.operators.clean import explode_items
 from orderlake.operators.latest import newest_per_key
 from orderlake.sources import tables
+from orderlake.sources.store import publish
 
 ORDER_GRAIN_COLUMNS = ["order_id", "customer_id", "order_date", "shipping_date", "status",
                        "total_amount", "item_count"]
@@ -71,7 +72,7 @@ def order_grain_table_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_lines_fact_job(spark: SparkSession, folder: str) -> DataFrame:
-    return order_lines(tables.order_docs(spark, folder))
+    return publish(spark, folder, order_lines(tables.order_docs(spark, folder)), "silver", "order_lines")
 
 
 # --- SQL checks (DuckDB, over the raw collections as views) ----------------

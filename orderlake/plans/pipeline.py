@@ -13,19 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators.layout import cluster_by, files_for
+from orderlake.operators.layout import cluster_by
 from orderlake.plans.gold import (
-    REPORT_AS_OF, gold_customer_kpis, gold_orders_analytics, gold_sales_metrics,
+    GOLD_CLUSTERING, REPORT_AS_OF, gold_customer_kpis, gold_orders_analytics, gold_sales_metrics,
+)
+from orderlake.plans.silver import (
+    silver_customer_orders, silver_customers, silver_orders, silver_orders_build_job,
 )
-from orderlake.plans.silver import silver_customer_orders, silver_customers, silver_orders
-from orderlake.session import scratch_path
 from orderlake.sources import schemas, tables
-from orderlake.sources.store import TableStore
-
-# Target rows per clustered gold file.
-GOLD_ROWS_PER_FILE = 250_000
-# Gold tables and the column each is clustered by.
-GOLD_CLUSTERING = {"gold_orders_analytics": "status", "gold_sales_metrics": "product_id"}
+from orderlake.sources.store import TableStore, lake, publish
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
@@ -51,21 +47,12 @@ def load_bronze(store: TableStore, docs: DataFrame, name: str) -> str:
 
 def cluster_gold(store: TableStore, df: DataFrame, name: str, num_files: int | None = None) -> str:
     """Write a gold table clustered by its filter column."""
-    if num_files is None:
-        num_files = files_for(df.count(), GOLD_ROWS_PER_FILE)
     return store.write(cluster_by(df, [GOLD_CLUSTERING[name]], num_files), GOLD, name)
 
 
 def recluster_gold(store: TableStore, name: str, num_files: int | None = None) -> str:
-    """Rewrite a stored gold table clustered by its filter column; rows are unchanged.
-
-    The table is first checkpointed to the shared folder, so the rewrite
-    never reads the files it replaces.
-    """
-    stored = store.read(GOLD, name).checkpoint(eager=True)
-    if num_files is None:
-        num_files = files_for(stored.count(), GOLD_ROWS_PER_FILE)
-    return store.write(cluster_by(stored, [GOLD_CLUSTERING[name]], num_files), GOLD, name)
+    """Rewrite a stored gold table clustered by its filter column; rows are unchanged."""
+    return cluster_gold(store, store.read(GOLD, name), name, num_files)
 
 
 def run_full_refresh(spark: SparkSession, orders_source: str, customers_source: str,
@@ -113,20 +100,16 @@ def stored_row_counts(store: TableStore) -> DataFrame:
 # --- jobs over a source folder --------------------------------------------
 
 def bronze_orders_load_job(spark: SparkSession, folder: str) -> DataFrame:
-    store = TableStore(spark, scratch_path(spark, "bronze-orders"))
-    load_bronze(store, tables.order_docs(spark, folder), "bronze_orders")
-    return store.read(BRONZE, "bronze_orders")
+    return publish(spark, folder, tables.order_docs(spark, folder), BRONZE, "bronze_orders")
 
 
 def bronze_customers_load_job(spark: SparkSession, folder: str) -> DataFrame:
-    store = TableStore(spark, scratch_path(spark, "bronze-customers"))
-    load_bronze(store, tables.customer_docs(spark, folder), "bronze_customers")
-    return store.read(BRONZE, "bronze_customers")
+    return publish(spark, folder, tables.customer_docs(spark, folder), BRONZE, "bronze_customers")
 
 
 def gold_tables_zorder_job(spark: SparkSession, folder: str) -> DataFrame:
-    store = TableStore(spark, scratch_path(spark, "gold-zorder"))
-    lines = silver_orders(tables.order_docs(spark, folder))
+    store = lake(spark, folder)
+    lines = silver_orders_build_job(spark, folder)
     store.write(gold_orders_analytics(lines), GOLD, "gold_orders_analytics")
     store.write(gold_sales_metrics(lines), GOLD, "gold_sales_metrics")
     recluster_gold(store, "gold_orders_analytics")
@@ -137,7 +120,7 @@ def gold_tables_zorder_job(spark: SparkSession, folder: str) -> DataFrame:
 def full_refresh_run_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_full_refresh(spark, tables.collection_path(folder, "order_docs"),
                             tables.collection_path(folder, "customer_docs"),
-                            scratch_path(spark, "full-refresh"))
+                            lake(spark, folder).root)
 
 
 # --- SQL checks (DuckDB) ----------------------------------------------------

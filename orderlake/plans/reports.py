@@ -16,12 +16,13 @@ from orderlake.functions.expressions import (
     CANONICAL_STATUSES, canonical_status, days_between, is_fulfilled, items_line_sum,
     safe_ratio,
 )
-from orderlake.plans.customers import CUSTOMER_REGION_CTE, customer_region
+from orderlake.plans.customers import CUSTOMER_REGION_CTE, stored_customers
 from orderlake.plans.orders import (
     NEWEST_ORDER_DOCS_CTE, ORDER_GRAIN_CTE, ORDER_LINES_CTE, newest_order_documents, order_grain,
     order_lines,
 )
 from orderlake.sources import tables
+from orderlake.sources.store import publish
 
 ORDER_DETAIL_COLUMNS = ["order_id", "customer_id", "order_date", "shipping_date", "status",
                         "total_amount", "item_count", "customer_name", "customer_email",
@@ -34,8 +35,8 @@ def order_details(orders: DataFrame, customers: DataFrame) -> DataFrame:
     A left join on the exact customer_id keeps orphans (NULL, padded or
     unknown ids) with NULL customer fields, so the row count equals the
     order count. Both sides are unique per customer_id on the customer side,
-    so the join never multiplies orders. At scale this is a shuffle join on
-    customer_id; a hot customer_id is split by adaptive skew-join handling.
+    so the join never multiplies orders. Give it stored customers: Spark splits
+    a hot customer_id only when that side comes from a shuffle of its own.
     """
     cust = customers.select("customer_id", "customer_name",
                             F.col("email").alias("customer_email"), "region")
@@ -99,7 +100,7 @@ def sales_by_product(lines: DataFrame) -> DataFrame:
 
 def basket_size_distribution(orders: DataFrame) -> DataFrame:
     counts = orders.groupBy("item_count").agg(F.count(F.lit(1)).alias("orders"))
-    total = orders.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("orders")).scalar()
     return counts.withColumn("share_pct", safe_ratio(F.col("orders"), total, 100.0))
 
 
@@ -230,13 +231,11 @@ def _grain(spark, folder):
 
 
 def _details(spark, folder):
-    return order_details(_grain(spark, folder),
-                         customer_region(tables.customer_docs(spark, folder),
-                                         tables.state_regions(spark, folder)))
+    return order_details(_grain(spark, folder), stored_customers(spark, folder))
 
 
 def order_details_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _details(spark, folder)
+    return publish(spark, folder, _details(spark, folder), "gold", "orders_analytics")
 
 
 def headline_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,7 +243,7 @@ def headline_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_by_region_job(spark: SparkSession, folder: str) -> DataFrame:
-    return sales_by_region(_details(spark, folder))
+    return publish(spark, folder, sales_by_region(_details(spark, folder)), "gold", "sales_by_region")
 
 
 def sales_share_by_region_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Features are log-scaled and standardized over customers. Spark ML's k-means
 (k-means|| initialisation, distributed Lloyd iterations) finds the clusters;
-a few further Lloyd steps written as DataFrame aggregates then make the
-assignment exactly stable, so every customer's own centroid (the mean of its
+further Lloyd steps written as DataFrame aggregates run until no customer
+changes segment, so every customer's own centroid (the mean of its
 members) is its nearest one. Only the k centroids travel to the driver.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.plans.customer_analytics import customer_rfm
@@ -20,7 +20,6 @@ from orderlake.sources import tables
 
 FEATURES = ["f_recency", "f_frequency", "f_spend"]
 SEGMENTS = 4
-MAX_REFINEMENTS = 50
 
 
 def rfm_features(rfm: DataFrame) -> DataFrame:
@@ -39,9 +38,13 @@ def rfm_features(rfm: DataFrame) -> DataFrame:
     return raw.withColumns(scaled)
 
 
+def _distance(center: list) -> Column:
+    """Distance of a row's features from a point given as columns or numbers."""
+    return F.sqrt(sum((F.col(c) - center[i]) ** 2 for i, c in enumerate(FEATURES)))
+
+
 def _assign(features: DataFrame, centers: list[list[float]]) -> DataFrame:
-    dists = [F.sqrt(sum((F.col(c) - F.lit(float(center[i]))) ** 2
-                        for i, c in enumerate(FEATURES))) for center in centers]
+    dists = [_distance([F.lit(float(x)) for x in center]) for center in centers]
     nearest = F.least(*dists)
     segment = F.lit(None).cast("int")
     for k in reversed(range(len(centers))):
@@ -59,14 +62,22 @@ def kmeans_segments(rfm: DataFrame, k: int = SEGMENTS, seed: int = 11) -> DataFr
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="v").transform(features)
     model = KMeans(k=k, seed=seed, featuresCol="v", maxIter=100, tol=0.0).fit(vectors)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
-    for _ in range(MAX_REFINEMENTS):
-        means = _means(_assign(features, centers))
-        if len(means) < len(centers):
-            break
-        updated = [means[i] for i in range(len(centers))]
-        if updated == centers:
+    while True:
+        assigned = _assign(features, centers)
+        means = _means(assigned)
+        if len(means) < len(centers):  # an empty segment starts again at the customer farthest off
+            own = _distance([F.element_at(F.array(*[F.lit(c[i]) for c in centers]), F.col("segment") + 1)
+                             for i in range(len(FEATURES))])
+            far = assigned.agg(F.max(F.struct(own.alias("d"), *FEATURES)).alias("far")).first()["far"]
+            if not far or far["d"] == 0:
+                break  # fewer different customers than segments
+            empty = next(i for i in range(len(centers)) if i not in means)
+            centers[empty] = [far[c] for c in FEATURES]
+            continue
+        moved = _assign(assigned.withColumnRenamed("segment", "_was"), [means[i] for i in range(len(centers))])
+        centers = [means[i] for i in range(len(centers))]
+        if moved.where("segment != _was").isEmpty():
             break
-        centers = updated
     order = sorted(range(len(centers)), key=lambda i: centers[i][2])
     centers = [centers[i] for i in order]
     assigned = _assign(features, centers)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.expressions import full_name
 from orderlake.operators.clean import cast_dates, dedup_rows, explode_items, fill_numeric_nulls
 from orderlake.sources import tables
+from orderlake.sources.store import publish
 
 SILVER_ORDER_COLUMNS = ["order_id", "customer_id", "Product_id", "quantity", "unit_price",
                         "order_date", "shipping_date", "status", "total_amount", "item_count"]
@@ -67,16 +68,18 @@ def silver_customer_orders(lines: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def silver_orders_build_job(spark: SparkSession, folder: str) -> DataFrame:
-    return silver_orders(tables.order_docs(spark, folder))
+    return publish(spark, folder, silver_orders(tables.order_docs(spark, folder)), "silver", "silver_orders")
 
 
 def silver_customers_build_job(spark: SparkSession, folder: str) -> DataFrame:
-    return silver_customers(tables.customer_docs(spark, folder))
+    return publish(spark, folder, silver_customers(tables.customer_docs(spark, folder)), "silver",
+                   "silver_customers")
 
 
 def silver_customer_orders_build_job(spark: SparkSession, folder: str) -> DataFrame:
-    return silver_customer_orders(silver_orders(tables.order_docs(spark, folder)),
-                                  silver_customers(tables.customer_docs(spark, folder)))
+    joined = silver_customer_orders(silver_orders_build_job(spark, folder),
+                                    silver_customers_build_job(spark, folder))
+    return publish(spark, folder, joined, "silver", "silver_customer_orders")
 
 
 # --- SQL checks (DuckDB) ----------------------------------------------------

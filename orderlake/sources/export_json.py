@@ -4,6 +4,10 @@ Each line is parsed once into Spark's VARIANT type (``try_parse_json``), which
 keeps every value's JSON kind. The kind checks and the typed read under the
 declared document schema both work on that one parse, inside the JVM.
 
+The parser stops after the first value of a text. So each line is parsed as the
+first element of an array with a marker behind it: the marker is found only if
+the line is exactly one value, with any JSON white space around it.
+
 A line is *good* when its text is exactly one JSON object with a non-empty
 string ``order_id`` and every other known field present and not null has its
 declared kind. Bad lines get the first reason that applies:
@@ -31,6 +35,8 @@ INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 FLOAT_KINDS = ("DOUBLE", "FLOAT")
 STRING_FIELDS = ("customer_id", "order_date", "shipping_date", "status")
 
+END_MARK = "end of line"
+
 REASONS = ("not_json", "not_object", "missing_order_id", "bad_type")
 
 
@@ -63,14 +69,15 @@ def _item_ok(e: Column) -> Column:
 
 def classify_lines(lines: DataFrame, text: str = "line") -> DataFrame:
     """Adds ``_doc`` (VARIANT) and ``reason`` (NULL for good lines) to each line."""
-    raw = F.col(text)
-    v = F.try_parse_json(raw)
-    parsed = lines.withColumn("_doc", v)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{END_MARK}"]')))
+    # Unnesting a one-element array keeps the parse out of later filters, which would repeat it.
+    parsed = lines.withColumn("_all", F.explode(F.array(wrapped)))
+    marker = F.try_variant_get("_all", "$[1]", "string")
+    parsed = parsed.withColumn("_doc", F.when(marker == END_MARK, F.try_variant_get("_all", "$[0]", "variant"))) \
+        .drop("_all")
     doc = F.col("_doc")
     kind = F.schema_of_variant(doc)
     is_object = kind.startswith("OBJECT")
-    # The parser stops after the first value; an object must also end the text.
-    single_value = ~is_object | F.rtrim(raw).endswith("}")
     order_id_kind = _kind(doc, "$.order_id")
     has_order_id = (order_id_kind == "STRING") & \
         (F.try_variant_get(doc, "$.order_id", "string") != "")
@@ -87,7 +94,7 @@ def classify_lines(lines: DataFrame, text: str = "line") -> DataFrame:
     items = F.try_variant_get(doc, "$.items", "array<variant>")
     items_ok = _missing(items_kind) | (items_kind.startswith("ARRAY")
                                        & F.forall(items, _item_ok))
-    reason = (F.when(doc.isNull() | ~single_value, F.lit("not_json"))
+    reason = (F.when(doc.isNull(), F.lit("not_json"))
               .when(~is_object, F.lit("not_object"))
               .when(~F.coalesce(has_order_id, F.lit(False)), F.lit("missing_order_id"))
               .when(~F.coalesce(id_ok & strings_ok & total_ok & items_ok, F.lit(False)),

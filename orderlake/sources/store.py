@@ -1,21 +1,28 @@
 """A table store: named tables under one root path, in one file format.
 
-Each table lives at ``<root>/<layer>/<name>``. Writes replace the whole table
-(``overwrite``), so a rerun, or a rerun after a stop part-way, leaves exactly
-one copy. A plan must never overwrite a path it reads; :meth:`replace` cuts
-the lineage first with a reliable checkpoint in the session's shared folder.
-
-``parquet`` is the default format. ``delta`` (or any other format Spark can
-load) is passed through unchanged when its package is on the classpath; it is
-not exercised by the tests here.
+A table lives at ``<root>/<layer>/<name>`` as numbered versions. A write makes a
+new version beside the old one, and readers take the newest complete version, so
+
+* a rerun leaves one current copy,
+* a write that stops part-way changes nothing and is repeated safely, and
+* a table may be written from a plan that reads it.
+
+Older versions stay on disk for readers that still use them. Remove them with
+the storage's own retention rules.
+
+``parquet`` is the default format; any other Spark file format works alike.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.session import shared_dir
 
+ROOT_SETTING = "spark.orderlake.root"
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
@@ -23,46 +30,61 @@ class TableStore:
         self.root = root.rstrip("/")
         self.fmt = fmt
 
-    def path(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}"
+    def _versions(self, layer: str, name: str) -> list[tuple[int, bool]]:
+        """(number, complete) of each version; Spark marks a finished write with _SUCCESS."""
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{layer}/{name}")
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
+            return []
+        found = [status.getPath() for status in fs.listStatus(folder)]
+        return sorted((int(p.getName()[1:]), fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+                      for p in found if p.getName()[:1] == "v" and p.getName()[1:].isdigit())
+
+    def path(self, layer: str, name: str) -> str | None:
+        """The folder of the newest complete version, if there is one."""
+        complete = [number for number, done in self._versions(layer, name) if done]
+        return f"{self.root}/{layer}/{name}/v{complete[-1]}" if complete else None
 
     def exists(self, layer: str, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        return self.path(layer, name) is not None
 
     def read(self, layer: str, name: str, schema=None) -> DataFrame:
+        path = self.path(layer, name)
+        if path is None:
+            raise ValueError(f"no complete version of {layer}/{name} under {self.root}")
         reader = self.spark.read.format(self.fmt)
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.load(self.path(layer, name))
-
-    def write(self, df: DataFrame, layer: str, name: str,
-              partition_by: list[str] | None = None) -> str:
-        """Replace the table with ``df`` (which must not read this table)."""
-        writer = df.write.format(self.fmt).mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        target = self.path(layer, name)
-        writer.save(target)
-        return target
-
-    def replace(self, df: DataFrame, layer: str, name: str) -> str:
-        """Replace a table with a frame that may be derived from the table itself."""
-        shared_dir(self.spark)
-        return self.write(df.checkpoint(eager=True), layer, name)
+        return (reader.schema(schema) if schema is not None else reader).load(path)
+
+    def write(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> str:
+        """Replace the table with ``df``, which may be derived from the table itself."""
+        last = max((number for number, _ in self._versions(layer, name)), default=0)
+        path = f"{self.root}/{layer}/{name}/v{last + 1}"
+        df.write.format(self.fmt).partitionBy(*(partition_by or [])).save(path)
+        return path
 
     def append(self, df: DataFrame, layer: str, name: str) -> str:
-        target = self.path(layer, name)
-        df.write.format(self.fmt).mode("append").save(target)
-        return target
-
-    def overwrite_partitions(self, df: DataFrame, layer: str, name: str,
-                             partition_by: list[str]) -> str:
-        """Rewrite only the partitions present in ``df`` (dynamic overwrite)."""
-        target = self.path(layer, name)
-        (df.write.format(self.fmt).mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).save(target))
-        return target
+        """Add rows to the current version; the first append makes it."""
+        path = self.path(layer, name)
+        if path is None:
+            return self.write(df, layer, name)
+        df.write.format(self.fmt).mode("append").save(path)
+        return path
+
+
+def lake(spark: SparkSession, folder: str) -> TableStore:
+    """The store of the tables derived from a source folder; the same at every run.
+
+    Its root is ``spark.orderlake.root`` or else a place in the shared folder.
+    Each source folder has tables of its own below it.
+    """
+    root = spark.conf.get(ROOT_SETTING, None) or f"{shared_dir(spark)}/orderlake/tables"
+    name = folder.rstrip("/")
+    return TableStore(spark, f"{root}/{name.split('/')[-1]}-{hashlib.md5(name.encode()).hexdigest()[:10]}")
+
+
+def publish(spark: SparkSession, folder: str, df: DataFrame, layer: str, name: str) -> DataFrame:
+    """Replace a table of the folder's lake and return it as stored."""
+    store = lake(spark, folder)
+    store.write(df, layer, name)
+    return store.read(layer, name)

@@ -53,11 +53,12 @@ def stream_collection(spark: SparkSession, folder: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one collection of ``folder`` as a file stream.
 
-    New files matching ``<name>.parquet`` (or files inside a folder of that
-    name) are picked up as they appear; the stream's checkpoint records which
-    files were consumed.
+    The collection may be one file or a folder of part files; new files are
+    picked up as they appear, however old they are, and the stream's checkpoint
+    records which were consumed. The path is given as a pattern, since Spark
+    streams a plain path only if it is a folder.
     """
     reader = spark.readStream.schema(COLLECTION_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.option("maxFileAge", "36500d").parquet(f"{folder.rstrip('/')}/{name}.parque[t]")

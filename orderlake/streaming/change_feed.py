@@ -1,57 +1,74 @@
 """Streaming jobs over the orders change feed.
 
-Redelivered events are identical rows, so they share ``arrival_time``;
-deduplicating by change_id within an arrival-time watermark drops them while
-keeping the deduplication state bounded to the watermark delay. Late events
-(by source time) are kept: lateness is judged on ``cluster_time`` only where
-a job aggregates by source time.
+Redelivered events are identical rows, so they share ``arrival_time``. Each
+micro-batch first lands in a bronze change table: of its events only those stay
+whose id has not landed on the same arrival day. The other jobs work on what a
+batch newly landed, so an event counts once however late it comes, and no state
+grows with the feed.
+
+A batch writes its output under its own batch id. A batch that runs again after
+a failure replaces its output and finds the same new events.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.expressions import utc_date
 from orderlake.sources.schemas import ORDER_CHANGE_COLUMNS
-from orderlake.streaming.sinks import latest_per_key, read_batches, write_batch
+from orderlake.streaming.sinks import BATCH_COLUMN, has_batches, latest_per_key, read_batches, write_batch
 
-# How long after an event a redelivery can still arrive.
-REDELIVERY_WINDOW = "1 day"
-# Events older than this behind the newest source time seen are too late.
+# Events older than this behind the newest source time seen are too late for the hourly counts.
 LATENESS_LIMIT = "7 days"
+ARRIVAL_DAY = "arrival_day"
 
 
-def without_redeliveries(changes: DataFrame) -> DataFrame:
-    return (changes.withWatermark("arrival_time", REDELIVERY_WINDOW)
-            .dropDuplicatesWithinWatermark(["change_id"]))
-
-
-def _run(query_builder, checkpoint: str, available_now: bool = True):
-    writer = query_builder.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
+def run_stream(changes: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
+               available_now: bool = True):
+    """Feed every micro-batch to ``handle``; by default process what is there and stop."""
+    writer = changes.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         query.awaitTermination()
     return query
 
 
+def land_batch(batch: DataFrame, target: str, batch_id: int) -> DataFrame:
+    """Write the events of a micro-batch that have not landed yet and return them as stored."""
+    spark = batch.sparkSession
+    events = batch.dropDuplicates(["change_id"]).select(
+        *ORDER_CHANGE_COLUMNS, utc_date("arrival_time").alias(ARRIVAL_DAY))
+    if has_batches(spark, target):
+        days = [r[0] for r in events.select(ARRIVAL_DAY).distinct().collect()]
+        landed = (read_batches(spark, target)
+                  .where((F.col(BATCH_COLUMN) != batch_id) & F.col(ARRIVAL_DAY).isin(days))
+                  .select(ARRIVAL_DAY, "change_id"))
+        events = events.join(landed, [ARRIVAL_DAY, "change_id"], "left_anti")
+    write_batch(events, target, batch_id, partition_by=[ARRIVAL_DAY])
+    return spark.read.schema(events.schema).parquet(f"{target}/{BATCH_COLUMN}={batch_id}")
+
+
 def land_change_feed(changes: DataFrame, target: str, checkpoint: str,
-                     available_now: bool = True):
-    """Append each distinct change event once to a bronze change table.
+                     handle: Callable[[DataFrame, int], None] | None = None, available_now: bool = True):
+    """Land each distinct change event once; ``handle`` gets the new events of every batch."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        new = land_batch(batch, target, batch_id)
+        if handle:
+            handle(new, batch_id)
+    return run_stream(changes, sink, checkpoint, available_now)
 
-    The file sink records committed batches in its own log under the
-    target, so a restart from the checkpoint neither loses nor repeats rows.
-    """
-    deduped = without_redeliveries(changes).select(*ORDER_CHANGE_COLUMNS)
-    return _run(deduped.writeStream.format("parquet").option("path", target)
-                .outputMode("append"), checkpoint, available_now)
+
+def landed_changes(spark: SparkSession, target: str) -> DataFrame:
+    return read_batches(spark, target).select(*ORDER_CHANGE_COLUMNS)
 
 
 def hourly_change_counts(changes: DataFrame) -> DataFrame:
     """Events per source-time hour and operation, late events up to the limit."""
-    # Redeliveries are identical rows, so they share cluster_time too; one
-    # watermark on source time bounds both the deduplication and the windows.
+    # Redeliveries share cluster_time too, so one watermark on source time bounds
+    # both the deduplication and the windows.
     deduped = (changes.withWatermark("cluster_time", LATENESS_LIMIT)
                .dropDuplicatesWithinWatermark(["change_id"]))
     op = F.col("op")
@@ -66,23 +83,16 @@ def hourly_change_counts(changes: DataFrame) -> DataFrame:
                          "inserts", "updates", "replaces", "deletes", "total")
 
 
-def daily_inserted_revenue(changes: DataFrame) -> DataFrame:
-    """New orders and their amounts per UTC day of source time."""
-    inserts = without_redeliveries(changes).where(F.col("op") == "insert")
-    amount = F.col("doc_total_amount")
-    return (inserts.groupBy(utc_date("cluster_time").alias("day"))
-            .agg(F.count(F.lit(1)).alias("new_orders"),
-                 F.sum(F.when(amount.isNull() | F.isnan(amount), F.lit(0.0))
-                       .otherwise(amount)).alias("inserted_amount")))
-
-
 def run_update_aggregate(aggregate: DataFrame, target: str, checkpoint: str,
                          available_now: bool = True):
     """Run an aggregate in update mode, each batch's changed rows in its own partition."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, target, batch_id)
-    return _run(aggregate.writeStream.outputMode("update").foreachBatch(sink),
-                checkpoint, available_now)
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    query = (writer.trigger(availableNow=True) if available_now else writer).start()
+    if available_now:
+        query.awaitTermination()
+    return query
 
 
 def read_update_aggregate(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
@@ -90,26 +100,28 @@ def read_update_aggregate(spark: SparkSession, target: str, keys: list[str]) ->
     return latest_per_key(read_batches(spark, target), keys)
 
 
-def enrich_changes(changes: DataFrame, customers: DataFrame) -> DataFrame:
+def inserted_revenue(events: DataFrame) -> DataFrame:
+    """New orders and their amounts per UTC day of source time; the rows of several batches add up."""
+    amount = F.col("doc_total_amount")
+    return (events.where(F.col("op") == "insert").groupBy(utc_date("cluster_time").alias("day"))
+            .agg(F.count(F.lit(1)).alias("new_orders"),
+                 F.sum(F.when(amount.isNull() | F.isnan(amount), F.lit(0.0))
+                       .otherwise(amount)).alias("inserted_amount")))
+
+
+def enrich_changes(events: DataFrame, customers: DataFrame) -> DataFrame:
     """Insert, update and replace events with the customer's name and region.
 
-    A stream-static left join on the exact customer id; the customer table
-    is a static snapshot (one row per customer_id), joined by shuffle or
-    broadcast as Spark's size estimate decides.
+    A left join on the exact customer id; ``customers`` is a stored table with
+    one row per customer_id.
     """
-    events = without_redeliveries(changes).where(F.col("op") != "delete")
     lookup = customers.select(F.col("customer_id").alias("_cid"), "customer_name", "region")
-    joined = events.join(lookup, events["doc_customer_id"] == lookup["_cid"], "left")
+    joined = events.where(F.col("op") != "delete").join(lookup, F.col("doc_customer_id") == F.col("_cid"), "left")
     return joined.select("change_id", "order_id", "op", "cluster_time",
                          F.col("doc_customer_id").alias("customer_id"), "customer_name",
                          "region", F.col("doc_total_amount").alias("total_amount"))
 
 
-def append_stream(df: DataFrame, target: str, checkpoint: str, available_now: bool = True):
-    return _run(df.writeStream.format("parquet").option("path", target).outputMode("append"),
-                checkpoint, available_now)
-
-
 # --- SQL checks (DuckDB) ----------------------------------------------------
 
 CHANGE_FEED_BRONZE_SQL = "SELECT DISTINCT * FROM order_changes"

@@ -1,22 +1,17 @@
 """A current orders table kept up to date from the change feed.
 
-State is stored in hash buckets of order_id (``bucket`` partitions). Each
-micro-batch touches only the buckets of the orders it mentions:
-
-* the batch is reduced to each order's last event, ordered by
-  (cluster_time, change_id), so arrival order does not matter;
-* the touched buckets of the state are read, combined with those events, and
-  each order keeps its greatest (cluster_time, change_id) version, the
-  snapshot document counting as older than every event;
-* deletes stay in the state as tombstones, so a late, older update cannot
-  bring a deleted order back; readers skip them;
-* the status counts and the flattened lines of the touched buckets are
-  recomputed from the new state and rewritten alongside it.
-
-Every rewrite replaces whole bucket partitions computed from the previous
-state plus the batch, so replaying a batch after a failure yields the same
-tables. The previous state is checkpointed before its partitions are
-overwritten, so a plan never reads the files it replaces.
+The state is a base table, one row per order, and small tables of changes:
+
+* each micro-batch is reduced to each order's last event, ordered by
+  (cluster_time, change_id), and only these rows are written, under the batch's
+  id, so a batch that runs again replaces its own rows;
+* readers take the greatest version of each order over base and changes, the
+  snapshot document counting as older than every event, so neither arrival
+  order nor redelivery matters;
+* deletes stay as marked rows, so a late, older update cannot bring a deleted
+  order back;
+* every ``COMPACT_EVERY`` batches the changes are merged into a new base, and
+  readers skip the batches it holds.
 """
 
 from __future__ import annotations
@@ -28,131 +23,97 @@ from orderlake.functions.expressions import strict_date
 from orderlake.operators.clean import explode_items
 from orderlake.operators.latest import newest_per_key
 from orderlake.sources.store import TableStore
-from orderlake.streaming.change_feed import _run, without_redeliveries
+from orderlake.streaming.change_feed import run_stream
+from orderlake.streaming.sinks import BATCH_COLUMN, has_batches, read_batches, write_batch
 
 DOC_FIELDS = ["customer_id", "item_product_ids", "item_quantities", "item_unit_prices",
               "order_date", "shipping_date", "status", "total_amount"]
 CURRENT_COLUMNS = ["order_id"] + DOC_FIELDS + ["last_change_id"]
 LINE_COLUMNS = ["order_id", "customer_id", "Product_id", "quantity", "unit_price",
                 "order_date", "shipping_date", "status", "total_amount"]
-STATE, COUNTS, LINES = "current_orders", "current_status_counts", "current_order_lines"
+STATE = "current_orders"
+STATE_COLUMNS = ["order_id"] + DOC_FIELDS + ["last_cluster_time", "last_change_id", "deleted"]
+COMPACT_EVERY = 100
 
 
-def _bucket(n: int):
-    return F.pmod(F.xxhash64("order_id"), F.lit(n)).cast("int").alias("bucket")
+def newest_versions(state: DataFrame) -> DataFrame:
+    """One row per order: its greatest (cluster_time, change_id), NULL for the snapshot being least."""
+    version = F.struct("last_cluster_time", "last_change_id")
+    return newest_per_key(state.withColumn("_v", version), "order_id", "_v", STATE_COLUMNS[1:]).select(*STATE_COLUMNS)
 
 
-def _version_key():
-    """Ordering key of a state row: snapshot rows sort before every event."""
-    return F.struct(F.coalesce(F.col("last_cluster_time"),
-                               F.timestamp_seconds(F.lit(-(1 << 40)))).alias("t"),
-                    F.coalesce(F.col("last_change_id"), F.lit(-(1 << 62))).alias("c"))
+def status_counts(current: DataFrame) -> DataFrame:
+    return current.groupBy("status").agg(F.count(F.lit(1)).alias("orders"))
 
 
-def _bucket_markers(state: DataFrame, columns: dict) -> DataFrame:
-    """One placeholder row per bucket, so a bucket left without rows is still
-    rewritten (dynamic partition overwrite only replaces partitions it writes)."""
-    return state.select("bucket").distinct().select(
-        "bucket", *[F.lit(None).cast(t).alias(c) for c, t in columns.items()])
-
-
-def status_counts(state: DataFrame) -> DataFrame:
-    live = state.where(~F.col("deleted"))
-    counts = live.groupBy("bucket", "status").agg(F.count(F.lit(1)).alias("orders"))
-    return counts.unionByName(_bucket_markers(state, {"status": "string", "orders": "bigint"}))
-
-
-def current_lines(state: DataFrame) -> DataFrame:
-    """Flattened, typed, zero-filled and deduplicated lines of live orders."""
-    live = state.where(~F.col("deleted"))
-    lines = explode_items(live, ["bucket", "order_id", "customer_id", "order_date",
-                                 "shipping_date", "status", "total_amount"])
+def current_lines(current: DataFrame) -> DataFrame:
+    """Flattened, typed, zero-filled and deduplicated lines of current orders."""
+    lines = explode_items(current, ["order_id", "customer_id", "order_date", "shipping_date",
+                                    "status", "total_amount"])
     typed = lines.select(
-        "bucket", "order_id", "customer_id", F.col("product_id").alias("Product_id"),
+        "order_id", "customer_id", F.col("product_id").alias("Product_id"),
         "quantity", "unit_price", strict_date("order_date").alias("order_date"),
         strict_date("shipping_date").alias("shipping_date"), "status", "total_amount")
-    filled = typed.na.fill(0, ["quantity", "unit_price", "total_amount"]).distinct()
-    markers = _bucket_markers(state, {c: t for c, t in typed.dtypes if c != "bucket"})
-    return filled.unionByName(markers)
+    return typed.na.fill(0, ["quantity", "unit_price", "total_amount"]).distinct().select(*LINE_COLUMNS)
 
 
 class CurrentOrdersSync:
-    """Maintains current orders, status counts and order lines in a table store."""
+    """Maintains current orders under a store's root."""
 
-    def __init__(self, spark: SparkSession, store_root: str, buckets: int | None = None,
-                 fmt: str = "parquet"):
-        """``buckets`` defaults to the session's shuffle partition count; size it so
-        one bucket of state fits comfortably in one task."""
+    def __init__(self, spark: SparkSession, store_root: str, fmt: str = "parquet"):
         self.spark = spark
         self.store = TableStore(spark, store_root, fmt)
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    @staticmethod
-    def _by_bucket(df: DataFrame) -> DataFrame:
-        """One writer task per bucket, so each bucket partition is one file."""
-        return df.repartition("bucket")
+        self.changes = f"{self.store.root}/state/order_changes"
 
     def initialize(self, snapshot_docs: DataFrame) -> None:
-        """Seed the state with one document per non-NULL order_id (greatest _id)."""
-        newest = newest_per_key(snapshot_docs, "order_id", "_id", ["_id"] + DOC_FIELDS)
-        state = newest.select(
-            _bucket(self.buckets), "order_id", *DOC_FIELDS,
-            F.lit(None).cast("timestamp").alias("last_cluster_time"),
-            F.lit(None).cast("bigint").alias("last_change_id"),
-            F.lit(False).alias("deleted")).checkpoint(eager=True)
-        self.store.write(self._by_bucket(state), "state", STATE, partition_by=["bucket"])
-        self.store.write(self._by_bucket(status_counts(state)), "state", COUNTS,
-                         partition_by=["bucket"])
-        self.store.write(self._by_bucket(current_lines(state)), "state", LINES,
-                         partition_by=["bucket"])
-
-    def apply(self, events: DataFrame) -> None:
-        """Apply one micro-batch of (deduplicated) change events."""
-        last = newest_per_key(
-            events.withColumn("_v", F.struct(F.col("cluster_time").alias("t"),
-                                             F.col("change_id").alias("c"))),
-            "order_id", "_v", ["op", "change_id", "cluster_time"]
-            + [f"doc_{f}" for f in DOC_FIELDS])
-        incoming = last.select(
-            _bucket(self.buckets), "order_id",
-            *[F.col(f"doc_{f}").alias(f) for f in DOC_FIELDS],
-            F.col("cluster_time").alias("last_cluster_time"),
-            F.col("change_id").alias("last_change_id"),
-            (F.col("op") == "delete").alias("deleted")).checkpoint(eager=True)
-        touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-        if not touched:
+        """Start from one document per non-NULL order_id (greatest _id), unless an earlier run has."""
+        if self.store.exists("state", STATE):
             return
-        previous = self.store.read("state", STATE).where(F.col("bucket").isin(touched))
-        both = previous.unionByName(incoming).withColumn("_v", _version_key())
-        merged = newest_per_key(both, "order_id", "_v",
-                                ["bucket"] + DOC_FIELDS
-                                + ["last_cluster_time", "last_change_id", "deleted"])
-        state = merged.select("bucket", "order_id", *DOC_FIELDS, "last_cluster_time",
-                              "last_change_id", "deleted").checkpoint(eager=True)
-        self.store.overwrite_partitions(self._by_bucket(status_counts(state)), "state", COUNTS,
-                                        ["bucket"])
-        self.store.overwrite_partitions(self._by_bucket(current_lines(state)), "state", LINES,
-                                        ["bucket"])
-        self.store.overwrite_partitions(self._by_bucket(state), "state", STATE, ["bucket"])
+        newest = newest_per_key(snapshot_docs, "order_id", "_id", ["_id"] + DOC_FIELDS)
+        self.store.write(newest.select(
+            "order_id", *DOC_FIELDS, F.lit(None).cast("timestamp").alias("last_cluster_time"),
+            F.lit(None).cast("bigint").alias("last_change_id"), F.lit(False).alias("deleted"),
+            F.lit(-1).cast("bigint").alias("through_batch")), "state", STATE)
+
+    def apply(self, events: DataFrame, batch_id: int) -> None:
+        """Write the last event of each order of one micro-batch."""
+        version = F.struct(F.col("cluster_time").alias("t"), F.col("change_id").alias("c"))
+        last = newest_per_key(events.withColumn("_v", version), "order_id", "_v",
+                              ["op", "change_id", "cluster_time"] + [f"doc_{f}" for f in DOC_FIELDS])
+        write_batch(last.select(
+            "order_id", *[F.col(f"doc_{f}").alias(f) for f in DOC_FIELDS],
+            F.col("cluster_time").alias("last_cluster_time"), F.col("change_id").alias("last_change_id"),
+            (F.col("op") == "delete").alias("deleted")), self.changes, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            self.compact(batch_id)
+
+    def compact(self, batch_id: int) -> None:
+        """Merge the changes of all batches up to ``batch_id`` into a new base table."""
+        merged = newest_versions(self._versions(batch_id))
+        self.store.write(merged.withColumn("through_batch", F.lit(batch_id).cast("bigint")), "state", STATE)
+
+    def _versions(self, up_to: int | None = None) -> DataFrame:
+        base = self.store.read("state", STATE)
+        if not has_batches(self.spark, self.changes):
+            return base.select(*STATE_COLUMNS)
+        through = base.agg(F.coalesce(F.max("through_batch"), F.lit(-1))).first()[0]
+        later = read_batches(self.spark, self.changes).where(F.col(BATCH_COLUMN) > through)
+        if up_to is not None:
+            later = later.where(F.col(BATCH_COLUMN) <= up_to)
+        return base.select(*STATE_COLUMNS).unionByName(later.select(*STATE_COLUMNS))
 
     def run(self, changes: DataFrame, checkpoint: str, available_now: bool = True):
         """Drive :meth:`apply` from a change stream."""
-        deduped = without_redeliveries(changes)
-        return _run(deduped.writeStream.foreachBatch(lambda df, _id: self.apply(df)),
-                    checkpoint, available_now)
+        return run_stream(changes, self.apply, checkpoint, available_now)
 
     def current_orders(self) -> DataFrame:
-        state = self.store.read("state", STATE)
-        return state.where(~F.col("deleted")).select(*CURRENT_COLUMNS)
+        return newest_versions(self._versions()).where(~F.col("deleted")).select(*CURRENT_COLUMNS)
 
     def status_counts(self) -> DataFrame:
-        counts = self.store.read("state", COUNTS)
-        return (counts.groupBy("status").agg(F.sum("orders").cast("bigint").alias("orders"))
-                .where(F.col("orders") > 0))
+        return status_counts(self.current_orders())
 
     def order_lines(self) -> DataFrame:
-        lines = self.store.read("state", LINES)
-        return lines.where(F.col("order_id").isNotNull()).select(*LINE_COLUMNS)
+        return current_lines(self.current_orders())
 
 
 # --- SQL checks (DuckDB) ----------------------------------------------------

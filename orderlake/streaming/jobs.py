@@ -1,8 +1,8 @@
 """Streaming jobs over a source folder, run to completion on the data present.
 
-Each job reads its collection as a file stream, runs with an
-``availableNow`` trigger (process everything there, then stop) and a
-checkpoint in the session's shared folder, and returns the sink's content.
+Each job reads its collection as a file stream, runs with an ``availableNow``
+trigger (process everything there, then stop) and keeps its tables and its
+checkpoint in the folder's lake, so running it again resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.plans.customers import customer_region
-from orderlake.plans.exports import INGEST_COLUMNS, QUARANTINE_COLUMNS, ingest_export_lines
-from orderlake.session import scratch_path
+from orderlake.plans.customers import stored_customers
+from orderlake.plans.exports import INGEST_COLUMNS, ingest_export_lines
 from orderlake.sources import tables
+from orderlake.sources.store import lake
 from orderlake.streaming.change_feed import (
-    _run, append_stream, daily_inserted_revenue, enrich_changes, hourly_change_counts,
-    land_change_feed, read_update_aggregate, run_update_aggregate,
+    enrich_changes, hourly_change_counts, inserted_revenue, land_change_feed, landed_changes,
+    read_update_aggregate, run_stream, run_update_aggregate,
 )
 from orderlake.streaming.current_orders import CurrentOrdersSync
 from orderlake.streaming.sinks import read_batches, write_batch
@@ -26,37 +26,41 @@ def _changes_stream(spark, folder):
     return tables.stream_collection(spark, folder, "order_changes")
 
 
+def _root(spark, folder, job):
+    return f"{lake(spark, folder).root}/streams/{job}"
+
+
 def change_feed_bronze_append_job(spark: SparkSession, folder: str) -> DataFrame:
-    root = scratch_path(spark, "change-bronze")
+    root = _root(spark, folder, "change_feed_bronze")
     land_change_feed(_changes_stream(spark, folder), f"{root}/table", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/table")
+    return landed_changes(spark, f"{root}/table")
 
 
 def hourly_change_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    root = scratch_path(spark, "hourly-changes")
+    root = _root(spark, folder, "hourly_change_counts")
     run_update_aggregate(hourly_change_counts(_changes_stream(spark, folder)),
                          f"{root}/table", f"{root}/checkpoint")
     return read_update_aggregate(spark, f"{root}/table", ["window_start"])
 
 
 def daily_inserted_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
-    root = scratch_path(spark, "daily-inserts")
-    run_update_aggregate(daily_inserted_revenue(_changes_stream(spark, folder)),
-                         f"{root}/table", f"{root}/checkpoint")
-    return read_update_aggregate(spark, f"{root}/table", ["day"])
+    root = _root(spark, folder, "daily_inserted_revenue")
+    land_change_feed(_changes_stream(spark, folder), f"{root}/changes", f"{root}/checkpoint",
+                     lambda new, batch_id: write_batch(inserted_revenue(new), f"{root}/table", batch_id))
+    return read_batches(spark, f"{root}/table").groupBy("day").agg(
+        F.sum("new_orders").alias("new_orders"), F.sum("inserted_amount").alias("inserted_amount"))
 
 
 def change_enrichment_with_customers_job(spark: SparkSession, folder: str) -> DataFrame:
-    root = scratch_path(spark, "change-enrichment")
-    customers = customer_region(tables.customer_docs(spark, folder),
-                                tables.state_regions(spark, folder))
-    append_stream(enrich_changes(_changes_stream(spark, folder), customers),
-                  f"{root}/table", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/table")
+    root = _root(spark, folder, "change_enrichment")
+    customers = stored_customers(spark, folder)
+    land_change_feed(_changes_stream(spark, folder), f"{root}/changes", f"{root}/checkpoint",
+                     lambda new, batch_id: write_batch(enrich_changes(new, customers), f"{root}/table", batch_id))
+    return read_batches(spark, f"{root}/table").drop("batch_id")
 
 
 def _synced(spark, folder) -> CurrentOrdersSync:
-    root = scratch_path(spark, "current-orders")
+    root = _root(spark, folder, "current_orders")
     sync = CurrentOrdersSync(spark, f"{root}/store")
     sync.initialize(tables.order_docs(spark, folder))
     sync.run(_changes_stream(spark, folder), f"{root}/checkpoint")
@@ -89,15 +93,11 @@ def ingest_export_stream(lines: DataFrame, bronze: str, quarantine: str, checkpo
         write_batch(good, bronze, batch_id)
         write_batch(bad, quarantine, batch_id)
         batch.unpersist()
-    return _run(lines.writeStream.foreachBatch(sink), checkpoint, available_now)
+    return run_stream(lines, sink, checkpoint, available_now)
 
 
 def export_files_stream_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    root = scratch_path(spark, "export-stream")
+    root = _root(spark, folder, "export_files")
     ingest_export_stream(tables.stream_collection(spark, folder, "order_export_lines"),
                          f"{root}/bronze", f"{root}/quarantine", f"{root}/checkpoint")
     return read_batches(spark, f"{root}/bronze").select(*INGEST_COLUMNS)
-
-
-def export_files_stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return read_batches(spark, f"{root}/quarantine").select(*QUARANTINE_COLUMNS)

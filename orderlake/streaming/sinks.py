@@ -14,12 +14,19 @@ from pyspark.sql import functions as F
 BATCH_COLUMN = "batch_id"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
+                partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows under ``batch_id=<n>``, replacing a replay."""
-    (df.write.format(fmt).mode("overwrite")
+    (df.write.format(fmt).mode("overwrite").partitionBy(*(partition_by or []))
      .save(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"))
 
 
+def has_batches(spark: SparkSession, path: str) -> bool:
+    """Whether any micro-batch has been written."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def read_batches(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
     reader = spark.read.format(fmt)
     if schema is not None:

@@ -34,6 +34,12 @@ LINES = [
     (15, '{"order_id": "O15", "customer_id": 7}', "bad_type"),
     (16, '{"order_id": "O16", "_id": "abc"}', "bad_type"),
     (17, '{"order_id": "O17"} trailing', "not_json"),
+    (18, '{"order_id": "A"} {"order_id": "B"}', "not_json"),
+    (19, "404 Not Found", "not_json"),
+    (20, "[] x", "not_json"),
+    (21, '{"order_id": "O21"}] x', "not_json"),
+    (22, "1, 2", "not_json"),
+    (23, ' {"order_id": "O23"}\t\r', None),
 ]
 
 

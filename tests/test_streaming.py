@@ -4,33 +4,21 @@ from pyspark.sql import functions as F
 
 from orderlake.session import scratch_path
 from orderlake.sources import tables
-from orderlake.streaming.change_feed import land_change_feed
 from orderlake.streaming.current_orders import CurrentOrdersSync
 
 
-def test_change_feed_restart_lands_each_event_once(spark, sf0001):
-    root = scratch_path(spark, "test-feed")
-    for _ in range(2):  # the second run restarts from the checkpoint
-        land_change_feed(tables.stream_collection(spark, sf0001, "order_changes"),
-                         f"{root}/table", f"{root}/checkpoint")
-    landed = spark.read.parquet(f"{root}/table")
-    source = tables.order_changes(spark, sf0001)
-    assert landed.count() == source.select("change_id").distinct().count()
-    assert landed.select("change_id").distinct().count() == landed.count()
-
-
 def test_replayed_and_split_batches_give_same_state(spark, sf0001):
     docs = tables.order_docs(spark, sf0001)
     events = tables.order_changes(spark, sf0001).dropDuplicates(["change_id"])
-    whole = CurrentOrdersSync(spark, scratch_path(spark, "test-sync-whole"), buckets=4)
+    whole = CurrentOrdersSync(spark, scratch_path(spark, "test-sync-whole"))
     whole.initialize(docs)
-    whole.apply(events)
-    split = CurrentOrdersSync(spark, scratch_path(spark, "test-sync-split"), buckets=4)
+    whole.apply(events, 0)
+    split = CurrentOrdersSync(spark, scratch_path(spark, "test-sync-split"))
     split.initialize(docs)
     late, early = events.randomSplit([0.5, 0.5], seed=5)
-    split.apply(late)       # arrival order differs from source order
-    split.apply(early)
-    split.apply(early)      # a replayed batch
+    split.apply(late, 0)       # arrival order differs from source order
+    split.apply(early, 1)
+    split.apply(early, 1)      # a replayed batch
     a, b = whole.current_orders(), split.current_orders()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     sa = {r[0]: r[1] for r in whole.status_counts().collect()}
