@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,11 +51,17 @@ def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:n], ahead[width - 1:width - 1 + n])
 
 
+def reach(place: np.ndarray, size: np.ndarray | int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the end of the surroundings of anchors at the given places."""
+    return np.maximum(place - (window - GRAM), 0), np.minimum(place + window, size)
+
+
 def text_anchors(words: np.ndarray, first: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, ...]:
-    """(text, key, start, length, name) of the anchors of all texts.
+    """(text, key, place, size, name) of the anchors of all texts of ``size`` words.
 
-    The surroundings of an anchor are the words start to start + length of its
-    text; ``name`` is a hash of them and of the anchor's place in them.
+    ``place`` is the anchor's first word. Its surroundings are the words that a
+    window with this anchor can reach; ``name`` is a hash of them and of the
+    anchor's place in them.
     """
     grams, bounds = tx.text_windows(words, first, GRAM)
     width, n = window - GRAM + 1, len(grams)
@@ -65,15 +72,15 @@ def text_anchors(words: np.ndarray, first: np.ndarray, window: int = WINDOW) ->
     place = place[np.concatenate(([True], place[1:] != place[:-1]))] if len(place) else place
     text = text[place]
     at, size = place - bounds[text], np.diff(first)[text]
-    start = np.maximum(at - (width - 1), 0)
-    length = np.minimum(at + window, size) - start
+    start, end = reach(at, size, window)
+    length = end - start
     up, down = tx.powers(0xA0761D6478BD642F, len(words) + 1)
     sums = np.zeros(len(words) + 1, dtype=np.uint64)
     np.cumsum(words * up[:len(words)], out=sums[1:])
     begin = first[text] + start
     name = tx.mix((sums[begin + length] - sums[begin]) * down[begin]
                   + tx.mix(((at - start) * 4096 + length).astype(np.uint64)))
-    return text, grams[place].view(np.int64), start, length, name.view(np.int64)
+    return text, grams[place].view(np.int64), at, size, name.view(np.int64)
 
 
 class PassageIndex:
@@ -169,35 +176,38 @@ def find_anchors(docs: DataFrame, window: int) -> DataFrame:
             data, offsets = tx.buffers(batch.column(1))
             for a, b in tx.chunks(offsets):
                 words, first = tx.word_hashes(data, offsets[a:b + 1])
-                text, key, start, length, name = text_anchors(words, first, window)
+                text, key, place, size, name = text_anchors(words, first, window)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(text + a)), pa.array(key), pa.array(start.astype(np.int32)),
-                     pa.array(length.astype(np.int32)), pa.array(name)],
-                    ["doc_id", "key", "start", "length", "name"])
+                    [batch.column(0).take(pa.array(text + a)), pa.array(key), pa.array(place.astype(np.int32)),
+                     pa.array(size.astype(np.int32)), pa.array(name)],
+                    ["doc_id", "key", "place", "size", "name"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        find, "doc_id long, key long, start int, length int, name long")
+        find, "doc_id long, key long, place int, size int, name long")
 
 
-def surroundings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(doc_id, start, key, words) for each wanted (doc_id, start, length, key); words as 4-byte hashes."""
+def surroundings(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
+    """(doc_id, start, key, words) for each wanted anchor (doc_id, place); words as 4-byte hashes."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = tx.buffers(batch.column(1))
             for a, b in tx.chunks(offsets):
                 words, first = tx.word_hashes(data, offsets[a:b + 1])
-                words = (words >> np.uint64(32)).astype(np.uint32)
-                out = [(doc, x["start"], x["key"], words[f + x["start"]:f + x["start"] + x["length"]].tobytes())
-                       for doc, f, spans in zip(batch.column(0).slice(a, b - a).to_pylist(), first,
-                                                batch.column(2).slice(a, b - a).to_pylist()) for x in spans]
-                kinds = pa.int64(), pa.int32(), pa.int64(), pa.binary()
+                places = batch.column(2).slice(a, b - a)
+                text = np.repeat(np.arange(b - a), pc.list_value_length(places).to_numpy())
+                place = places.flatten().to_numpy().astype(np.int64)
+                start, end = reach(place, np.diff(first)[text], window)
+                keys = tx.window_hashes(words, GRAM)[first[text] + place].view(np.int64)
+                short = (words >> np.uint64(32)).astype(np.uint32)
+                spans = zip((first[text] + start).tolist(), (first[text] + end).tolist())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(column, kind) for column, kind in zip(zip(*out) if out else [[]] * 4, kinds)],
+                    [batch.column(0).take(pa.array(text + a)), pa.array(start.astype(np.int32)), pa.array(keys),
+                     pa.array([short[x:y].tobytes() for x, y in spans], pa.binary())],
                     ["doc_id", "start", "key", "words"])
 
-    spans = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length", "key")).alias("spans"))
-    return (docs.select("doc_id", "text").join(tx.broadcast_within(saved(spans)), "doc_id")
+    places = saved(wanted.groupBy("doc_id").agg(F.collect_list("place").alias("places")))
+    return (docs.select("doc_id", "text").join(tx.broadcast_within(places), "doc_id")
             .mapInArrow(read, "doc_id long, start int, key long, words binary"))
 
 
@@ -243,18 +253,19 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, shard: int = SHARD)
     tx.prepare(docs.sparkSession)
     docs = docs.where("doc_id is not null")
     anchors = saved(find_anchors(docs, window))
-    once = saved(anchors.groupBy("name").agg(F.min(F.struct("doc_id", "start", "length", "key")).alias("x"))
+    once = saved(anchors.groupBy("name").agg(F.min(F.struct("doc_id", "place", "key")).alias("x"))
                  .select("name", "x.*"))
     copied = (anchors.join(once.select("name", F.col("doc_id").alias("earliest")), "name")
               .where("earliest < doc_id")
-              .select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("length")).alias("end")))
+              .select("doc_id", F.greatest(F.col("place") - (window - GRAM), F.lit(0)).alias("first"),
+                      F.least(F.col("place") + window, "size").alias("end")))
     keys = once.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    wanted = saved(once.join(keys, "key").select("doc_id", "start", "length", "key", "n"))
+    wanted = saved(once.join(keys, "key").select("doc_id", "place", "n"))
     crowd = F.col("n") > shard
     few, many = wanted.agg(F.count_if(~crowd), F.count_if(crowd)).first()
-    found = search_shards(surroundings(docs, wanted.where(~crowd)), 1 + few // shard, window)
+    found = search_shards(surroundings(docs, wanted.where(~crowd), window), 1 + few // shard, window)
     if many:
-        found = found.union(crowded_windows(surroundings(docs, wanted.where(crowd)), window))
+        found = found.union(crowded_windows(surroundings(docs, wanted.where(crowd), window), window))
     return (copied.union(found).groupBy("doc_id")
             .agg(F.sort_array(F.collect_set(F.struct("first", "end"))).alias("passages")))
 
