@@ -200,7 +200,7 @@ def shingle_classes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     links = (linked_pairs(pairs, profile, docs, width, percent).groupBy("b").agg(F.min("a").alias("a"))
              .select("a", "b"))  # one link each is enough to join a group; the next step finds what this leaves
 
-    groups = connected_components(links, "a", "b").toDF("set_id", "found")
+    groups = tx.broadcast_within(saved(connected_components(links, "a", "b").toDF("set_id", "found")))
     entries = entries.join(groups, "set_id", "left").withColumn("found", F.coalesce("found", "set_id"))
     mixed = (entries.groupBy("shingle").agg(F.min("found").alias("low"), F.max("found").alias("high"))
              .where("low != high").select("shingle"))
