@@ -33,12 +33,18 @@ CHUNK_BYTES = 1 << 20
 
 
 BROADCAST_ROWS = 2_000_000
+BATCH_BYTES = 8 << 20
 
 
 def prepare(spark: SparkSession) -> None:
-    """Make the package known to executors and the shared checkpoint folder to Spark."""
+    """Ready a session: executors can import this package, steps can be checkpointed.
+
+    Texts travel to Python in batches of at most BATCH_BYTES. Spark's default is
+    many times that, and each task holds several copies of a batch.
+    """
     share_package(spark)
     shared_dir(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def broadcast_within(small: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
