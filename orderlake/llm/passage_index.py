@@ -6,7 +6,9 @@ starts in a document with a smaller doc_id is removed.
 Documents are not held against all others. Each window picks its smallest run
 of eight words as an anchor, so equal windows share one. Anchors carry the
 words around them that any window with this anchor can reach. Equal
-surroundings are settled by their hashes alone. Anchors that occur in different
+surroundings are settled by their hashes alone: the first document that holds
+them is searched at one place, and what is found there also goes from its other
+places with the same surroundings. Anchors that occur in different
 surroundings are dealt to shards; there a compressed full-text index (a wavelet
 matrix over the Burrows-Wheeler transform, in steps of ten words) is built from
 the surroundings, and backward search finds for each window all its places and
@@ -187,7 +189,7 @@ def find_anchors(docs: DataFrame, window: int) -> DataFrame:
 
 
 def surroundings(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
-    """(doc_id, start, key, words) for each wanted anchor (doc_id, place); words as 4-byte hashes."""
+    """(doc_id, place, key, words) for each wanted anchor (doc_id, place); words as 4-byte hashes."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,46 +204,48 @@ def surroundings(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
                 short = (words >> np.uint64(32)).astype(np.uint32)
                 spans = zip((first[text] + start).tolist(), (first[text] + end).tolist())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(text + a)), pa.array(start.astype(np.int32)), pa.array(keys),
+                    [batch.column(0).take(pa.array(text + a)), pa.array(place.astype(np.int32)), pa.array(keys),
                      pa.array([short[x:y].tobytes() for x, y in spans], pa.binary())],
-                    ["doc_id", "start", "key", "words"])
+                    ["doc_id", "place", "key", "words"])
 
     places = saved(wanted.groupBy("doc_id").agg(F.collect_list("place").alias("places")))
     return (docs.select("doc_id", "text").join(tx.broadcast_within(places), "doc_id")
-            .mapInArrow(read, "doc_id long, start int, key long, words binary"))
+            .mapInArrow(read, "doc_id long, place int, key long, words binary"))
 
 
 def search_shards(rows: DataFrame, n_shards: int, window: int) -> DataFrame:
-    """(doc_id, first, end) of the passages found by an index over each shard of surroundings."""
+    """(doc_id, place, first, end) of the passages found by an index over each shard of surroundings."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches), schema)
-        docs, starts = table["doc_id"].to_numpy(), table["start"].to_numpy()
+        docs, places = table["doc_id"].to_numpy(), table["place"].to_numpy()
+        starts = np.maximum(places - (window - GRAM), 0)
         parts = [np.frombuffer(x, np.uint32) for x in table["words"].to_pylist()]
         bounds = np.concatenate(([0], np.cumsum([len(x) for x in parts], dtype=np.int64)))
         words = np.concatenate(parts).astype(np.uint64) if parts else np.zeros(0, np.uint64)
         row, first, end = runs(*earlier_windows(tx.mix(words), bounds, docs, window), window)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(docs[row]), pa.array((first + starts[row]).astype(np.int32)),
-             pa.array((end + starts[row]).astype(np.int32))], ["doc_id", "first", "end"])
+            [pa.array(docs[row]), pa.array(places[row]), pa.array((first + starts[row]).astype(np.int32)),
+             pa.array((end + starts[row]).astype(np.int32))], ["doc_id", "place", "first", "end"])
 
-    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("words", pa.binary())])
-    return (rows.repartition(n_shards, "key").select("doc_id", "start", "words")
-            .mapInArrow(search, "doc_id long, first int, end int"))
+    schema = pa.schema([("doc_id", pa.int64()), ("place", pa.int32()), ("words", pa.binary())])
+    return (rows.repartition(n_shards, "key").select("doc_id", "place", "words")
+            .mapInArrow(search, "doc_id long, place int, first int, end int"))
 
 
 def crowded_windows(rows: DataFrame, window: int) -> DataFrame:
-    """The same passages for surroundings of crowded anchors, by aggregated window hashes."""
+    """(doc_id, first, end) of such windows in surroundings of crowded anchors, by aggregated hashes."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, start, words in zip(*(column.to_pylist() for column in batch.columns)):
+            for doc, place, words in zip(*(column.to_pylist() for column in batch.columns)):
+                start = max(place - (window - GRAM), 0)
                 found = tx.window_hashes(tx.mix(np.frombuffer(words, np.uint32).astype(np.uint64)), window)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(found), doc)), pa.array(np.arange(start, start + len(found), dtype=np.int32)),
                      pa.array(found.view(np.int64))], ["doc_id", "first", "name"])
 
-    found = saved(rows.select("doc_id", "start", "words").mapInArrow(each, "doc_id long, first int, name long")
+    found = saved(rows.select("doc_id", "place", "words").mapInArrow(each, "doc_id long, first int, name long")
                   .distinct())
     earliest = found.groupBy("name").agg(F.min("doc_id").alias("earliest"))
     return (found.join(earliest, "name").where("earliest < doc_id")
@@ -255,18 +259,29 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, shard: int = SHARD)
     anchors = saved(find_anchors(docs, window))
     once = saved(anchors.groupBy("name").agg(F.min(F.struct("doc_id", "place", "key")).alias("x"))
                  .select("name", "x.*"))
-    copied = (anchors.join(once.select("name", F.col("doc_id").alias("earliest")), "name")
-              .where("earliest < doc_id")
+    held = anchors.join(once.select("name", F.col("doc_id").alias("earliest"), F.col("place").alias("searched")),
+                        "name")
+    copied = (held.where("earliest < doc_id")
               .select("doc_id", F.greatest(F.col("place") - (window - GRAM), F.lit(0)).alias("first"),
                       F.least(F.col("place") + window, "size").alias("end")))
     keys = once.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    again = saved(held.where("earliest = doc_id and searched < place").join(keys, "key")
+                  .select("doc_id", F.col("searched").alias("place"), (F.col("place") - F.col("searched")).alias("shift")))
     wanted = saved(once.join(keys, "key").select("doc_id", "place", "n"))
     crowd = F.col("n") > shard
     few, many = wanted.agg(F.count_if(~crowd), F.count_if(crowd)).first()
-    found = search_shards(surroundings(docs, wanted.where(~crowd), window), 1 + few // shard, window)
+    found = saved(search_shards(surroundings(docs, wanted.where(~crowd), window), 1 + few // shard, window))
+    passages = copied.union(found.select("doc_id", "first", "end"))
     if many:
-        found = found.union(crowded_windows(surroundings(docs, wanted.where(crowd), window), window))
-    return (copied.union(found).groupBy("doc_id")
+        windows = saved(crowded_windows(surroundings(docs, wanted.where(crowd), window), window))
+        passages = passages.union(windows)
+        reached = again.select("doc_id", "place").distinct().join(wanted.where(crowd), ["doc_id", "place"]).select(
+            "doc_id", "place", F.explode(F.sequence(
+                F.greatest(F.col("place") - (window - GRAM), F.lit(0)), "place")).alias("first"))
+        found = found.union(reached.join(windows, ["doc_id", "first"]).select("doc_id", "place", "first", "end"))
+    moved = found.join(again, ["doc_id", "place"]).select(
+        "doc_id", F.col("first") + F.col("shift"), F.col("end") + F.col("shift"))
+    return (passages.union(moved).groupBy("doc_id")
             .agg(F.sort_array(F.collect_set(F.struct("first", "end"))).alias("passages")))
 
 

@@ -76,6 +76,17 @@ def test_repeated_passages_equal_brute_force(spark):
     assert repeated_passages(frame(spark, [])).count() == 0
 
 
+def test_passages_repeated_within_a_later_document_equal_brute_force(spark):
+    rng = random.Random(8)
+    passage, line = prose(rng, 60), prose(rng, 20)
+    texts = ["w " * 60, "w " * 1000, " ".join(prose(rng, 30) + passage + prose(rng, 30)), " ".join(passage * 10),
+             " ".join((line + passage + line) * 6), " ".join((line + passage[:55]) * 8)]
+    docs, expected = frame(spark, texts), kept_words(texts)
+    for shard in (20_000, 3):  # the second makes nearly every anchor a crowded one
+        found = without_passages(docs, repeated_passages(docs, shard=shard)).toPandas().set_index("doc_id")
+        assert [words_of(found.loc[i, "text"]) for i in range(len(texts))] == [expected[i] for i in range(len(texts))]
+
+
 def test_vector_classes_equal_brute_force(spark):
     rng = np.random.default_rng(7)
     rows = []
