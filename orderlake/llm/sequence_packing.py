@@ -6,10 +6,14 @@ sequence of their own. The remainders are packed by the sum-of-squares rule:
 place a piece where the squared counts of open bins per residual gap become
 smallest, which keeps gaps of all sizes available and so leaves few unfilled.
 
-Pieces are dealt to groups of about ``GROUP_PIECES`` by a hash and each group
-is packed on its own, so tasks stay bounded and rerunning one gives the same
-sequences. Null and empty texts are documents of one end id. Repeated ids are
-packed as separate documents.
+Only the remainders, at most one a document, are packed in groups. They are
+dealt to groups of about ``GROUP_PIECES`` by a hash, so tasks stay bounded however
+long the documents are. If the documents have an order, such as a mix of sources,
+each stretch of ``STRETCH`` places is a group instead, and the sequences are
+numbered in that order: every sequence by the piece it begins with.
+
+Null and empty texts are documents of one end id. Repeated ids are packed as
+separate documents.
 """
 
 from __future__ import annotations
@@ -27,10 +31,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import text as tx
+from orderlake.session import saved
 
 SEQUENCE = 1024
 END_ID = 2
 GROUP_PIECES = 1 << 16
+STRETCH = 1 << 13
+PIECE_BITS = 24  # of a sequence's number in an order; the others hold the document's place
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 PIECE_SCHEMA = ("doc_id long, piece int, start long, length long, ids_crc32 long")
@@ -99,8 +106,8 @@ def cut_pieces(ids: bytes, size: int) -> list[tuple[int, int, int]]:
 
 
 def document_pieces(docs: DataFrame, tokenizer_path: str | None = None, size: int = SEQUENCE,
-                    end_id: int = END_ID) -> DataFrame:
-    """The pieces of every document, without their place in a sequence."""
+                    end_id: int = END_ID, order: str | None = None) -> DataFrame:
+    """The pieces of every document with its ``place`` in the order, without their sequence."""
     end = array("I", [end_id]).tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,15 +117,17 @@ def document_pieces(docs: DataFrame, tokenizer_path: str | None = None, size: in
             offsets, out = tx.buffers(batch.column(1))[1], []
             for a, b in tx.chunks(offsets, 1 << 20):
                 texts = batch.column(1).slice(a, b - a).to_pylist()
-                for doc, ids in zip(batch.column(0).slice(a, b - a).to_pylist(),
-                                    encoder.encode([text or "" for text in texts])):
-                    out += [(doc, i, *piece) for i, piece in enumerate(cut_pieces(ids + end, size))]
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+                for doc, place, ids in zip(batch.column(0).slice(a, b - a).to_pylist(),
+                                           batch.column(2).slice(a, b - a).to_pylist(),
+                                           encoder.encode([text or "" for text in texts])):
+                    out += [(doc, i, *piece, place) for i, piece in enumerate(cut_pieces(ids + end, size))]
+            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*out) if out else [[]] * 5, kinds)],
-                ["doc_id", "piece", "start", "length", "ids_crc32"])
+                [pa.array(column, kind) for column, kind in zip(zip(*out) if out else [[]] * 6, kinds)],
+                ["doc_id", "piece", "start", "length", "ids_crc32", "place"])
 
-    return docs.select("doc_id", "text").mapInArrow(pieces, PIECE_SCHEMA)
+    place = (F.col(order) if order else F.lit(None)).cast("long").alias("place")
+    return docs.select("doc_id", "text", place).mapInArrow(pieces, PIECE_SCHEMA + ", place long")
 
 
 def sum_of_squares(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -148,26 +157,39 @@ def sum_of_squares(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarr
     return place, offset
 
 
-def pack(pieces: DataFrame, n_groups: int, size: int = SEQUENCE) -> DataFrame:
-    """Give each piece its sequence and offset; groups are packed apart."""
+def pack(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
+    """Give each piece its sequence and offset; each ``pack_group`` is packed apart.
 
-    def fill(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["length", "doc_id", "piece", "ids_crc32"],
-                                ascending=[False, True, True, True], ignore_index=True)
-        place, offset = sum_of_squares(rows["length"].to_numpy(), size)
-        return rows.drop(columns="pack_group").assign(
-            sequence_id=(int(key[0]) << 40) + place, offset=offset)
+    A sequence takes the ``number`` of its first piece.
+    """
+
+    def fill(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["length", "doc_id", "piece", "ids_crc32", "number"],
+                                ascending=[False, True, True, True, True], ignore_index=True)
+        opened, offset = sum_of_squares(rows["length"].to_numpy(), size)
+        names = rows["number"].to_numpy()[offset == 0]
+        return rows.drop(columns=["pack_group", "number"]).assign(sequence_id=names[opened], offset=offset)
 
-    group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_groups)).cast("int")
-    return (pieces.withColumn("pack_group", group).groupBy("pack_group")
-            .applyInPandas(fill, PACKED_SCHEMA))
+    return pieces.groupBy("pack_group").applyInPandas(fill, PACKED_SCHEMA)
 
 
-def sequence_packing(docs: DataFrame, tokenizer_path: str | None = None,
-                     size: int = SEQUENCE) -> DataFrame:
-    """Pieces of all documents with sequence_id and offset."""
-    n_groups = 1 + docs.count() // GROUP_PIECES
-    return pack(document_pieces(docs, tokenizer_path, size), n_groups, size)
+def sequence_packing(docs: DataFrame, tokenizer_path: str | None = None, size: int = SEQUENCE,
+                     order: str | None = None, stretch: int = STRETCH) -> DataFrame:
+    """Pieces of all documents with sequence_id and offset.
+
+    ``order`` names a column with a distinct place for each document. Sequences
+    then follow it: each holds documents of one stretch of places.
+    """
+    number = (F.shiftleft("place", PIECE_BITS) + F.col("piece") if order
+              else F.monotonically_increasing_id()).alias("number")
+    pieces = saved(document_pieces(docs, tokenizer_path, size, order=order).select("*", number))
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    full = pieces.where(F.col("length") == size).select(
+        *columns, F.col("number").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    rest = pieces.where(F.col("length") < size)
+    group = (F.floor(F.col("place") / stretch) if order
+             else F.pmod(F.xxhash64("doc_id", "piece"), F.lit(1 + rest.count() // GROUP_PIECES)))
+    return full.union(pack(rest.select(*columns, "number", group.alias("pack_group")), size))
 
 
 def packed_sequences_job(spark: SparkSession, folder: str) -> DataFrame:

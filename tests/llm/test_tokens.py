@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from orderlake.llm import sequence_packing as packing
 from orderlake.llm.context_mixing import score_documents
 from orderlake.llm.sequence_packing import TOKENIZER_FILE, sequence_packing, sum_of_squares
 from orderlake.llm.source_mixing import fair_slots, mix_sources
@@ -36,6 +37,14 @@ def test_packed_pieces_hold_the_ids_of_every_text(spark):
     assert sequence_packing(frame(spark, [])).count() == 0
 
 
+def test_only_remainders_are_packed_in_groups(spark, monkeypatch):
+    seen, pack = [], packing.pack
+    monkeypatch.setattr(packing, "pack", lambda pieces, *more: seen.append(pieces) or pack(pieces, *more))
+    found = sequence_packing(frame(spark, ["a b c " * 5000] * 3), size=64).toPandas()
+    assert len(found) > 300 and seen[0].count() <= 3
+    assert (found[found["length"] == 64].groupby("sequence_id").size() == 1).all()
+
+
 def best_fit(lengths, size):
     """The number of bins when each length goes to the fullest bin with room."""
     gaps, used = [], 0
