@@ -43,13 +43,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, in an order that keeps the sources at their target weights."""
-    return mix_sources(docs).orderBy("position").select(docs.columns)
+    """All documents with their ``position`` in an order that keeps the sources at their target weights."""
+    return mix_sources(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document's pieces in training sequences."""
-    return sequence_packing(docs)
+    """The place of every document's pieces in training sequences, which follow the mix."""
+    return sequence_packing(docs, order="position")
 
 
 STAGES = [

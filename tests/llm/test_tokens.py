@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import mix_by_source, pack_sequences
 from orderlake.llm import sequence_packing as packing
 from orderlake.llm.context_mixing import score_documents
 from orderlake.llm.sequence_packing import TOKENIZER_FILE, sequence_packing, sum_of_squares
@@ -45,6 +46,20 @@ def test_only_remainders_are_packed_in_groups(spark, monkeypatch):
     assert (found[found["length"] == 64].groupby("sequence_id").size() == 1).all()
 
 
+def test_packed_sequences_keep_the_mix_of_sources(spark, tmp_path):
+    docs = spark.range(25_000).selectExpr(
+        "id as doc_id", "if(id % 5 = 0, 'small', 'large') as source",
+        "repeat('a b ', cast(if(id % 5 = 0, 20, 60) + id % 37 as int)) as text")
+    mix_by_source(spark, docs, "").write.parquet(str(tmp_path / "mixed"))
+    packed = pack_sequences(spark, spark.read.parquet(str(tmp_path / "mixed")), "").toPandas()
+    assert packed["doc_id"].nunique() == len(packed) == 25_000
+    small = (packed.sort_values("sequence_id", kind="stable")["doc_id"] % 5 == 0).to_numpy()
+    # 5,000 and 20,000 documents weigh 1 : 2 until the small source runs out after 15,000.
+    for start in range(0, 8000, 2000):
+        assert abs(small[start:start + 2000].mean() - 1 / 3) < 0.05
+    assert not small[17_000:].any()
+
+
 def best_fit(lengths, size):
     """The number of bins when each length goes to the fullest bin with room."""
     gaps, used = [], 0
