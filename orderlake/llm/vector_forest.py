@@ -4,7 +4,9 @@ Each tree splits the vectors again and again at the median of a random
 direction; vectors near a split go to both sides (spill), so close pairs are
 rarely parted, and several trees make up for those that are. The upper splits
 are fitted on a bounded sample and route every vector to a group; a task then
-splits its group further and compares all vectors within each small leaf.
+splits its group further and compares all vectors within each small leaf. Where
+a split runs through a dense cluster, only the few vectors nearest to it go to
+both sides: they keep the parts joined, and groups stay small.
 
 Links (cosine of at least ``LEAST_COSINE`` in double precision, equal labels)
 are united into classes. Inside a leaf only the classes are reported, never all
@@ -35,6 +37,8 @@ SPILL = 0.5  # of the spread of a just linked pair along a random direction
 SAMPLE = 20_000
 GROUP = 4096
 LEAF = 256
+DENSE = 1 / 3  # more of a node than this near its split means a cluster there
+OVERLAP = 1 / 16  # of a node, to both sides of a split through a cluster
 BLOCK = 2048
 
 
@@ -58,18 +62,30 @@ def margin(least: float, spill: float, size: int) -> float:
     return spill * np.sqrt((2 - 2 * least) / size)
 
 
-def route(x: np.ndarray, planes: np.ndarray, cuts: np.ndarray | None, levels: int,
+def tie_breaks(ids: np.ndarray) -> np.ndarray:
+    """Tiny steps by a hash of the id, which part vectors of one direction and no others."""
+    return tx.mix(ids.astype(np.uint64)) / 2.0**64 * 1e-9
+
+
+def route(x: np.ndarray, ids: np.ndarray, planes: np.ndarray, splits: np.ndarray | None, levels: int,
           near: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, node) of each vector after ``levels`` splits, and the cuts; fits them if None."""
-    fitted = np.zeros(2**levels - 1) if cuts is None else cuts
-    rows, nodes = np.arange(len(x)), np.zeros(len(x), dtype=np.int64)
+    """(row, node) of each vector after ``levels`` splits, and the splits; fits them if None.
+
+    A split is a cut and the margin within which vectors go to both sides.
+    """
+    fitted = np.stack([np.zeros(2**levels - 1), np.full(2**levels - 1, near)]) if splits is None else splits
+    rows, nodes, ties = np.arange(len(x)), np.zeros(len(x), dtype=np.int64), tie_breaks(ids)
     for level in range(levels):
-        along = (x @ planes[level])[rows]
-        if cuts is None:
+        along = (x @ planes[level] + ties)[rows]
+        if splits is None:
             for node in np.unique(nodes):
-                fitted[2**level - 1 + node] = np.median(along[nodes == node])
-        gap = along - fitted[2**level - 1 + nodes]
-        left, right = gap <= near, gap > -near
+                inside = along[nodes == node]
+                cut = np.median(inside)
+                gaps = np.abs(inside - cut)
+                dense = np.mean(gaps <= near) > DENSE
+                fitted[:, 2**level - 1 + node] = cut, min(near, np.quantile(gaps, OVERLAP)) if dense else near
+        cut, margins = fitted[:, 2**level - 1 + nodes]
+        left, right = along - cut <= margins, along - cut > -margins
         rows = np.concatenate([rows[left], rows[right]])
         nodes = np.concatenate([2 * nodes[left], 2 * nodes[right] + 1])
     return rows, nodes, fitted
@@ -117,16 +133,16 @@ def forest_links(vectors: DataFrame, least: float, trees: int, spill: float) ->
     """(a, b) pairs of ids that some tree found in one class; linear in the number of vectors."""
     total = vectors.count()
     levels = max(0, int(np.ceil(np.log2(max(total, 1) / GROUP))))
-    sample = (vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("embedding")
-              .toArrow()["embedding"].combine_chunks())
+    drawn = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("id", "embedding").toArrow()
+    sample = drawn["embedding"].combine_chunks()
     sizes = np.diff(sample.offsets.to_numpy()) if len(sample) else np.zeros(0, int)
     size = int(np.bincount(sizes).argmax()) if len(sizes) else 0
     forest = []
     if size:
-        x = unit_rows(sample.filter(pa.array(sizes == size)))
+        x, ids = unit_rows(sample.filter(pa.array(sizes == size))), drawn["id"].to_numpy()[sizes == size]
         for tree in range(trees):
             planes = directions(tree, levels, size)
-            forest.append((planes, route(x, planes, None, levels, 0.0)[2]))
+            forest.append((planes, route(x, ids, planes, None, levels, margin(least, spill, size))[2]))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,10 +150,11 @@ def forest_links(vectors: DataFrame, least: float, trees: int, spill: float) ->
             usual = np.flatnonzero(counts == size)
             others = np.flatnonzero(counts != size)
             x = unit_rows(batch.column(2).take(pa.array(usual))) if len(usual) else None
-            for tree, (planes, cuts) in enumerate(forest):
+            ids = batch.column(0).to_numpy()[usual]
+            for tree, (planes, splits) in enumerate(forest):
                 rows, nodes = others, np.full(len(others), -1)
                 if x is not None:
-                    more, at, _ = route(x, planes, cuts, levels, margin(least, spill, size))
+                    more, at, _ = route(x, ids, planes, splits, levels, margin(least, spill, size))
                     rows, nodes = np.concatenate([rows, usual[more]]), np.concatenate([nodes, at])
                 part = batch.take(pa.array(rows))
                 yield pa.RecordBatch.from_arrays(

@@ -3,6 +3,7 @@ import random
 
 import numpy as np
 
+from orderlake.llm import vector_forest
 from orderlake.llm.passage_index import repeated_passages, without_passages
 from orderlake.llm.shingle_join import shingle_classes
 from orderlake.llm.vector_forest import vector_classes
@@ -111,3 +112,29 @@ def test_vector_classes_equal_brute_force(spark):
     assert np.mean([found.loc[i, "component_id"] == c for i, c in expected.items()]) > 0.98
     assert (found["kept"] == (found["component_id"] == found.index)).all()
     assert vector_classes(frame_.limit(0)).count() == 0
+
+
+def test_dense_clusters_are_dealt_to_small_groups():
+    rng, size, levels = np.random.default_rng(13), 32, 5
+    x = rng.normal(size=(1 << 17, size))
+    third = len(x) // 3
+    for spread in (0.1, 0.0):  # near copies, and vectors of exactly one direction
+        x[:third] = x[-1] + spread * rng.normal(size=(third, size))
+        unit, ids = x / np.linalg.norm(x, axis=1, keepdims=True), np.arange(len(x))
+        planes, near = vector_forest.directions(0, levels, size), vector_forest.margin(0.93, 0.5, size)
+        sample = rng.permutation(len(x))[:20_000]
+        splits = vector_forest.route(unit[sample], ids[sample], planes, None, levels, near)[2]
+        rows, nodes, _ = vector_forest.route(unit, ids, planes, splits, levels, near)
+        assert np.sum(rows < third) < 4 * third and np.bincount(nodes).max() < 4 * len(x) / 2**levels
+
+
+def test_large_clusters_stay_whole_across_groups(spark, monkeypatch):
+    monkeypatch.setattr(vector_forest, "GROUP", 256)
+    rng = np.random.default_rng(14)
+    centre = rng.normal(size=16)
+    x = np.concatenate([centre + 0.05 * rng.normal(size=(3000, 16)), np.outer(rng.uniform(1, 9, 1000), -centre),
+                        rng.normal(size=(3000, 16))])
+    frame_ = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)],
+                                   "vec_id long, embedding array<float>, label int")
+    found = vector_classes(frame_).toPandas().set_index("vec_id")["component_id"].sort_index()
+    assert (found[:3000] == 0).all() and (found[3000:4000] == 3000).all()
