@@ -53,3 +53,34 @@ def order_validation_quarantine_job(spark: SparkSession, folder: str) -> DataFra
     store.write(good, "bronze", "valid_orders")
     store.write(bad, "quarantine", "orders")
     return store.read("quarantine", "orders")
+
+
+ORDER_VALIDATION_SQL = """
+WITH typed AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN try_strptime(order_date, '%Y-%m-%d')::DATE END AS ordered,
+         CASE WHEN regexp_full_match(shipping_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN try_strptime(shipping_date, '%Y-%m-%d')::DATE END AS shipped,
+         coalesce(len(item_product_ids), 0) = 0 AND coalesce(len(item_quantities), 0) = 0
+           AND coalesce(len(item_unit_prices), 0) = 0 AS empty
+  FROM order_docs
+), broken AS (
+  SELECT _id, order_id, 'bad_item' AS reason FROM typed
+  WHERE NOT empty AND (len(list_filter(item_product_ids, lambda x: x IS NULL)) > 0
+                       OR len(list_filter(item_unit_prices, lambda x: x IS NULL)) > 0
+                       OR len(list_filter(item_quantities, lambda x: x IS NULL OR x <= 0)) > 0)
+  UNION SELECT _id, order_id, 'bad_order_date' FROM typed WHERE ordered IS NULL
+  UNION SELECT _id, order_id, 'bad_shipping_date' FROM typed WHERE shipping_date IS NOT NULL AND shipped IS NULL
+  UNION SELECT _id, order_id, 'bad_status' FROM typed
+  WHERE status IS NULL OR status NOT IN ('Completed', 'Shipped', 'Pending', 'Processing', 'Cancelled')
+  UNION SELECT _id, order_id, 'bad_total' FROM typed
+  WHERE total_amount IS NULL OR isnan(total_amount) OR total_amount < 0
+  UNION SELECT _id, order_id, 'missing_customer_id' FROM typed WHERE coalesce(customer_id, '') = ''
+  UNION SELECT _id, order_id, 'missing_order_id' FROM typed WHERE coalesce(order_id, '') = ''
+  UNION SELECT _id, order_id, 'no_items' FROM typed WHERE empty
+  UNION SELECT _id, order_id, 'ships_before_order' FROM typed WHERE shipped < ordered
+)
+SELECT _id AS oid, order_id, list(reason ORDER BY reason) AS reasons
+FROM broken GROUP BY _id, order_id
+"""

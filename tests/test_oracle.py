@@ -6,7 +6,7 @@ import pytest
 
 from orderlake.plans import (
     baskets, changes, customer_analytics, customers, exports, gold, orders, pipeline, products,
-    reports, silver,
+    reports, silver, validation,
 )
 from orderlake.streaming import change_feed, current_orders, jobs
 from tests.oracle import assert_same_rows, duckdb_result, spark_result
@@ -66,6 +66,7 @@ CASES = [
     (products.product_rank_within_region_job, products.PRODUCT_RANK_WITHIN_REGION_SQL),
     (products.product_price_history_job, products.PRODUCT_PRICE_HISTORY_SQL),
     (products.shipping_days_percentiles_job, products.SHIPPING_DAYS_PERCENTILES_SQL),
+    (validation.order_validation_quarantine_job, validation.ORDER_VALIDATION_SQL),
     (exports.bronze_orders_incremental_load_job, exports.INCREMENTAL_BRONZE_SQL),
     (baskets.product_pair_counts_job, baskets.PRODUCT_PAIR_COUNTS_SQL),
     (changes.late_change_events_job, changes.LATE_CHANGE_EVENTS_SQL),
