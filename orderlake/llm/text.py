@@ -115,11 +115,15 @@ def chunks(offsets: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of each word (from offsets[0]) and the index of each text's first word."""
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               between: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of each word (from offsets[0]) and the index of each text's first word.
+
+    ``between`` marks the bytes that are in no word.
+    """
     base, size = int(offsets[0]), int(offsets[-1] - offsets[0])
     solid = np.zeros(size + 2, dtype=bool)
-    np.logical_not(SPACES[data[base:base + size]], out=solid[1:-1])
+    np.logical_not(between[data[base:base + size]], out=solid[1:-1])
     starts = solid[1:] & ~solid[:-1]
     ends = solid[:-1] & ~solid[1:]
     cuts = offsets[1:-1] - base  # a word also ends where its text ends
@@ -136,13 +140,19 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
                 lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hash of each word and the index of each text's first word; ``lower`` folds A-Z."""
     begin, end, first = word_spans(data, offsets)
+    return span_hashes(data, offsets, begin, end, lower), first
+
+
+def span_hashes(data: np.ndarray, offsets: np.ndarray, begin: np.ndarray, end: np.ndarray,
+                lower: bool = False) -> np.ndarray:
+    """64-bit hash of the bytes of each span (from offsets[0])."""
     base, size = int(offsets[0]), int(offsets[-1] - offsets[0])
     up, down = powers(_BASE, size + 1)
     sums = np.zeros(size + 1, dtype=np.uint64)
     codes = (_LOWER_CODES if lower else _BYTE_CODES)[data[base:base + size]]
     codes *= up[:size]
     np.cumsum(codes, out=sums[1:])
-    return mix((sums[end] - sums[begin]) * down[begin]), first
+    return mix((sums[end] - sums[begin]) * down[begin])
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
