@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm import text as tx
-from orderlake.llm.sums import segment_rows, sum_segments
+from orderlake.llm.sums import SCHEMA, SEGMENTS, segment_rows, sum_segments
 from orderlake.session import saved
 
 LONGEST = 5
@@ -227,11 +227,12 @@ def count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     rows = np.zeros((len(sizes), sizes.max(initial=1)), dtype=np.int64)
     rows[np.arange(rows.shape[1]) < sizes[:, None]] = numbers
     names = given["name"].to_numpy()
-    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, DoubleArray(rows, sizes), names, rows.shape[1]))
+    size = -(-len(names) // SEGMENTS) * SEGMENTS
+    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, DoubleArray(rows, sizes), rows.shape[1]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, trie, names, longest = shared.value
-        counts = np.zeros(len(names), dtype=np.int64)
+        vocabulary, trie, longest = shared.value
+        counts = np.zeros(size, dtype=np.int64)
         for _, _, words in batches_of_words(batches):
             if not len(vocabulary):
                 continue
@@ -247,11 +248,11 @@ def count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
                 start = start[alive]
                 ended = trie.row[states]
                 counts += np.bincount(ended[ended >= 0], minlength=len(counts))
-        some = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(names[some]), pa.array(counts[some])], ["name", "a"])
+        yield segment_rows(counts)
 
-    counted = texts.mapInArrow(count, "name long, a long").groupBy("name").agg(F.sum("a").alias("a"))
-    return phrases.join(counted, "name")
+    counts = sum_segments(texts.mapInArrow(count, SCHEMA), size, np.int64)[:len(names)]
+    shared.unpersist()
+    return phrases.join(texts.sparkSession.createDataFrame(pa.table({"name": names, "a": counts})), "name")
 
 
 def frequent_phrases(texts: DataFrame, longest: int = LONGEST, least: int = LEAST,
