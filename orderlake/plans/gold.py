@@ -71,7 +71,8 @@ def order_kpis(lines: DataFrame) -> DataFrame:
         safe_ratio(_t(), _g()).alias("average_order_value"),
         safe_ratio(_q(), _g()).alias("average_quantity_per_order"),
         _g().alias("total_orders"),
-        (_n() * _q0()).alias("total_items_all_orders"),
+        (_n().cast("decimal(19,0)") * _q0().cast("decimal(19,0)")).cast("decimal(38,0)")
+        .alias("total_items_all_orders"),
         F.avg(days_between("order_date", "shipping_date")).alias("average_fulfillment_time"),
     )
 
@@ -170,7 +171,7 @@ k AS (SELECT sum(total_amount) AS total_revenue, sum(quantity)::BIGINT AS total_
              sum(quantity) / count(DISTINCT COALESCE(order_id, '<null>'))
                AS average_quantity_per_order,
              count(DISTINCT COALESCE(order_id, '<null>')) AS total_orders,
-             (count(*) * max(item_count))::BIGINT AS total_items_all_orders,
+             (count(*)::DECIMAL(19,0) * max(item_count)::DECIMAL(19,0))::DECIMAL(38,0) AS total_items_all_orders,
              avg(shipping_date - order_date) AS average_fulfillment_time
       FROM silver_lines),
 s AS (SELECT status, count(*) AS shipment_status_count FROM silver_lines GROUP BY status)

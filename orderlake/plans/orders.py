@@ -7,7 +7,7 @@ without items survive and totals are counted once per order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.expressions import items_quantity_sum, strict_date, zero_if_missing
@@ -29,6 +29,18 @@ def newest_order_documents(docs: DataFrame, columns: list[str] | None = None) ->
     return newest_per_key(docs, "order_id", "_id", columns)
 
 
+def clean_order_columns() -> list[Column]:
+    """The order-grain columns of an order document."""
+    return [
+        F.col("order_id"), F.col("customer_id"),
+        strict_date("order_date").alias("order_date"),
+        strict_date("shipping_date").alias("shipping_date"),
+        F.col("status"),
+        zero_if_missing("total_amount").alias("total_amount"),
+        items_quantity_sum("item_quantities").alias("item_count"),
+    ]
+
+
 def order_grain(docs: DataFrame) -> DataFrame:
     """One clean row per order.
 
@@ -38,14 +50,7 @@ def order_grain(docs: DataFrame) -> DataFrame:
     derived before the newest document is chosen, so the shuffle carries a
     count instead of the quantity list.
     """
-    derived = docs.select(
-        "_id", "order_id", "customer_id",
-        strict_date("order_date").alias("order_date"),
-        strict_date("shipping_date").alias("shipping_date"),
-        "status",
-        zero_if_missing("total_amount").alias("total_amount"),
-        items_quantity_sum("item_quantities").alias("item_count"),
-    )
+    derived = docs.select("_id", *clean_order_columns())
     return newest_order_documents(derived).select(*ORDER_GRAIN_COLUMNS)
 
 

@@ -97,6 +97,22 @@ def stored_row_counts(store: TableStore) -> DataFrame:
     return counts
 
 
+def clean_up_tables(store: TableStore, names: list[tuple[str, str]]) -> DataFrame:
+    """Remove the replaced copies of stored tables; current copies stay, however old they are.
+
+    Returns each table's row count and how many copies are left: more than one
+    if an earlier run of the library wrote copies, which it does not delete.
+    """
+    counts = None
+    for layer, name in names:
+        store.remove_replaced(layer, name)
+        one = store.read(layer, name).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count",
+            F.lit(len(store.copies(layer, name))).cast("int").alias("copies_left"))
+        counts = one if counts is None else counts.unionByName(one)
+    return counts
+
+
 # --- jobs over a source folder --------------------------------------------
 
 def bronze_orders_load_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,10 +37,12 @@ def order_details(orders: DataFrame, customers: DataFrame) -> DataFrame:
     order count. Both sides are unique per customer_id on the customer side,
     so the join never multiplies orders. Give it stored customers: Spark splits
     a hot customer_id only when that side comes from a shuffle of its own.
+    Further columns of the orders are kept at the end.
     """
     cust = customers.select("customer_id", "customer_name",
                             F.col("email").alias("customer_email"), "region")
-    return orders.join(cust, ["customer_id"], "left").select(*ORDER_DETAIL_COLUMNS)
+    more = [c for c in orders.columns if c not in ORDER_DETAIL_COLUMNS]
+    return orders.join(cust, ["customer_id"], "left").select(*ORDER_DETAIL_COLUMNS, *more)
 
 
 def headline_kpis(orders: DataFrame) -> DataFrame:

@@ -7,8 +7,11 @@ new version beside the old one, and readers take the newest complete version, so
 * a write that stops part-way changes nothing and is repeated safely, and
 * a table may be written from a plan that reads it.
 
-Older versions stay on disk for readers that still use them. Remove them with
-the storage's own retention rules.
+Older versions stay on disk for readers that still use them, until
+``remove_replaced`` is called. It removes the replaced versions that the same
+Python process wrote. Those of earlier runs are listed by ``replaced``, for
+removal with the storage's own tools; an age rule would also delete a current
+table that is simply old.
 
 ``parquet`` is the default format; any other Spark file format works alike.
 """
@@ -22,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.session import shared_dir
 
 ROOT_SETTING = "spark.orderlake.root"
+_written: set[str] = set()  # versions that this process made
 
 
 class TableStore:
@@ -61,8 +65,31 @@ class TableStore:
         last = max((number for number, _ in self._versions(layer, name)), default=0)
         path = f"{self.root}/{layer}/{name}/v{last + 1}"
         df.write.format(self.fmt).partitionBy(*(partition_by or [])).save(path)
+        _written.add(path)
         return path
 
+    def copies(self, layer: str, name: str) -> list[str]:
+        """The folders of all versions of a table, the newest last."""
+        return [f"{self.root}/{layer}/{name}/v{number}" for number, _ in self._versions(layer, name)]
+
+    def replaced(self, layer: str, name: str) -> list[str]:
+        """The versions that the current one has replaced."""
+        current = self.path(layer, name)
+        copies = self.copies(layer, name)
+        return copies[:copies.index(current)] if current else []
+
+    def remove_replaced(self, layer: str, name: str) -> list[str]:
+        """Delete the replaced versions that this process wrote; returns those that are left.
+
+        The current version is never touched, so a stop part-way leaves the table readable.
+        """
+        for path in self.replaced(layer, name):
+            if path in _written:
+                folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+                _written.discard(path)
+        return self.replaced(layer, name)
+
     def append(self, df: DataFrame, layer: str, name: str) -> str:
         """Add rows to the current version; the first append makes it."""
         path = self.path(layer, name)
