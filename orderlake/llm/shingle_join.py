@@ -9,10 +9,11 @@ cut down so that it stays linear in practice:
 2. Shingles are ordered by how common they are (a fixed-size count sketch over
    all documents) and each set keeps only its rarest quarter: sets that link
    must share one of these. Columns held by one set are dropped.
-3. In each column, sets are first compared with one leader, which joins large
-   groups of near copies at a cost linear in their size. One link a set is kept. Then all pairs of sets
-   in different groups are formed, but only where size and the places of the
-   common shingle still allow enough overlap.
+3. In each column, sets are compared with one leader, which joins large groups
+   of near copies at a cost linear in their size. This is done again with other
+   leaders where groups still meet. Then all pairs of sets in different groups are
+   formed, but only where size and the places of the common shingle still allow
+   enough overlap.
 4. Surviving pairs get their exact overlap, and links are united into classes.
 
 No link between different texts is lost: every bound follows from the sizes.
@@ -38,6 +39,7 @@ WIDTH = 5
 PERCENT = 75
 SKETCH_BITS = 20
 FOLDS = 256
+LEADER_TURNS = 2
 
 
 def shingle_sets(column: pa.Array, width: int = WIDTH) -> Iterator[np.ndarray]:
@@ -181,6 +183,30 @@ def linked_pairs(pairs: DataFrame, profile: DataFrame, docs: DataFrame, width: i
                  .select("a", "b"))
 
 
+def united(groups: DataFrame | None, links: DataFrame) -> DataFrame:
+    """(set_id, found) after joining groups by links between their sets; one link a pair of groups is kept."""
+    if groups is not None:
+        for end in ("a", "b"):
+            links = (links.join(groups.toDF(end, "found"), end, "left")
+                     .withColumn(end, F.coalesce("found", end)).drop("found"))
+    joined = saved(connected_components(links.select("a", "b").where("a != b").distinct(), "a", "b")
+                   .toDF("set_id", "found"))
+    if groups is None:
+        return joined
+    moved = (groups.join(joined.toDF("found", "now"), "found", "left")
+             .select("set_id", F.coalesce("now", "found").alias("found")))
+    return saved(moved.union(joined.join(groups, "set_id", "left_anti")))
+
+
+def still_mixed(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """The entries with their sets' new groups, in columns that hold several groups."""
+    entries = (entries.drop("found").join(tx.broadcast_within(groups), "set_id", "left")
+               .withColumn("found", F.coalesce("found", "set_id")))
+    mixed = (entries.groupBy("shingle").agg(F.min("found").alias("low"), F.max("found").alias("high"))
+             .where("low != high").select("shingle"))
+    return saved(entries.join(mixed, "shingle"))
+
+
 def shingle_classes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document.
 
@@ -190,27 +216,26 @@ def shingle_classes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     profile = saved(profile_sets(docs, width))
     entries = rare_columns(docs, commonness(profile), width, percent)
     shared = entries.groupBy("shingle").count().where("count > 1").select("shingle")
-    entries = saved(entries.join(saved(shared), "shingle").dropDuplicates(["shingle", "set_id"]))
-
-    lead = (entries.groupBy("shingle").agg(F.min(F.struct("set_id", "size", "place")).alias("l"))
-            .select("shingle", "l.*"))
-    pairs = (entries.alias("x").join(lead.alias("l"), "shingle")
-             .where("x.set_id != l.set_id and " + may_link("x", "l", percent))
-             .select(F.col("l.set_id").alias("a"), F.col("x.set_id").alias("b")))
-    links = (linked_pairs(pairs, profile, docs, width, percent).groupBy("b").agg(F.min("a").alias("a"))
-             .select("a", "b"))  # one link each is enough to join a group; the next step finds what this leaves
-
-    groups = tx.broadcast_within(saved(connected_components(links, "a", "b").toDF("set_id", "found")))
-    entries = entries.join(groups, "set_id", "left").withColumn("found", F.coalesce("found", "set_id"))
-    mixed = (entries.groupBy("shingle").agg(F.min("found").alias("low"), F.max("found").alias("high"))
-             .where("low != high").select("shingle"))
-    entries = saved(entries.join(mixed, "shingle"))
+    entries = saved(entries.join(saved(shared), "shingle").dropDuplicates(["shingle", "set_id"])
+                    .withColumn("found", F.col("set_id")))
+    groups = None
+    for turn in range(LEADER_TURNS):
+        lead = (entries.groupBy("shingle").agg(F.min_by(F.struct("set_id", "size", "place", "found"),
+                                                        F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id")).alias("l"))
+                .select("shingle", "l.*"))
+        pairs = (entries.alias("x").join(lead.alias("l"), "shingle")
+                 .where("x.found != l.found and " + may_link("x", "l", percent))
+                 .select(F.least("x.set_id", "l.set_id").alias("a"), F.greatest("x.set_id", "l.set_id").alias("b")))
+        links = linked_pairs(pairs, profile, docs, width, percent)
+        if groups is None:  # one link a set is enough at first; what this leaves comes next
+            links = links.groupBy("b").agg(F.min("a").alias("a"))
+        groups = united(groups, links)
+        entries = still_mixed(entries, groups)
+
     pairs = (entries.alias("x").join(entries.alias("y"), "shingle")
              .where("x.set_id < y.set_id and x.found != y.found and " + may_link("x", "y", percent))
              .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")))
-    links = links.union(linked_pairs(pairs, profile, docs, width, percent))
-
-    groups = connected_components(links, "a", "b").toDF("set_id", "found")
+    groups = united(groups, linked_pairs(pairs, profile, docs, width, percent))
     documents = (profile.where("segment is null").select("doc_id", "size", "set_id")
                  .join(groups, "set_id", "left").withColumn("found", F.coalesce("found", "set_id")))
     smallest = (documents.where("found is not null").groupBy("found")
