@@ -185,7 +185,7 @@ def find_anchors(docs: DataFrame, window: int) -> DataFrame:
                     ["doc_id", "key", "place", "size", "name"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        find, "doc_id long, key long, place int, size int, name long")
+        tx.lean(find), "doc_id long, key long, place int, size int, name long")
 
 
 def surroundings(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
@@ -210,7 +210,7 @@ def surroundings(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
 
     places = saved(wanted.groupBy("doc_id").agg(F.collect_list("place").alias("places")))
     return (docs.select("doc_id", "text").join(tx.broadcast_within(places), "doc_id")
-            .mapInArrow(read, "doc_id long, place int, key long, words binary"))
+            .mapInArrow(tx.lean(read), "doc_id long, place int, key long, words binary"))
 
 
 def search_shards(rows: DataFrame, n_shards: int, window: int) -> DataFrame:
@@ -230,7 +230,7 @@ def search_shards(rows: DataFrame, n_shards: int, window: int) -> DataFrame:
 
     schema = pa.schema([("doc_id", pa.int64()), ("place", pa.int32()), ("words", pa.binary())])
     return (rows.repartition(n_shards, "key").select("doc_id", "place", "words")
-            .mapInArrow(search, "doc_id long, place int, first int, end int"))
+            .mapInArrow(tx.lean(search), "doc_id long, place int, first int, end int"))
 
 
 def crowded_windows(rows: DataFrame, window: int) -> DataFrame:
@@ -245,7 +245,7 @@ def crowded_windows(rows: DataFrame, window: int) -> DataFrame:
                     [pa.array(np.full(len(found), doc)), pa.array(np.arange(start, start + len(found), dtype=np.int32)),
                      pa.array(found.view(np.int64))], ["doc_id", "first", "name"])
 
-    found = saved(rows.select("doc_id", "place", "words").mapInArrow(each, "doc_id long, first int, name long")
+    found = saved(rows.select("doc_id", "place", "words").mapInArrow(tx.lean(each), "doc_id long, first int, name long")
                   .distinct())
     earliest = found.groupBy("name").agg(F.min("doc_id").alias("earliest"))
     return (found.join(earliest, "name").where("earliest < doc_id")
@@ -319,7 +319,7 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
                                              [*columns, "n_words", "n_removed"])
 
     schema = tx.with_columns(source.drop("passages").schema, n_words="long", n_removed="long")
-    return source.mapInArrow(cut, schema)
+    return source.mapInArrow(tx.lean(cut), schema)
 
 
 def kept_words_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,4 +335,4 @@ def kept_words_job(spark: SparkSession, folder: str) -> DataFrame:
                                              ["doc_id", "n_words", "n_removed", "kept_sha256"])
 
     return kept.select("doc_id", "n_words", "n_removed", "text").mapInArrow(
-        digest, "doc_id long, n_words long, n_removed long, kept_sha256 string")
+        tx.lean(digest), "doc_id long, n_words long, n_removed long, kept_sha256 string")

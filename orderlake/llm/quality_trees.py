@@ -153,7 +153,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
                 [batch.column(0), pa.ListArray.from_arrays(ends, flat)], ["quality", "stats"])
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("quality", "text").mapInArrow(measure, schema).toArrow())
+            .select("quality", "text").mapInArrow(tx.lean(measure), schema).toArrow())
     x = np.array(rows["stats"].to_pylist(), dtype=np.float32).reshape(-1, len(FEATURES))
     y = rows["quality"].to_numpy()
     order = np.lexsort((*x.T, y))  # the fit does not depend on the order of arrival
@@ -174,7 +174,7 @@ def score_quality(docs: DataFrame, trees: Trees, keep_score: float = KEEP_SCORE)
                 [*batch.columns, pa.array(p), pa.array((p >= keep_score).astype(np.int32))],
                 [*batch.schema.names, "score", "predicted"])
 
-    return source.mapInArrow(score, schema)
+    return source.mapInArrow(tx.lean(score), schema)
 
 
 def document_quality_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -127,7 +127,7 @@ def document_pieces(docs: DataFrame, tokenizer_path: str | None = None, size: in
                 ["doc_id", "piece", "start", "length", "ids_crc32", "place"])
 
     place = (F.col(order) if order else F.lit(None)).cast("long").alias("place")
-    return docs.select("doc_id", "text", place).mapInArrow(pieces, PIECE_SCHEMA + ", place long")
+    return docs.select("doc_id", "text", place).mapInArrow(tx.lean(pieces), PIECE_SCHEMA + ", place long")
 
 
 def sum_of_squares(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

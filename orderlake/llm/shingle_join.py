@@ -90,7 +90,7 @@ def profile_sets(docs: DataFrame, width: int) -> DataFrame:
         yield pa.RecordBatch.from_arrays([*blank, *rows.columns], names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        profile, "doc_id long, size int, set_id long, segment int, counts binary")
+        tx.lean(profile), "doc_id long, size int, set_id long, segment int, counts binary")
 
 
 def commonness(profile: DataFrame) -> np.ndarray:
@@ -137,7 +137,7 @@ def rare_columns(docs: DataFrame, ranks: np.ndarray, width: int, percent: int) -
             if waiting:
                 yield entries(waiting)
 
-    return docs.select("text").mapInArrow(columns, "shingle long, set_id long, size int, place int")
+    return docs.select("text").mapInArrow(tx.lean(columns), "shingle long, set_id long, size int, place int")
 
 
 def may_link(a: str, b: str, percent: int) -> str:
@@ -172,7 +172,7 @@ def linked_pairs(pairs: DataFrame, profile: DataFrame, docs: DataFrame, width: i
 
     members = saved(docs.select("doc_id", "text").join(tx.broadcast_within(texts), "doc_id")
                     .select("set_id", "text")
-                    .mapInArrow(sets, "set_id long, shingles array<long>, folds array<int>"))
+                    .mapInArrow(tx.lean(sets), "set_id long, shingles array<long>, folds array<int>"))
     folds = members.select("set_id", "folds", F.size("shingles").alias("size"))
     most = F.aggregate(F.zip_with("fx", "fy", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
     likely = (pairs.join(folds.toDF("a", "fx", "nx"), "a").join(folds.toDF("b", "fy", "ny"), "b")

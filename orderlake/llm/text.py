@@ -7,13 +7,15 @@ made per word. Hashes are 64-bit and the same in every process.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from orderlake.session import share_package, shared_dir
 from orderlake.sources.tables import collection_path
@@ -32,7 +34,7 @@ _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 CHUNK_BYTES = 1 << 20
 
 
-BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 48 << 20
 BATCH_BYTES = 8 << 20
 
 
@@ -47,9 +49,27 @@ def prepare(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
-def broadcast_within(small: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Ask for a broadcast of a materialised narrow side of at most ``rows`` rows, else let Spark join."""
-    return F.broadcast(small) if small.limit(rows + 1).count() <= rows else small
+def broadcast_within(small: DataFrame, most: int = BROADCAST_BYTES) -> DataFrame:
+    """Ask for a broadcast of a materialised side of at most about ``most`` bytes, lists included, else let Spark join."""
+    lists = [F.greatest(F.size(field.name), F.lit(0)) for field in small.schema if isinstance(field.dataType, ArrayType)]
+    rows, elements = small.agg(F.count("*"), F.sum(sum(lists, F.lit(0)))).first()
+    return F.broadcast(small) if 16 * (len(small.columns) * rows + (elements or 0)) <= most else small
+
+
+def lean(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A task function that gives freed memory back to the system at its end, since Python workers live on."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        _powers.clear()
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux":
+            try:
+                ctypes.CDLL(None).malloc_trim(0)
+            except AttributeError:  # a C library without it
+                pass
+
+    return run
 
 
 def with_columns(schema: StructType, **kinds: str) -> StructType:
