@@ -1,15 +1,15 @@
 """Interleaving documents of several sources so that every stretch has the target weights.
 
-The documents of each source are cut into blocks of ``BLOCK`` rows. A frame of
-``PARTS`` slots gives each source a whole number of slots by its weight. Within
-a frame, block i of a source with q of n slots may start at floor(i * n / q) and
-is due at ceil((i + 1) * n / q) (proportionate fairness); taking the released
-block with the earliest deadline in each slot keeps every source within less
-than one block of its share at any point.
+The documents of each source are cut into equal blocks. With a share w of all
+slots, block i of a source is released at i / w and due at (i + 1) / w, from the
+exact weight and the running block number. Each slot takes the released block
+with the earliest deadline, which keeps every source within less than one block
+of its share at any point (proportionate fairness).
 
-No document is dropped or repeated: when a source runs out, the others share
-its slots by their weights. Only the frames that differ are planned, at most
-about two for each source, so the plan stays small however large the corpus is.
+No document is dropped or repeated: when a source runs out, the others share its
+slots by their weights, and time runs faster for them. There are at most
+``MOST_BLOCKS`` blocks and one more for each source, so the plan stays small:
+beyond 8 rows for each, blocks grow with the corpus.
 
 A null source is a source of its own. Sources without a weight get weight 0 and
 come after all others. Repeated rows are documents of their own.
@@ -20,72 +20,53 @@ from __future__ import annotations
 import heapq
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm import text as tx
 
 BLOCK = 8
-PARTS = 1000
+MOST_BLOCKS = 1 << 18
 BUCKET_ROWS = 20_000
+_ROUNDING = 1e-9
 
 
-def fair_slots(quotas: dict[str, int]) -> dict[str, list[int]]:
-    """The slots of each source in a frame as long as the sum of the quotas."""
-    n = sum(quotas.values())
-    waiting = sorted((0, math.ceil(n / q), source, 0) for source, q in quotas.items() if q)
-    ready: list[tuple[int, str, int]] = []
-    slots: dict[str, list[int]] = {source: [] for source in quotas}
-    for slot in range(n):
-        while waiting and waiting[0][0] <= slot:
-            _, due, source, i = heapq.heappop(waiting)
-            heapq.heappush(ready, (due, source, i))
-        _, source, i = heapq.heappop(ready)
-        slots[source].append(slot)
-        if i + 1 < (q := quotas[source]):
-            heapq.heappush(waiting, ((i + 1) * n // q, -(-(i + 2) * n // q), source, i + 1))
-    return slots
-
-
-def frame_quotas(left: dict[str, int], weights: dict[str, float], parts: int) -> dict[str, int]:
-    """Slots of each source with blocks left, at least one each, by the largest remainders."""
-    live = {s: weights.get(s, 0.0) for s, n in left.items() if n}
-    if any(live.values()):
-        live = {s: w for s, w in live.items() if w > 0}
-    else:
-        live = dict.fromkeys(live, 1.0)
-    total = sum(live.values())
-    exact = {s: w / total * parts for s, w in live.items()}
-    quotas = {s: max(1, int(x)) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (quotas[s] - exact[s], s))[:max(0, parts - sum(quotas.values()))]:
-        quotas[s] += 1
-    return quotas
-
-
-def plan_frames(blocks: dict[str, int], weights: dict[str, float],
-                parts: int = PARTS) -> list[tuple[str, int, int, int, int, list[int]]]:
-    """Rows (source, first block, end block, first slot, frame length, slots in a frame)."""
-    left, done, start, plan = dict(blocks), dict.fromkeys(blocks, 0), 0, []
-    while any(left.values()):
-        quotas = frame_quotas(left, weights, parts)
-        times = min(left[s] // q for s, q in quotas.items())
-        if not times:  # a source runs out in this frame
-            times, quotas = 1, {s: min(left[s], q) for s, q in quotas.items()}
-        length = sum(quotas.values())
-        for s, slots in fair_slots(quotas).items():
-            plan.append((s, done[s], done[s] + times * quotas[s], start, length, slots))
-            done[s] += times * quotas[s]
-            left[s] -= times * quotas[s]
-        start += times * length
-    return plan
-
-
-def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block: int = BLOCK,
-                parts: int = PARTS) -> DataFrame:
+def fair_order(blocks: dict[str, int], weights: dict[str, float]) -> list[str]:
+    """The source of each slot; ``blocks`` gives the sources' numbers of blocks.
+
+    Times are counted per unit of weight: while the weights of the sources that
+    are not used up add to W, one slot takes 1 / W.
+    """
+    live = sorted(s for s, n in blocks.items() if n and weights.get(s, 0) > 0)
+    ends = sorted((blocks[s] / weights[s], weights[s]) for s in live)
+    shares = np.cumsum([w for _, w in reversed(ends)])[::-1].tolist()  # W from each end on
+    waiting, ready = [(0.0, s, 0) for s in live], []
+    now, gone, order = 0.0, 0, []
+    for _ in range(sum(blocks[s] for s in live)):
+        left = 1.0  # of this slot
+        while gone < len(ends) and (ends[gone][0] - now) * shares[gone] <= left:
+            left -= (ends[gone][0] - now) * shares[gone]
+            now, gone = ends[gone][0], gone + 1
+        now = now + left / shares[gone] if gone < len(ends) else math.inf
+        while waiting and (waiting[0][0] < now * (1 - _ROUNDING) or not ready):
+            _, s, i = heapq.heappop(waiting)
+            heapq.heappush(ready, ((i + 1) / weights[s], s, i))
+        _, s, i = heapq.heappop(ready)
+        order.append(s)
+        if i + 1 < blocks[s]:
+            heapq.heappush(waiting, ((i + 1) / weights[s], s, i + 1))
+    rest = {s: n for s, n in blocks.items() if n and weights.get(s, 0) <= 0}
+    return order + (fair_order(rest, dict.fromkeys(rest, 1.0)) if rest else [])
+
+
+def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block: int = BLOCK) -> DataFrame:
     """All columns of ``docs`` plus ``position``, the place in the mix (unique, with small gaps).
 
     ``weights`` gives the target weight of each source; by default the square
-    root of its number of documents, which lifts small sources.
+    root of its number of documents, which lifts small sources. ``block`` is the
+    least number of documents in a block.
     """
     tx.prepare(docs.sparkSession)
     columns = [f"`{c}`" for c in docs.columns if c.lower() != "position"]
@@ -94,9 +75,15 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block:
     sizes = {r[0]: r[1] for r in rows.groupBy("_source").count().collect()}
     target = ({s: math.sqrt(n) for s, n in sizes.items()} if weights is None
               else {f"={s}" if s is not None else "null": w for s, w in weights.items()})
-    plan = docs.sparkSession.createDataFrame(
-        plan_frames({s: -(-n // block) for s, n in sizes.items()}, target, parts),
-        "_source string, _first long, _end long, _start long, _length long, _slots array<int>")
+    block = max(block, -(-sum(sizes.values()) // MOST_BLOCKS))
+    order = fair_order({s: -(-n // block) for s, n in sizes.items()}, target)
+    done, numbers = dict.fromkeys(sizes, 0), []
+    for s in order:
+        numbers.append(done[s])
+        done[s] += 1
+    plan = docs.sparkSession.createDataFrame(pa.table({
+        "_source": pa.array(order, pa.string()), "_block": pa.array(numbers, pa.int64()),
+        "_slot": pa.array(range(len(order)), pa.int64())}))
 
     # Number the documents of each source: within buckets of a hash, then across buckets.
     n_buckets = 1 + sum(sizes.values()) // BUCKET_ROWS
@@ -108,11 +95,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block:
     rows = (rows.withColumn("_number", F.row_number().over(within) - 1).join(counts, ["_source", "_bucket"])
             .withColumn("_number", F.col("_number") + F.col("_before"))
             .withColumn("_block", F.floor(F.col("_number") / block)))
-    nth, quota = F.col("_block") - F.col("_first"), F.size("_slots")
-    slot = (F.col("_start") + F.floor(nth / quota) * F.col("_length")
-            + F.get("_slots", (nth % quota).cast("int")))
-    return (rows.join(F.broadcast(plan), "_source").where("_first <= _block and _block < _end")
-            .select(*columns, (slot * block + F.col("_number") % block).alias("position")))
+    return (rows.join(F.broadcast(plan), ["_source", "_block"])  # the plan's size is bounded
+            .select(*columns, (F.col("_slot") * block + F.col("_number") % block).alias("position")))
 
 
 def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@ import bisect
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -13,7 +14,7 @@ from corpus_pipeline import mix_by_source, pack_sequences
 from orderlake.llm import sequence_packing as packing
 from orderlake.llm.context_mixing import score_documents
 from orderlake.llm.sequence_packing import TOKENIZER_FILE, sequence_packing, sum_of_squares
-from orderlake.llm.source_mixing import fair_slots, mix_sources
+from orderlake.llm.source_mixing import fair_order, mix_sources
 from orderlake.llm.token_files import token_documents
 
 from .helpers import ODD_TEXTS, frame, prose, words_of
@@ -80,21 +81,36 @@ def test_sum_of_squares_needs_no_more_bins_than_best_fit():
         assert place.max() + 1 <= 1.005 * best_fit(lengths.tolist(), 1024)
 
 
-def test_fair_slots_stay_within_one_block():
+def most_off(order, weights, slots):
+    """The greatest distance of any source from its share of the first slots, in blocks."""
+    order, total = np.array(order[:slots]), sum(weights.values())
+    return max(np.abs(np.cumsum(order == s) - w / total * np.arange(1, slots + 1)).max() for s, w in weights.items())
+
+
+def test_every_source_stays_within_one_block_of_its_share():
     rng = random.Random(10)
-    for _ in range(30):
-        quotas = {str(i): rng.randint(1, 60) for i in range(rng.randint(1, 12))}
-        n, slots = sum(quotas.values()), fair_slots(quotas)
-        assert sorted(x for s in slots.values() for x in s) == list(range(n))
-        for source, taken in slots.items():
-            so_far = np.cumsum(np.bincount(taken, minlength=n))
-            assert (np.abs(so_far - quotas[source] / n * np.arange(1, n + 1)) < 1).all()
+    assert most_off(fair_order(dict.fromkeys("abc", 70_000), dict.fromkeys("abc", 1 / 3)), dict.fromkeys("abc", 1), 200_000) < 1
+    for _ in range(40):
+        weights = {str(i): rng.choice([rng.random(), rng.randint(1, 60), 1e-3]) for i in range(rng.randint(1, 12))}
+        blocks = {s: rng.randint(1, 3000) for s in weights}
+        order = fair_order(blocks, weights)
+        assert Counter(order) == blocks
+        first_end = int(min(blocks[s] / w for s, w in weights.items()) * sum(weights.values()))
+        if first_end:
+            assert most_off(order, weights, min(first_end, len(order))) < 1 + 1e-6
+
+
+def test_many_sources_are_planned_quickly():
+    blocks = {str(i): 1 + i % 40 for i in range(10_000)}
+    start = time.monotonic()
+    order = fair_order(blocks, {s: math.sqrt(n) for s, n in blocks.items()})
+    assert Counter(order) == blocks and time.monotonic() - start < 20
 
 
 def test_source_mix_keeps_weights_until_a_source_runs_out(spark):
     sources = ["a"] * 3000 + ["b"] * 1000 + [None] * 500 + ["late"] * 7
     docs = spark.createDataFrame([(i, s, 1) for i, s in enumerate(sources)], "doc_id long, source string, position int")
-    found = mix_sources(docs, {"a": 0.5, "b": 0.3, None: 0.2}, block=4, parts=10).toPandas().sort_values("position")
+    found = mix_sources(docs, {"a": 0.5, "b": 0.3, None: 0.2}, block=4).toPandas().sort_values("position")
     assert sorted(found["doc_id"]) == list(range(len(sources))) and found["position"].is_unique
     for source, weight in (("a", 0.5), ("b", 0.3)):
         so_far = (found["source"] == source).cumsum().to_numpy()[:2400]
