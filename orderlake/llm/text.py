@@ -56,18 +56,22 @@ def broadcast_within(small: DataFrame, most: int = BROADCAST_BYTES) -> DataFrame
     return F.broadcast(small) if 16 * (len(small.columns) * rows + (elements or 0)) <= most else small
 
 
+def release_memory() -> None:
+    """Give memory that this process no longer uses back to the system."""
+    _powers.clear()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not in every C library
+        if trim:
+            trim(0)
+
+
 def lean(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
-    """A task function that gives freed memory back to the system at its end, since Python workers live on."""
+    """A task function that releases its memory at its end, since Python workers live on."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from work(batches)
-        _powers.clear()
-        pa.default_memory_pool().release_unused()
-        if sys.platform == "linux":
-            try:
-                ctypes.CDLL(None).malloc_trim(0)
-            except AttributeError:  # a C library without it
-                pass
+        release_memory()
 
     return run
 
