@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.expressions import CANONICAL_STATUSES, strict_date
+from orderlake.operators.clean import items_array
 from orderlake.sources import tables
 from orderlake.sources.store import lake
 
@@ -17,13 +18,11 @@ def _blank(column: str) -> Column:
 def broken_rules() -> Column:
     """The sorted codes of the rules that a document breaks; an empty array if none."""
     ordered, shipped, total = strict_date("order_date"), strict_date("shipping_date"), F.col("total_amount")
-    products, quantities, prices = "item_product_ids", "item_quantities", "item_unit_prices"
-    no_items = F.coalesce(F.greatest(*[F.coalesce(F.size(c), F.lit(0)) for c in (products, quantities, prices)]) < 1,
-                          F.lit(True))
-    bad_item = (F.exists(products, lambda x: x.isNull()) | F.exists(prices, lambda x: x.isNull())
-                | F.exists(quantities, lambda x: x.isNull() | (x <= 0)))
+    no_items = F.size(items_array()) < 1
+    bad_item = F.exists(items_array(), lambda x: (
+        x["product_id"].isNull() | x["unit_price"].isNull() | x["quantity"].isNull() | (x["quantity"] <= 0)))
     rules = {
-        "bad_item": ~no_items & bad_item,
+        "bad_item": bad_item,
         "bad_order_date": ordered.isNull(),
         "bad_shipping_date": F.col("shipping_date").isNotNull() & shipped.isNull(),
         "bad_status": F.col("status").isNull() | ~F.col("status").isin(*CANONICAL_STATUSES),

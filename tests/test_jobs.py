@@ -174,6 +174,15 @@ def test_orders_that_break_rules_go_to_quarantine(spark):
     assert bad.count() == len(broken) and [tuple(r) for r in kept.collect()] == [good]
 
 
+@pytest.mark.parametrize("lists", [
+    {"item_quantities": None}, {"item_product_ids": []}, {"item_unit_prices": [1.0, 2.0]}])
+def test_items_with_a_missing_or_shorter_list_are_bad(spark, lists):
+    fields = [f.name for f in ORDER_DOC]
+    doc = tuple((dict(zip(fields, order("2024-01-02", 1))) | lists).values())
+    kept, bad = validation.validate_orders(spark.createDataFrame([doc], ORDER_DOC))
+    assert kept.isEmpty() and bad.first()["reasons"] == ["bad_item"]
+
+
 def test_stopped_write_leaves_the_old_table(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
     store.write(spark.range(3), "a", "t")
