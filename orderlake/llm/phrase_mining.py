@@ -122,51 +122,36 @@ def possible(phrases: DataFrame) -> np.ndarray:
     return np.packbits(sum_segments(marked, 1 << CELL_BITS, np.int16) > 0)
 
 
-def longer_phrases(texts: DataFrame, shorter: np.ndarray, length: int,
-                   least: int) -> tuple[DataFrame, np.ndarray]:
-    """(name, prefix, last) of phrases of ``length`` words that occur often enough, and their ``possible`` table.
+def longer_phrases(texts: DataFrame, shorter: DataFrame, length: int, least: int) -> DataFrame:
+    """(prefix, last, name) of phrases of ``length`` words that occur often enough, by the names of their parts."""
+    bits = texts.sparkSession.sparkContext.broadcast(possible(shorter))
 
-    ``shorter`` is the table of the phrases one word shorter. Only names and counts
-    are shuffled; the parts of the few frequent phrases are read in a second pass.
-    """
-    context = texts.sparkSession.sparkContext
-
-    def places(words: Words, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Names, prefixes and last words of all phrases whose parts may be frequent."""
-        names, n = words.names, len(words.names) - length + 1
-        if n <= 0:
-            return (names[:0],) * 3
-        phrase = names
-        for i in range(1, length - 1):
-            phrase = joined_names(phrase[:-1], names[i:])
-        known = cells[phrase >> np.uint64(64 - CELL_BITS)]
-        at = np.flatnonzero(known[:n] & known[1:n + 1] & (words.piece[length - 1:] == words.piece[:n]))
-        prefix, last = phrase[at], names[at + length - 1]
-        return joined_names(prefix, last), prefix, last
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.unpackbits(before.value).view(bool)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.unpackbits(bits.value).view(bool)
         for _, _, words in batches_of_words(batches):
-            names, n = np.unique(places(words, cells)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(n)], ["name", "n"])
+            names, places = words.names, len(words.names) - length + 1
+            if places <= 0:
+                continue
+            phrase = names
+            for i in range(1, length - 1):
+                phrase = joined_names(phrase[:-1], names[i:])
+            known = cells[phrase >> np.uint64(64 - CELL_BITS)]
+            at = np.flatnonzero(known[:places] & known[1:places + 1] & (words.piece[length - 1:] == words.piece[:places]))
+            prefix, last = phrase[at], names[at + length - 1]
+            _, example, n = np.unique(joined_names(prefix, last), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(prefix[example].view(np.int64)), pa.array(last[example].view(np.int64)), pa.array(n)],
+                ["prefix", "last", "n"])
 
-    def list_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells, wanted = np.unpackbits(before.value).view(bool), np.unpackbits(now.value).view(bool)
-        for _, _, words in batches_of_words(batches):
-            found = places(words, cells)
-            some = np.flatnonzero(wanted[found[0] >> np.uint64(64 - CELL_BITS)])
-            some = some[np.unique(found[0][some], return_index=True)[1]]
-            yield pa.RecordBatch.from_arrays([pa.array(x[some].view(np.int64)) for x in found],
-                                             ["name", "prefix", "last"])
-
-    before = context.broadcast(shorter)
-    frequent = saved(texts.mapInArrow(count, "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
-                     .where(F.col("n") >= least).select("name"))
-    table = possible(frequent)
-    now = context.broadcast(table)
-    parts = (texts.mapInArrow(list_parts, "name long, prefix long, last long")
-             .groupBy("name").agg(F.min("prefix").alias("prefix"), F.min("last").alias("last")))
-    return parts.join(frequent, "name"), table
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [column.to_numpy().view(np.uint64) for column in batch.columns]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(joined_names(*parts).view(np.int64))],
+                                             ["prefix", "last", "name"])
+
+    return (texts.mapInArrow(search, "prefix long, last long, n long")
+            .groupBy("prefix", "last").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+            .select("prefix", "last").mapInArrow(name, "prefix long, last long, name long"))
 
 
 class DoubleArray:
@@ -282,9 +267,8 @@ def frequent_phrases(texts: DataFrame, longest: int = LONGEST, least: int = LEAS
     words = saved(count_words(texts))
     frequent = saved(words.where(F.col("n") >= least).select("lang", "word", "name"))
     levels = [frequent.select("lang", F.col("word").alias("phrase"), "name", F.array("name").alias("words"))]
-    table = possible(frequent)
     for length in range(2, longest + 1):
-        found, table = longer_phrases(texts, table, length, least)
+        found = longer_phrases(texts, levels[-1], length, least)
         before = levels[-1].select(F.col("name").alias("prefix"), "lang", "phrase", "words")
         levels.append(saved(found.join(before, "prefix").join(frequent.select(F.col("name").alias("last"), "word"), "last")
                             .select("lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), "name",
