@@ -6,7 +6,7 @@ a sampling pass over the source.
 """
 
 from pyspark.sql.types import (
-    ArrayType, DoubleType, IntegerType, LongType, StringType, StructField,
+    ArrayType, DateType, DoubleType, IntegerType, LongType, StringType, StructField,
     StructType, TimestampType,
 )
 
@@ -93,3 +93,19 @@ ORDER_DOC_JSON = StructType([
 ORDER_DOC_COLUMNS = [f.name for f in ORDER_DOC.fields]
 CUSTOMER_DOC_COLUMNS = [f.name for f in CUSTOMER_DOC.fields]
 ORDER_CHANGE_COLUMNS = [f.name for f in ORDER_CHANGE.fields]
+
+SHOP_CUSTOMER = StructType([
+    StructField("shop_customer_id", LongType()),
+    StructField("full_name", StringType()),
+    StructField("email", StringType()),
+    StructField("phone", StringType()),
+    StructField("street", StringType()),
+    StructField("zip", StringType()),
+])
+
+SHOP_PURCHASE = StructType([
+    StructField("purchase_id", LongType()),
+    StructField("shop_customer_id", LongType()),
+    StructField("article_id", StringType()),
+    StructField("purchased_on", DateType()),
+])

@@ -17,6 +17,8 @@ COLLECTION_SCHEMAS = {
     "order_changes": schemas.ORDER_CHANGE,
     "order_export_lines": schemas.EXPORT_LINE,
     "state_regions": schemas.STATE_REGION,
+    "shop_customers": schemas.SHOP_CUSTOMER,
+    "shop_purchases": schemas.SHOP_PURCHASE,
 }
 
 
@@ -49,6 +51,14 @@ def state_regions(spark: SparkSession, folder: str) -> DataFrame:
     return read_collection(spark, folder, "state_regions")
 
 
+def shop_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return read_collection(spark, folder, "shop_customers")
+
+
+def shop_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    return read_collection(spark, folder, "shop_purchases")
+
+
 def stream_collection(spark: SparkSession, folder: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one collection of ``folder`` as a file stream.
