@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 
 from orderlake.llm import text as tx
-from orderlake.llm.compression_bands import compression_bands
+from orderlake.llm.compression_bands import compression_bands, fit_bands
 from orderlake.llm.language_id import identify_languages, train_languages
 from orderlake.llm.quality_trees import score_quality, train_quality
 
@@ -55,6 +55,23 @@ def test_compression_bands(spark):
     assert compression_bands(frame(spark, [])).count() == 0
 
 
+def test_fitted_bands_reject_filler_and_keep_held_out_prose(spark):
+    rng = random.Random(5)
+    prose_texts = [" ".join(prose(rng, rng.randint(100, 400))) for _ in range(300)]
+    filler = [" | ".join(prose(rng, rng.randint(100, 400))) + "." for _ in range(60)]
+    docs = frame(spark, [*prose_texts, *filler, *ODD_TEXTS], quality=1)
+    labels = spark.createDataFrame([(i, 1) for i in range(200)] + [(300, 0), (None, 1), (0, 1), (9999, 1)],
+                                   "doc_id long, quality int")
+    kept = {False: None, True: None}
+    for fit in kept:
+        bands = {"bands": fit_bands(docs, labels)} if fit else {}
+        kept[fit] = compression_bands(docs, **bands).toPandas().set_index("doc_id").sort_index()["kept"]
+    assert kept[False][:300].all() and kept[False][300:360].mean() > 0.8
+    assert kept[True][200:300].mean() > 0.95 and kept[True][300:360].mean() < 0.2
+    wide = fit_bands(docs, labels.limit(0))
+    assert compression_bands(docs, bands=wide).where("kept").count() == kept[False].sum()
+
+
 def test_quality_trees_learn_held_out_labels(spark):
     rng = random.Random(3)
     texts, labels = [], []
