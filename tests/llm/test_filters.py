@@ -58,7 +58,7 @@ def test_compression_bands(spark):
 def test_fitted_bands_reject_filler_and_keep_held_out_prose(spark):
     rng = random.Random(5)
     prose_texts = [" ".join(prose(rng, rng.randint(100, 400))) for _ in range(300)]
-    filler = [" | ".join(prose(rng, rng.randint(100, 400))) + "." for _ in range(60)]
+    filler = [" | ".join(prose(rng, rng.randint(80, 300))) + "." for _ in range(60)]  # as many bytes as the prose
     docs = frame(spark, [*prose_texts, *filler, *ODD_TEXTS], quality=1)
     labels = spark.createDataFrame([(i, 1) for i in range(200)] + [(300, 0), (None, 1), (0, 1), (9999, 1)],
                                    "doc_id long, quality int")
