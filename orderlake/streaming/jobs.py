@@ -15,8 +15,8 @@ from orderlake.plans.exports import INGEST_COLUMNS, ingest_export_lines
 from orderlake.sources import tables
 from orderlake.sources.store import lake
 from orderlake.streaming.change_feed import (
-    enrich_changes, hourly_change_counts, inserted_revenue, land_change_feed, landed_changes,
-    read_update_aggregate, run_stream, run_update_aggregate,
+    added_counts, count_batch, enrich_changes, follow_batches, inserted_revenue, land_change_feed, landed_changes,
+    run_stream,
 )
 from orderlake.streaming.current_orders import CurrentOrdersSync
 from orderlake.streaming.sinks import read_batches, write_batch
@@ -30,33 +30,37 @@ def _root(spark, folder, job):
     return f"{lake(spark, folder).root}/streams/{job}"
 
 
-def change_feed_bronze_append_job(spark: SparkSession, folder: str) -> DataFrame:
+def _landed(spark, folder) -> str:
+    """Land the changes present and return the path of the bronze change table, which all reports share."""
     root = _root(spark, folder, "change_feed_bronze")
     land_change_feed(_changes_stream(spark, folder), f"{root}/table", f"{root}/checkpoint")
-    return landed_changes(spark, f"{root}/table")
+    return f"{root}/table"
+
+
+def change_feed_bronze_append_job(spark: SparkSession, folder: str) -> DataFrame:
+    return landed_changes(spark, _landed(spark, folder))
 
 
 def hourly_change_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    root = _root(spark, folder, "hourly_change_counts")
-    run_update_aggregate(hourly_change_counts(_changes_stream(spark, folder)),
-                         f"{root}/table", f"{root}/checkpoint")
-    return read_update_aggregate(spark, f"{root}/table", ["window_start"])
+    root = _root(spark, folder, "hourly_changes")
+    follow_batches(spark, _landed(spark, folder), f"{root}/counts",
+                   lambda new, batch_id: count_batch(new, batch_id, root))
+    return added_counts(read_batches(spark, f"{root}/counts"))
 
 
 def daily_inserted_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
-    root = _root(spark, folder, "daily_inserted_revenue")
-    land_change_feed(_changes_stream(spark, folder), f"{root}/changes", f"{root}/checkpoint",
-                     lambda new, batch_id: write_batch(inserted_revenue(new), f"{root}/table", batch_id))
-    return read_batches(spark, f"{root}/table").groupBy("day").agg(
+    revenue = f"{_root(spark, folder, 'daily_inserted_revenue')}/by_batch"
+    follow_batches(spark, _landed(spark, folder), revenue,
+                   lambda new, batch_id: write_batch(inserted_revenue(new), revenue, batch_id))
+    return read_batches(spark, revenue).groupBy("day").agg(
         F.sum("new_orders").alias("new_orders"), F.sum("inserted_amount").alias("inserted_amount"))
 
 
 def change_enrichment_with_customers_job(spark: SparkSession, folder: str) -> DataFrame:
-    root = _root(spark, folder, "change_enrichment")
-    customers = stored_customers(spark, folder)
-    land_change_feed(_changes_stream(spark, folder), f"{root}/changes", f"{root}/checkpoint",
-                     lambda new, batch_id: write_batch(enrich_changes(new, customers), f"{root}/table", batch_id))
-    return read_batches(spark, f"{root}/table").drop("batch_id")
+    enriched, customers = f"{_root(spark, folder, 'change_enrichment')}/by_batch", stored_customers(spark, folder)
+    follow_batches(spark, _landed(spark, folder), enriched,
+                   lambda new, batch_id: write_batch(enrich_changes(new, customers), enriched, batch_id))
+    return read_batches(spark, enriched).drop("batch_id")
 
 
 def _synced(spark, folder) -> CurrentOrdersSync:

@@ -8,8 +8,7 @@ output. Readers combine the batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 BATCH_COLUMN = "batch_id"
 
@@ -27,15 +26,20 @@ def has_batches(spark: SparkSession, path: str) -> bool:
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
+def complete_batches(spark: SparkSession, path: str) -> list[int]:
+    """The ids of the batches whose write has finished, in order."""
+    if not has_batches(spark, path):
+        return []
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [status.getPath() for status in fs.listStatus(folder)]
+    return sorted(int(p.getName().split("=")[1]) for p in found
+                  if p.getName().startswith(f"{BATCH_COLUMN}=") and fs.exists(hadoop.Path(p, "_SUCCESS")))
+
+
 def read_batches(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
-
-
-def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:
-    """For update-mode aggregates: each key's row from the latest batch."""
-    newest = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
-    return (batches.withColumn("_rn", F.row_number().over(newest))
-            .where(F.col("_rn") == 1).drop("_rn", BATCH_COLUMN))

@@ -120,6 +120,28 @@ def test_streams_count_each_event_once_however_late(spark, folder, tmp_path):
     assert jobs.orders_current_upsert_job(spark, folder).count() == 6
 
 
+def test_hourly_counts_leave_out_only_events_behind_the_limit(spark, folder):
+    def hours():
+        return [(str(r["window_start"])[:13], r["inserts"], r["updates"], r["replaces"], r["deletes"], r["total"])
+                for r in jobs.hourly_change_counts_job(spark, folder).orderBy("window_start").collect()]
+
+    def arrive(*events):
+        spark.createDataFrame(events, ORDER_CHANGE).write.mode("append").parquet(f"{folder}/order_changes.parquet")
+
+    first = [("2025-01-01 00", 1, 0, 0, 0, 1), ("2025-01-02 00", 1, 1, 0, 1, 3), ("2025-01-03 00", 0, 1, 0, 0, 1)]
+    assert hours() == hours() == first
+    arrive(event(20, "insert", "L0", "2025-02-01T05:00", "2025-02-01T05:00"),
+           event(21, "insert", "L1", "2025-01-25T05:00", "2025-02-01T05:00:10"),  # exactly at the limit
+           event(22, "insert", "L2", "2025-01-25T04:59", "2025-02-01T05:00:10"),  # behind it, in the same minute
+           event(23, "insert", "L3", "2025-01-20T04:00", "2025-02-02T00:00"),  # behind it, a day later
+           event(24, "insert", "L4", "2025-01-20T03:00", "2025-02-01T05:00"))  # arrived with the newest, not after it
+    later = [("2025-01-20 03", 1, 0, 0, 0, 1), ("2025-01-25 05", 1, 0, 0, 0, 1), ("2025-02-01 05", 1, 0, 0, 0, 1)]
+    assert hours() == first + later
+    arrive(event(25, "delete", "L0", "2025-01-24T00:00", "2025-02-03T00:00"),  # behind an earlier batch
+           event(26, "delete", "L0", "2025-02-01T05:30", "2025-02-03T00:00"))
+    assert hours() == first + later[:2] + [("2025-02-01 05", 1, 0, 0, 1, 2)]
+
+
 def test_stream_of_one_file_equals_part_files(spark, folder, tmp_path):
     part = tmp_path / "one"
     spark.createDataFrame(EVENTS, ORDER_CHANGE).coalesce(1).write.parquet(str(part / "parts"))
