@@ -92,17 +92,27 @@ def export_lines_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest(spark, folder)[1]
 
 
+def landed_orders(spark: SparkSession, folder: str) -> TableStore:
+    """The folder's store with its bronze orders, which are landed if they are not there yet."""
+    store = lake(spark, folder)
+    if not store.exists("bronze", "bronze_orders"):
+        store.write(tables.order_docs(spark, folder), "bronze", "bronze_orders")
+    return store
+
+
 def bronze_orders_merge_exports_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the export documents into the merged bronze orders, starting from the landed snapshot."""
-    store, name = lake(spark, folder), "merged_orders"
-    if not store.exists("bronze", name):
-        store.write(tables.order_docs(spark, folder), "bronze", name)
-    merge_into_bronze(store, export_documents(tables.export_lines(spark, folder)), "bronze", name)
-    return store.read("bronze", name)
+    """Merge the export documents into the bronze orders."""
+    store = landed_orders(spark, folder)
+    merge_into_bronze(store, export_documents(tables.export_lines(spark, folder)))
+    return store.read("bronze", "bronze_orders")
 
 
 def bronze_orders_incremental_load_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the order documents that an earlier run has not landed."""
+    """Land the order documents that an earlier run has not landed.
+
+    They have a table of their own: a merge drops replaced documents from ``bronze_orders``, which
+    would then look as if they had not landed.
+    """
     store, name = lake(spark, folder), "orders_by_batch"
     append_new_documents(store, tables.order_docs(spark, folder), "bronze", name)
     return store.read("bronze", name)

@@ -1,16 +1,16 @@
-"""Monthly sales kept current as export documents are merged into bronze.
+"""Monthly sales kept current as export documents are merged into the bronze orders.
 
-State lives in a table store: the merged bronze orders (one document per
-order_id) and the monthly sales table. Applying a batch of documents
+Applying a batch of documents
 
-1. merges it into bronze (greatest oid per order_id),
-2. finds the months it touches: those of orders whose winning document changes,
-   before and after the change, and
+1. finds the orders whose newest document changes, and the months that touches,
+   before and after the change;
+2. merges the batch into bronze (greatest oid per order_id); and
 3. recomputes only those months; the rows of all others are carried over.
 
-The months are written before bronze, so a stop between the two is repaired by
-applying the same batch again. Once bronze holds a batch, applying it again
-touches no month.
+The stored months name the copy of bronze that they belong to. Where that is not
+the current one, as after a stop between steps 2 and 3 or when another job has
+loaded or merged orders, they are computed anew. A batch that bronze holds
+already changes nothing.
 """
 
 from __future__ import annotations
@@ -19,14 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.expressions import strict_date
-from orderlake.plans.exports import export_documents, merge_documents
+from orderlake.operators.latest import newest_per_key
+from orderlake.plans.exports import export_documents, landed_orders, merge_into_bronze
 from orderlake.plans.orders import order_grain
 from orderlake.plans.reports import sales_by_month
 from orderlake.session import saved
 from orderlake.sources import tables
-from orderlake.sources.store import TableStore, lake
+from orderlake.sources.store import TableStore
 
-ORDERS, MONTHS = "orders_for_months", "sales_by_month"
+ORDERS, MONTHS = "bronze_orders", "sales_by_month"
 
 
 def _month(column: str, prefix: str) -> list[Column]:
@@ -35,44 +36,51 @@ def _month(column: str, prefix: str) -> list[Column]:
 
 
 class IncrementalMonthlySales:
-    def __init__(self, spark: SparkSession, store_root: str, fmt: str = "parquet"):
-        self.spark = spark
-        self.store = TableStore(spark, store_root, fmt)
+    """Keeps the monthly sales of a store's bronze orders."""
 
-    def initialize(self, bronze: DataFrame) -> None:
-        """Start from a snapshot, unless an earlier run has."""
-        if self.store.exists("bronze", ORDERS):
-            return
-        merged = saved(merge_documents(bronze.limit(0), bronze))
-        self.store.write(sales_by_month(order_grain(merged)), "gold", MONTHS)
-        self.store.write(merged, "bronze", ORDERS)
+    def __init__(self, store: TableStore):
+        self.store = store
+
+    def _publish(self, months: DataFrame) -> None:
+        self.store.write(months.withColumn("bronze_copy", F.lit(self.store.path("bronze", ORDERS))), "gold", MONTHS)
+
+    def refresh(self) -> None:
+        """Compute all months, unless those stored belong to the current bronze orders."""
+        if self.store.exists("gold", MONTHS):
+            copy = self.store.read("gold", MONTHS).select("bronze_copy").first()
+            if copy and copy[0] == self.store.path("bronze", ORDERS):
+                return
+        self._publish(sales_by_month(order_grain(self.store.read("bronze", ORDERS))))
 
     def apply(self, batch: DataFrame) -> None:
-        current = self.store.read("bronze", ORDERS)
-        merged = saved(merge_documents(current, batch))
-        before = current.select("order_id", F.col("_id").alias("_old_id"), *_month("order_date", "_old_"))
-        after = merged.select("order_id", "_id", *_month("order_date", ""))
-        batch_orders = batch.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-        changed = (after.join(batch_orders, "order_id", "left_semi")
-                   .join(before.withColumn("_known", F.lit(True)), ["order_id"], "left")
-                   .where(F.col("_known").isNull() | ~F.col("_id").eqNullSafe(F.col("_old_id"))))
-        touched = saved(changed.select("order_year", "order_month")
-                        .union(changed.where("_known").select("_old_order_year", "_old_order_month")).distinct())
-        if not touched.isEmpty():
-            old, new = self.store.read("gold", MONTHS), sales_by_month(order_grain(merged))
-            same = F.col("o.order_year").eqNullSafe(F.col("t.order_year")) \
-                & F.col("o.order_month").eqNullSafe(F.col("t.order_month"))
-            months = (old.alias("o").join(touched.alias("t"), same, "left_anti")
+        """Merge a batch into bronze and bring the months it touches up to date."""
+        self.refresh()
+        current, months = self.store.read("bronze", ORDERS), self.current()
+        after = newest_per_key(batch, "order_id", "_id", ["_id", "order_date"]).select(
+            "order_id", "_id", *_month("order_date", ""))
+        before = (newest_per_key(current.join(after.select("order_id"), "order_id", "left_semi"),
+                                 "order_id", "_id", ["_id", "order_date"])
+                  .select("order_id", F.lit(True).alias("_known"), F.col("_id").alias("_old_id"),
+                          *_month("order_date", "_old_")))
+        newer = F.col("_id").isNotNull() & (F.col("_old_id").isNull() | (F.col("_id") > F.col("_old_id")))
+        changed = saved(after.join(before, "order_id", "left")
+                        .where(F.col("_known").isNull() | newer))
+        if changed.isEmpty():
+            return
+        touched = saved(changed.select("order_year", "order_month").union(
+            changed.where("_known").select("_old_order_year", "_old_order_month")).distinct())
+        merge_into_bronze(self.store, batch)
+        new = sales_by_month(order_grain(self.store.read("bronze", ORDERS)))
+        same = F.col("o.order_year").eqNullSafe(F.col("t.order_year")) \
+            & F.col("o.order_month").eqNullSafe(F.col("t.order_month"))
+        self._publish(months.alias("o").join(touched.alias("t"), same, "left_anti")
                       .unionByName(new.alias("o").join(touched.alias("t"), same, "left_semi")))
-            self.store.write(months, "gold", MONTHS)
-        self.store.write(merged, "bronze", ORDERS)
 
     def current(self) -> DataFrame:
-        return self.store.read("gold", MONTHS)
+        return self.store.read("gold", MONTHS).drop("bronze_copy")
 
 
 def sales_by_month_incremental_job(spark: SparkSession, folder: str) -> DataFrame:
-    job = IncrementalMonthlySales(spark, lake(spark, folder).root)
-    job.initialize(tables.order_docs(spark, folder))
+    job = IncrementalMonthlySales(landed_orders(spark, folder))
     job.apply(export_documents(tables.export_lines(spark, folder)))
     return job.current()

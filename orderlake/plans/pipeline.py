@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.layout import cluster_by
+from orderlake.plans.exports import export_documents, merge_into_bronze
 from orderlake.plans.gold import (
     GOLD_CLUSTERING, REPORT_AS_OF, gold_customer_kpis, gold_orders_analytics, gold_sales_metrics,
 )
@@ -57,14 +58,19 @@ def recluster_gold(store: TableStore, name: str, num_files: int | None = None) -
 
 def run_full_refresh(spark: SparkSession, orders_source: str, customers_source: str,
                      store_root: str, fmt: str = "parquet", source_format: str = "parquet",
-                     as_of: str = REPORT_AS_OF, gold_files: int | None = None) -> DataFrame:
+                     as_of: str = REPORT_AS_OF, gold_files: int | None = None,
+                     export_lines: DataFrame | None = None) -> DataFrame:
     """Refresh bronze, silver and gold from the two collections.
 
+    ``export_lines``, lines of export files, are merged into the bronze orders
+    first, so that silver and gold reflect each order's newest document.
     Returns one row per stored table with its row count.
     """
     store = TableStore(spark, store_root, fmt)
     load_bronze(store, scan_documents(spark, orders_source, schemas.ORDER_DOC, source_format),
                 "bronze_orders")
+    if export_lines is not None:
+        merge_into_bronze(store, export_documents(export_lines))
     load_bronze(store, scan_documents(spark, customers_source, schemas.CUSTOMER_DOC,
                                       source_format), "bronze_customers")
     store.write(silver_orders(store.read(BRONZE, "bronze_orders")), SILVER, "silver_orders")
@@ -124,12 +130,15 @@ def bronze_customers_load_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_tables_zorder_job(spark: SparkSession, folder: str) -> DataFrame:
-    store = lake(spark, folder)
-    lines = silver_orders_build_job(spark, folder)
-    store.write(gold_orders_analytics(lines), GOLD, "gold_orders_analytics")
-    store.write(gold_sales_metrics(lines), GOLD, "gold_sales_metrics")
-    recluster_gold(store, "gold_orders_analytics")
-    recluster_gold(store, "gold_sales_metrics")
+    """Recluster the stored gold tables; those that are missing are built first."""
+    store, builds = lake(spark, folder), {"gold_orders_analytics": gold_orders_analytics,
+                                          "gold_sales_metrics": gold_sales_metrics}
+    missing = [name for name in builds if not store.exists(GOLD, name)]
+    lines = silver_orders_build_job(spark, folder) if missing else None
+    for name in missing:
+        store.write(builds[name](lines), GOLD, name)
+    for name in builds:
+        recluster_gold(store, name)
     return store.read(GOLD, "gold_sales_metrics")
 
 

@@ -95,6 +95,43 @@ def test_merged_exports_and_months_after_reruns(spark, folder):
             (2024, 1, 20.0, 1), (2024, 2, 15.0, 2), (2024, 5, 100.0, 2)]
 
 
+def test_months_follow_bronze_whoever_changes_it(spark, folder):
+    expected = [(2024, 1, 20.0, 1), (2024, 2, 15.0, 2), (2024, 5, 100.0, 2)]
+
+    def months():
+        return rows(incremental.sales_by_month_incremental_job(spark, folder),
+                    "order_year", "order_month", "total_sales", "total_orders")
+
+    store = lake(spark, folder)
+    assert months() == expected
+    copies = store.copies("bronze", "bronze_orders"), store.copies("gold", "sales_by_month")
+    assert months() == expected  # documents that bronze holds already write nothing
+    assert copies == (store.copies("bronze", "bronze_orders"), store.copies("gold", "sales_by_month"))
+    pipeline.bronze_orders_load_job(spark, folder)  # back to the raw snapshot
+    exports.bronze_orders_merge_exports_job(spark, folder)
+    assert months() == expected
+    exports.merge_into_bronze(store, spark.createDataFrame([order("2025-03-01", 1, ordered="2024-06-01", total=3.0)], ORDER_DOC))
+    assert months() == expected[:2] + [(2024, 5, 1.0, 1), (2024, 6, 3.0, 1)]
+
+
+def test_full_refresh_takes_merged_exports_to_gold(spark, folder, tmp_path):
+    sources = [tables.collection_path(folder, name) for name in ("order_docs", "customer_docs")]
+    late = export(_id={"$oid": oid("2025-02-01", 4)}, order_id="O4", order_date="2024-02-01", status="Completed",
+                  total_amount=50.0, items=[{"product_id": "P7", "quantity": 1, "unit_price": 50.0}])
+    lines = spark.createDataFrame([(1, "f", 1, late)], EXPORT_LINE)
+    store = TableStore(spark, str(tmp_path / "store"))
+    pipeline.run_full_refresh(spark, *sources, store.root, export_lines=lines)
+    assert rows(store.read("gold", "gold_sales_metrics"), "product_id", "total_orders") == [("P1", 4), ("P7", 4)]
+
+
+def test_reclustering_takes_the_stored_gold_tables(spark, folder):
+    store = lake(spark, folder)
+    gold.gold_orders_analytics_build_job(spark, folder)
+    stored = gold.gold_sales_metrics_build_job(spark, folder)
+    store.write(stored.where("product_id = 'P1'"), "gold", "gold_sales_metrics")
+    assert rows(pipeline.gold_tables_zorder_job(spark, folder), "product_id") == [("P1",)]
+
+
 def test_export_stream_lands_each_line_once(spark, folder):
     for _ in range(2):
         assert rows(jobs.export_files_stream_ingest_job(spark, folder), "line_id", "order_id") == [(0, "O1"), (1, "X1")]
