@@ -23,32 +23,59 @@ from orderlake.llm.source_mixing import mix_sources
 from orderlake.session import build_session, saved, scratch_path
 
 
+def set_aside(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The documents with all columns but id and text under names that no operator uses, and these names."""
+    names = {c: f"_column_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    return docs.withColumnsRenamed(names), names
+
+
+def restored(rows: DataFrame, docs: DataFrame, names: dict[str, str]) -> DataFrame:
+    """The columns of ``docs``, in their order and with their own names."""
+    return rows.select(*[F.col(names.get(c, c)).alias(c) for c in docs.columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts.
+
+    Null and empty texts are judged by their statistics like any other, and equal texts alike.
+    """
     trees = train_quality(docs, tx.read_table(spark, sf_dir, "labels"))
-    return score_quality(docs, trees).where("predicted = 1").select(*[f"`{c}`" for c in docs.columns])
+    plain, names = set_aside(docs)
+    return restored(score_quality(plain, trees).where("predicted = 1"), docs, names)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each class of near duplicates."""
+    """The first document of each class of near duplicates; texts without a word resemble nothing and stay."""
     copies = saved(shingle_classes(docs).where("doc_id != component_id").select("doc_id"))
-    return docs.join(tx.broadcast_within(copies), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(tx.broadcast_within(copies), "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without the long passages of earlier documents; those left without a word go."""
-    kept = without_passages(docs, repeated_passages(docs)).where("n_removed = 0 or n_removed < n_words")
-    return kept.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long"))
-                           .otherwise(F.col("n_chars"))).select(docs.columns)
+    """Texts without the long passages of earlier documents; those that lose every word go.
+
+    Null and empty texts stay. ``n_chars``, where there is such a column, follows the text.
+    """
+    plain, names = set_aside(docs)
+    kept = without_passages(plain, repeated_passages(plain)).where("n_removed = 0 or n_removed < n_words")
+    if "n_chars" in names:
+        size = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col(names["n_chars"]))
+        kept = kept.withColumn(names["n_chars"], size)
+    return restored(kept, docs, names)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with their ``position`` in an order that keeps the sources at their target weights."""
+    """All documents with their ``position`` in an order that keeps the sources at their target weights.
+
+    Documents without a source form a source of their own. A column named ``position`` is replaced.
+    """
     return mix_sources(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document's pieces in training sequences, which follow the mix."""
+    """The place of every document's pieces in training sequences, which follow the mix.
+
+    A null or empty text is a single end token.
+    """
     return sequence_packing(docs, order="position")
 
 
