@@ -31,8 +31,7 @@ SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
 CHUNK = 4096
 MAX_BAD_CHUNKS = 0.25
-MAX_LABELLED = 20_000  # good texts that limits are fitted on
-MAX_LOSS = 0.005  # share of them that may compress better than the limit for their length
+MAX_LOSS = 0.005  # share of the good texts that may compress better than the limit for their length
 PRIOR = 5  # a wide limit counts as much as so many good texts
 
 # (inputs of at least so many bytes, least and greatest accepted compressed / raw)
@@ -141,19 +140,19 @@ def compression_bands(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         lambda batches: score_batches(batches, bands, chunk, max_bad_chunks), SCHEMA)
 
 
-def fit_bands(docs: DataFrame, labels: DataFrame, bands=BANDS,
-              max_labelled: int = MAX_LABELLED) -> list[tuple[int, float, float]]:
+def fit_bands(docs: DataFrame, labels: DataFrame, bands=BANDS) -> list[tuple[int, float, float]]:
     """Bands with two steps for each doubling of length and lower limits fitted to good texts.
 
-    ``labels`` has (doc_id, quality); at most ``max_labelled`` documents of quality 1 are used,
-    chosen by a hash of the id. A limit leaves ``MAX_LOSS`` of the good texts of its length below
-    it. The fewer such texts there are, the closer it stays to the wide limit.
+    ``labels`` has (doc_id, quality); every document of quality 1 is used. A limit leaves
+    ``MAX_LOSS`` of the good texts of its length below it. The fewer such texts there are,
+    the closer it stays to the wide limit.
     """
-    good = (labels.where("doc_id is not null and quality = 1").select("doc_id").distinct()
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    ratios = compression_bands(docs.select("doc_id", "text").join(F.broadcast(good), "doc_id"), bands=bands)
+    good = labels.where("quality = 1").select("doc_id")
+    # Ratios are joined instead of texts, and rounded so that a length has few distinct ones to count.
+    ratios = (compression_bands(docs, bands=bands).where(~F.col("base_failed"))
+              .select("doc_id", "n_bytes", F.round("ratio", 5).alias("ratio")).join(good, "doc_id", "left_semi"))
     fitted = {row["step"]: row for row in (
-        ratios.where(~F.col("base_failed")).groupBy(F.floor(2 * F.log2("n_bytes")).cast("int").alias("step"))
+        ratios.groupBy(F.floor(2 * F.log2("n_bytes")).cast("int").alias("step"))
         .agg(F.count("*").alias("n"), F.percentile("ratio", F.lit(MAX_LOSS)).alias("low"))).collect()}
     found = []
     for step in range(64):

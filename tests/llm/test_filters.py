@@ -3,9 +3,10 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from orderlake.llm import text as tx
-from orderlake.llm.compression_bands import compression_bands, fit_bands
+from orderlake.llm.compression_bands import BANDS, PRIOR, compression_bands, fit_bands
 from orderlake.llm.language_id import identify_languages, train_languages
 from orderlake.llm.quality_trees import score_quality, train_quality
 
@@ -72,6 +73,19 @@ def test_fitted_bands_reject_filler_and_keep_held_out_prose(spark):
     assert compression_bands(docs, bands=wide).where("kept").count() == kept[False].sum()
 
 
+def test_bands_are_fitted_to_every_good_text(spark):
+    docs = spark.range(20_001).select(F.col("id").alias("doc_id"))
+    last = docs.orderBy(F.xxhash64("doc_id").desc()).first()[0]
+    size = F.when(F.col("doc_id") == last, 4000).otherwise(60)  # one good text has a length of its own
+    words = F.transform(F.sequence(F.lit(1), size), lambda i: F.hex(i * 7919 + F.col("doc_id")))
+    docs = docs.withColumn("text", F.concat_ws(" ", words))
+    bands = fit_bands(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    long = docs.where(F.col("doc_id") == last)
+    n_bytes, ratio = compression_bands(long).select("n_bytes", "ratio").first()
+    wide, fitted = ([low for least, low, _ in found if least <= n_bytes][-1] for found in (BANDS, bands))
+    assert abs(fitted - (ratio + PRIOR * wide) / (1 + PRIOR)) < 1e-5 and fitted > wide
+
+
 def test_quality_trees_learn_held_out_labels(spark):
     rng = random.Random(3)
     texts, labels = [], []
