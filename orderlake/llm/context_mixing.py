@@ -14,9 +14,9 @@ so there is one set of predictions for each group. A text's groups are not
 looked at when it is scored: its probability is the mean over the groups,
 weighted by their share of the training documents.
 
-The tables count every training word of the corpus. The mixing weights and the
-map are learnt online on about ``MIXING_WORDS`` words drawn in proportion to
-their counts, each predicted as if it had not been counted.
+The tables, the mixing weights and the map are learnt from every training word of
+the corpus, as often as it occurs. To learn the weights, each word is predicted as
+if one of its occurrences had not been counted.
 
 As no context crosses a word, each distinct word is scored once. Frequent words
 are looked up in a bounded table sent to all tasks (fewer than ``FREQUENT``
@@ -40,11 +40,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import text as tx
-from orderlake.llm.sums import SCHEMA as SUMS, segment_rows, sum_segments
+from orderlake.llm.sums import SCHEMA as SUMS, SEGMENTS, segment_rows, sum_segments
 from orderlake.session import saved
 
 TABLE_BITS = (16, 18, 19, 20, 22)  # slots of the tables for 1, 2, 3, 4 and all bytes of context
-MIXING_WORDS = 60_000
+MIXING_PASSES = 6  # over the distinct words, at most
 FREQUENT = 2_000_000
 WORDS_A_TASK = 1_000_000
 GROUPS = 8  # the groups with most documents; all others share one
@@ -101,49 +101,56 @@ def squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -14, 14)))
 
 
+def slot_inputs(zero: np.ndarray, one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretched prediction of every slot, and its part of the gate: how often it was seen."""
+    total = zero + one
+    guess = np.log((one + np.float32(0.02)) / (zero + np.float32(0.02))) * (total / (total + np.float32(0.5)))
+    seen = np.minimum(np.log2(total + 1), 14)
+    level = np.zeros(len(total), dtype=np.uint8)
+    level[_STARTS[-2]:] = (seen[_STARTS[-2]:] // 2 * 8 + (np.minimum(zero, one)[_STARTS[-2]:] > 0)).astype(np.uint8)
+    level[_STARTS[-3]:_STARTS[-2]] = (seen[_STARTS[-3]:_STARTS[-2]] // 4 * 2).astype(np.uint8)
+    return guess, level
+
+
+def mixer_inputs(slots: np.ndarray, guess: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The predictions of all contexts and a constant, and the gate."""
+    x = np.full((len(slots) + 1, slots.shape[1]), 0.3)
+    x[:-1] = guess[slots]
+    return x, (level[slots[-1]] + level[slots[-2]]).astype(np.int64)
+
+
+def mix(weights: np.ndarray, x: np.ndarray, gate: np.ndarray) -> np.ndarray:
+    return sum(column[gate] * row for column, row in zip(weights.T.copy(), x))
+
+
+def map_cells(mixed: np.ndarray, gate: np.ndarray) -> np.ndarray:
+    """The cell of the refining map."""
+    return gate * _STEPS + np.round(np.clip(mixed, -8, 8) * 2).astype(np.int64) + 16
+
+
 @dataclass
 class BitMixer:
-    """Counts (slot, bit) of all contexts, mixing weights by gate, and the refining map."""
+    """Predictions and gate of every context slot, mixing weights by gate, and the refining map."""
 
-    counts: np.ndarray
+    guess: np.ndarray
+    level: np.ndarray
     weights: np.ndarray
     refined: np.ndarray
 
-    def inputs(self, slots: np.ndarray, less: np.ndarray | None, bits: np.ndarray) \
-            -> tuple[np.ndarray, np.ndarray]:
-        """Stretched predictions of each context and the gate; ``less`` takes one sighting away."""
-        zero, one = self.counts[0][slots], self.counts[1][slots]
-        if less is not None:
-            one, zero = np.maximum(one - bits, 0), np.maximum(zero - (1 - bits), 0)
-        total = zero + one
-        guess = np.log((one + 0.02) / (zero + 0.02))
-        seen = np.log2(total + 1)
-        gate = (np.minimum(seen[-1], 14) // 2 * 8 + np.minimum(seen[-2], 14) // 4 * 2
-                + (np.minimum(zero[-1], one[-1]) > 0)).astype(np.int64)
-        trust = total / (total + 0.5)
-        return np.concatenate([guess * trust, np.full((1, slots.shape[1]), 0.3)]), gate
-
-    def mix(self, x: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return np.einsum("ij,ji->i", self.weights[gate], x)
-
-    def refine(self, mixed: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of a one after the adaptive map, and the map's cell."""
-        cell = np.round(np.clip(mixed, -8, 8) * 2).astype(np.int64) + 16
-        return 0.5 * (squash(mixed) + self.refined[gate, cell]), cell
-
     def log10(self, words: pa.Array, groups: int) -> np.ndarray:
         """log10 of each word's probability in each group."""
         out = np.zeros((len(words), groups))
         for a, b in tx.chunks(tx.buffers(words)[1], 1 << 17):
             codes, word, contexts = word_bytes(words.slice(a, b - a))
             for group in range(groups):
-                hashed, total = in_group(contexts, group), np.zeros(len(codes))
+                hashed, likely = in_group(contexts, group), np.ones(len(codes))
                 for bit in range(8):
                     slots, bits = bit_slots(codes, hashed, bit)
-                    x, gate = self.inputs(slots, None, bits)
-                    p = self.refine(self.mix(x, gate), gate)[0]
-                    total += np.log10(np.where(bits == 1, p, 1 - p))
-                out[a:b, group] = np.bincount(word, total, minlength=b - a)
+                    x, gate = mixer_inputs(slots, self.guess, self.level)
+                    mixed = mix(self.weights, x, gate)
+                    p = 0.5 * (squash(mixed) + self.refined[map_cells(mixed, gate)])
+                    likely *= np.where(bits == 1, p, 1 - p)
+                out[a:b, group] = np.bincount(word, np.log10(likely), minlength=b - a)
         return out
 
 
@@ -155,25 +162,80 @@ def first_weights() -> np.ndarray:
     return weights
 
 
-def learn_mixing(counts: np.ndarray, words: pa.Array, groups: np.ndarray, rate: float = 0.002) -> BitMixer:
-    """Learn weights and map online: predict the bits of a few words, then correct by the errors."""
+def mixing_errors(words: DataFrame, inputs: Broadcast, weights: np.ndarray) -> list[np.ndarray]:
+    """How well weights predict the bits of all (word, part, n) rows, each n times.
+
+    Returns by gate the loss, its gradient and its curvature, and by cell of the
+    map the number of bits and of ones. The curvature lies halfway (in logarithms)
+    between the true one, whose steps are too long while predictions are overconfident,
+    and a bound whose steps never make the loss worse but are short.
+    """
+    k = weights.shape[1]
+    shapes = [(_GATES,), (_GATES, k), (_GATES, k, k), (_GATES * _STEPS,), (_GATES * _STEPS,)]
+    ends = np.cumsum([int(np.prod(shape)) for shape in shapes])
+    size = -(-int(ends[-1]) // SEGMENTS) * SEGMENTS
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        guess, level = inputs.value
+        sums = np.zeros(size)
+        loss, gradient, curvature, seen, ones = (
+            part.reshape(shape) for part, shape in zip(np.split(sums, ends), shapes))
+        for batch in batches:
+            column = batch.column(0).cast(pa.string(), safe=False)
+            part, n = batch.column(1).to_numpy(), batch.column(2).to_numpy().astype(float)
+            for a, b in tx.chunks(tx.buffers(column)[1], 1 << 17):
+                codes, word, contexts = word_bytes(column.slice(a, b - a))
+                hashed, times = in_group(contexts, part[a:b][word]), n[a:b][word]
+                for bit in range(8):
+                    slots, bits = bit_slots(codes, hashed, bit)
+                    x, gate = mixer_inputs(slots + _SLOTS * bits.astype(np.int64), guess, level)
+                    mixed = mix(weights, x, gate)
+                    p, cell = squash(mixed), map_cells(mixed, gate)
+                    loss -= np.bincount(gate, times * np.log(np.where(bits == 1, p, 1 - p)), _GATES)
+                    seen += np.bincount(cell, times, len(seen))
+                    ones += np.bincount(cell, times * bits, len(ones))
+                    order = np.argsort(gate.astype(np.uint8), kind="stable")
+                    x, error = x[:, order], (times * (p - bits))[order]
+                    safe = np.where(np.abs(mixed) < 1e-3, 0.25, (p - 0.5) / np.where(mixed == 0, 1, mixed))
+                    spread = (times * np.sqrt(p * (1 - p) * safe))[order]
+                    bounds = np.concatenate(([0], np.cumsum(np.bincount(gate, minlength=_GATES))))
+                    for g in np.flatnonzero(np.diff(bounds)):
+                        own = slice(bounds[g], bounds[g + 1])
+                        gradient[g] += x[:, own] @ error[own]
+                        curvature[g] += (x[:, own] * spread[own]) @ x[:, own].T
+        if seen.any():
+            yield segment_rows(sums)
+
+    found = sum_segments(words.where("n > 0").select("word", "part", "n").mapInArrow(add, SUMS), size, np.float64)
+    return [part.reshape(shape) for part, shape in zip(np.split(found, ends), shapes)]
+
+
+def learn_mixing(counts: np.ndarray, words: DataFrame) -> BitMixer:
+    """Fit the weights of each gate to all training words by Newton steps, then the map to what they predict.
+
+    A step that makes a gate worse is shortened. A weak pull to the first weights
+    keeps gates with few bits near them.
+    """
+    zero, one = counts
+    without = [slot_inputs(np.maximum(zero - 1, 0), one), slot_inputs(zero, np.maximum(one - 1, 0))]
+    inputs = words.sparkSession.sparkContext.broadcast(tuple(np.concatenate(pair) for pair in zip(*without)))
+    first = first_weights()
+    kept, step, least = first, np.zeros_like(first), np.full(_GATES, np.inf)
+    seen, ones = np.zeros((2, _GATES, _STEPS))
+    for _ in range(MIXING_PASSES):
+        tried = kept + step
+        loss, gradient, curvature, bits_seen, bits_one = mixing_errors(words, inputs, tried)
+        loss = loss + ((tried - first) ** 2).sum(axis=1) / 2
+        better, before = loss < least, least.sum()
+        newton = np.linalg.solve(curvature + np.eye(first.shape[1]), -(gradient + tried - first)[..., None])[..., 0]
+        kept, step = np.where(better[:, None], tried, kept), np.where(better[:, None], newton, step / 4)
+        seen[better], ones[better] = (n.reshape(_GATES, _STEPS)[better] for n in (bits_seen, bits_one))
+        least = np.minimum(loss, least)
+        if before - least.sum() <= 1e-4 * before < np.inf:
+            break
+    inputs.destroy()
     centres = squash((np.arange(_STEPS) - 16) / 2)
-    model = BitMixer(counts, first_weights(), np.tile(centres, (_GATES, 1)))
-    seen = np.full((2, _GATES, _STEPS), 10.0)
-    seen[1] *= centres
-    for a in range(0, len(words), 50):
-        codes, word, contexts = word_bytes(words.slice(a, 50))
-        hashed = in_group(contexts, groups[a:a + 50][word])
-        for bit in range(8):
-            slots, bits = bit_slots(codes, hashed, bit)
-            x, gate = model.inputs(slots, bits, bits)
-            mixed = model.mix(x, gate)
-            cell = model.refine(mixed, gate)[1]
-            np.add.at(seen[0], (gate, cell), 1)
-            np.add.at(seen[1], (gate, cell), bits)
-            np.add.at(model.weights, gate, rate * ((bits - squash(mixed)) * x).T)
-        model.refined = seen[1] / seen[0]
-    return model
+    return BitMixer(*slot_inputs(zero, one), kept, ((ones + 10 * centres) / (seen + 10)).ravel())
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -281,15 +343,9 @@ def score_documents(docs: DataFrame, held_out: Column, group: str | None = None)
     size = words.agg(F.sum("n"), F.count_if(F.col("n") > 0), F.count("*")).first()
     total, distinct = int(size[0] or 0) + ends, int(size[1] or 0) + (ends > 0)
 
-    luck = F.pmod(F.xxhash64("word", "part"), F.lit(1 << 30)) / (1 << 30)
-    times = F.floor(F.col("n") * (MIXING_WORDS / max(total, 1)) + luck).cast("int")
-    drawn = (counted.where("n > 0").withColumn("times", times).where("times > 0")
-             .select("word", "part", "times", F.xxhash64("word", "part").alias("h")).toArrow().sort_by("h"))
-    sample = np.random.default_rng(0).permutation(np.repeat(np.arange(drawn.num_rows), drawn["times"].to_numpy()))
-    texts = drawn["word"].combine_chunks().cast(pa.string(), safe=False).take(pa.array(sample))
     # Every task returns tables of full size, so there are only as many tasks as the words need.
     tables = count_bits(counted.repartition(1 + size[2] // WORDS_A_TASK))
-    model = learn_mixing(tables, texts, drawn["part"].to_numpy()[sample])
+    model = learn_mixing(tables, counted)
 
     scored = saved(score_words(words, model, groups, total, distinct, ends))
     often = max(total // FREQUENT, 1)

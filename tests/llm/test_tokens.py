@@ -5,6 +5,7 @@ import random
 import time
 import zlib
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import mix_by_source, pack_sequences
 from orderlake.llm import sequence_packing as packing
-from orderlake.llm.context_mixing import score_documents
+from orderlake.llm.context_mixing import (
+    count_bits, first_weights, learn_mixing, mixing_errors, score_documents,
+)
 from orderlake.llm.sequence_packing import TOKENIZER_FILE, sequence_packing, sum_of_squares
 from orderlake.llm.source_mixing import fair_order, mix_sources
 from orderlake.llm.token_files import token_documents
@@ -159,3 +162,21 @@ def test_context_mixing_beats_unigrams_on_held_out_texts(spark):
     held = found[found["held_out"] & (found.index >= len(ODD_TEXTS))]
     assert held["score"].sum() > held["base_score"].sum() and (found["score"] < 0).all()
     assert len(words_of(texts[-1])) == 60 and score_documents(docs.limit(0), F.lit(False)).count() == 0
+
+
+def test_mixing_is_learnt_from_every_training_word(spark):
+    rng = random.Random(13)
+    words = [(w.encode(), i % 2, 1 + 2000 * (i % 50 == 0)) for i, w in enumerate(sorted(set(prose(rng, 5000))))]
+    counted = spark.createDataFrame([*words, (b"unseen", -1, 0)], "word binary, part int, n long")
+    counts, seen = count_bits(counted), []
+
+    def errors(*args):
+        seen.append(mixing_errors(*args))
+        return seen[-1]
+
+    with mock.patch("orderlake.llm.context_mixing.mixing_errors", errors):
+        model = learn_mixing(counts, counted)
+    n_bits = sum(8 * (len(w) + 1) * n for w, _, n in words)
+    assert sum(n for _, _, n in words) > 100_000 and all(found[3].sum() == n_bits for found in seen)
+    assert min(found[0].sum() for found in seen) < seen[0][0].sum()  # the first are the unfitted weights
+    assert (model.weights != first_weights()).any()
