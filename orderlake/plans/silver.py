@@ -26,21 +26,24 @@ SILVER_CUSTOMER_COLUMNS = ["customer_id", "email", "first_name", "last_name", "p
 def silver_orders(bronze: DataFrame) -> DataFrame:
     """One row per distinct order line.
 
-    Steps, in order: explode items (NULL or empty lists give no rows), lift
-    the item fields, type the dates, attach the table-wide quantity total as
-    ``item_count``, zero-fill NULL and NaN numbers, and drop duplicate rows.
-    The table-wide total is a scalar subquery, so no row leaves its partition
-    for it (a window over the whole table would gather every row in one task).
+    Items are exploded (NULL or empty lists give no rows), dates typed, NULL
+    and NaN numbers become 0, the table-wide quantity total is attached as
+    ``item_count``, and duplicate rows are dropped. Equal lines agree in their
+    order's fields, so documents are brought together by these before their
+    items are exploded: whole documents move, which are far smaller than their
+    lines, and duplicates are then found in place. The total is a scalar
+    subquery, so no row leaves its partition for it (a window over the whole
+    table would gather every row in one task).
     """
-    lines = explode_items(bronze, ["order_id", "customer_id", "order_date", "shipping_date",
-                                   "status", "total_amount"])
-    lines = lines.select("order_id", "customer_id", F.col("product_id").alias("Product_id"),
-                         "quantity", "unit_price", "order_date", "shipping_date", "status",
-                         "total_amount")
-    lines = cast_dates(lines, ["order_date", "shipping_date"])
-    total_quantity = lines.agg(F.sum("quantity").cast("bigint")).scalar()
-    lines = lines.withColumn("item_count", total_quantity)
-    return dedup_rows(fill_numeric_nulls(lines, 0)).select(*SILVER_ORDER_COLUMNS)
+    total_quantity = (explode_items(bronze, []).agg(F.sum("quantity").cast("bigint")).scalar())
+    header = ["order_id", "customer_id", "order_date", "shipping_date", "status"]
+    orders = fill_numeric_nulls(cast_dates(bronze, ["order_date", "shipping_date"]).select(
+        *header, "total_amount", "item_product_ids", "item_quantities", "item_unit_prices"), 0)
+    lines = explode_items(orders.repartition(*header), [*header, "total_amount"])
+    lines = lines.withColumnRenamed("product_id", "Product_id").withColumn(
+        "item_count", F.coalesce(total_quantity, F.lit(0).cast("bigint")))
+    lines = lines.na.fill(0, ["quantity", "unit_price"])
+    return dedup_rows(lines.select(*SILVER_ORDER_COLUMNS))
 
 
 def silver_customers(bronze: DataFrame) -> DataFrame:

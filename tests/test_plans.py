@@ -24,3 +24,9 @@ def test_order_grain_prunes_columns(spark, sf0001):
     plan = _plan(order_grain(tables.order_docs(spark, sf0001)))
     assert "item_product_ids" not in plan and "item_unit_prices" not in plan
     assert "PushedFilters: [IsNotNull(order_id)]" in plan
+
+
+def test_silver_moves_whole_documents_once(spark, sf0001):
+    plan = _plan(silver_orders(tables.order_docs(spark, sf0001)))
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(dealt) == 1 and "Product_id" not in dealt[0]
