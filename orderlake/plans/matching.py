@@ -8,7 +8,9 @@ neither match. Everyone reachable over matches is one person.
 Each record is listed under every contact joined with every spelling of its name
 that lacks one letter. Records under one entry are linked to the smallest id
 there, so the work grows with the records and not with the pairs among them, and
-no link is lost when thousands share one entry.
+no link is lost when thousands share one entry. Nearly all entries hold a single
+record. Short hashes of the entries tell which records share one, and only these
+records are listed in full.
 
 Names over ``LONGEST_NAME`` letters match only if equal. A record without a name,
 or without any usable contact, matches nothing.
@@ -16,7 +18,7 @@ or without any usable contact, matches nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.expressions import full_name
@@ -58,6 +60,23 @@ def contacts(email: Column, phone: Column, street: Column, zip_code: Column) ->
     return F.filter(found, lambda c: c["value"].isNotNull())
 
 
+def listed_names(records: DataFrame) -> DataFrame:
+    """(record_id, kind, value, spelling): each record under its contacts and the spellings of its name."""
+    return (records.select(
+        "record_id", name_letters(F.col("full_name")).alias("name"),
+        F.explode(contacts(F.col("email"), F.col("phone"), F.col("street"), F.col("zip"))).alias("contact"))
+        .where("name is not null")
+        .select("record_id", "contact.*", F.explode(name_spellings(F.col("name"))).alias("spelling")))
+
+
+def with_company(records: DataFrame) -> DataFrame:
+    """The records that share an entry with another, and a few whose entries only have equal hashes."""
+    hashes = listed_names(records).select("record_id", F.xxhash64("kind", "value", "spelling").alias("entry"))
+    shared = (hashes.withColumn("records", F.count("*").over(Window.partitionBy("entry")))
+              .where("records > 1").select("record_id").distinct())
+    return records.join(shared, "record_id", "left_semi")
+
+
 def same_people(records: DataFrame) -> DataFrame:
     """Group the records of people who have several.
 
@@ -66,11 +85,7 @@ def same_people(records: DataFrame) -> DataFrame:
     another: the person's smallest record id, the number of the person's records,
     and the kinds of contact that the record shares with a match.
     """
-    listed = (records.select(
-        "record_id", name_letters(F.col("full_name")).alias("name"),
-        F.explode(contacts(F.col("email"), F.col("phone"), F.col("street"), F.col("zip"))).alias("contact"))
-        .where("name is not null")
-        .select("record_id", "contact.*", F.explode(name_spellings(F.col("name"))).alias("spelling")))
+    listed = listed_names(saved(with_company(records)))
     shared = (listed.groupBy("kind", "value", "spelling")
               .agg(F.min("record_id").alias("first_id"), F.max("record_id").alias("last_id"))
               .where("first_id < last_id").drop("last_id"))
