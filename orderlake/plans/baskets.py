@@ -3,7 +3,9 @@
 Each order's basket is its set of distinct non-NULL product ids. Pairs are
 counted only among products that are themselves frequent enough (a pair can
 never be in more orders than either of its products), which prunes the
-candidate pairs before any pair is formed.
+candidate pairs before any pair is formed. Most pairs occur in few orders, so
+they are brought together before they are counted: a task then holds only its
+own share of the pairs, and not every pair that its orders contain.
 """
 
 from __future__ import annotations
@@ -30,10 +32,11 @@ def product_pair_counts(lines: DataFrame, min_orders: int = MIN_PAIR_ORDERS) ->
     frequent = (items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") >= min_orders).select("product_id"))
     kept = items.join(frequent, "product_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
-    counts = (pairs.groupBy("product_a", "product_b")
+    baskets = kept.groupBy("order_id").agg(F.sort_array(F.collect_list("product_id")).alias("basket"))
+    firsts = baskets.select("basket", F.posexplode("basket").alias("place", "product_a"))
+    pairs = firsts.select("product_a", F.explode(F.slice(
+        "basket", F.col("place") + 2, F.size("basket"))).alias("product_b"))
+    counts = (pairs.repartition("product_a", "product_b").groupBy("product_a", "product_b")
               .agg(F.count(F.lit(1)).alias("orders_together"))
               .where(F.col("orders_together") >= min_orders))
     return counts.withColumn("support", F.col("orders_together") / n)

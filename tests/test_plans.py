@@ -1,7 +1,8 @@
 """Plan shape: no whole-table windows, no Python UDFs, pruned and pushed-down scans."""
 
+from orderlake.plans.baskets import product_pair_counts
 from orderlake.plans.gold import gold_orders_analytics
-from orderlake.plans.orders import order_grain
+from orderlake.plans.orders import order_grain, order_lines
 from orderlake.plans.silver import silver_orders
 from orderlake.sources import tables
 
@@ -30,3 +31,9 @@ def test_silver_moves_whole_documents_once(spark, sf0001):
     plan = _plan(silver_orders(tables.order_docs(spark, sf0001)))
     dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(dealt) == 1 and "Product_id" not in dealt[0]
+
+
+def test_pairs_are_brought_together_before_they_are_counted(spark, sf0001):
+    plan = _plan(product_pair_counts(order_lines(tables.order_docs(spark, sf0001))))
+    _, below = plan.split("Exchange hashpartitioning(product_a", 1)
+    assert "HashAggregate(keys=[product_a" not in below
