@@ -37,9 +37,13 @@ COMPACT_EVERY = 100
 
 
 def newest_versions(state: DataFrame) -> DataFrame:
-    """One row per order: its greatest (cluster_time, change_id), NULL for the snapshot being least."""
+    """One row per order: its greatest (cluster_time, change_id), NULL for the snapshot being least.
+
+    Most orders have one version and none has many, so reducing them before they are
+    brought together would only sort the whole table once more.
+    """
     version = F.struct("last_cluster_time", "last_change_id")
-    return newest_per_key(state.withColumn("_v", version), "order_id", "_v", STATE_COLUMNS[1:]).select(*STATE_COLUMNS)
+    return newest_per_key(state.repartition("order_id").withColumn("_v", version), "order_id", "_v", STATE_COLUMNS[1:]).select(*STATE_COLUMNS)
 
 
 def status_counts(current: DataFrame) -> DataFrame:
@@ -69,7 +73,8 @@ class CurrentOrdersSync:
         """Start from one document per non-NULL order_id (greatest _id), unless an earlier run has."""
         if self.store.exists("state", STATE):
             return
-        newest = newest_per_key(snapshot_docs, "order_id", "_id", ["_id"] + DOC_FIELDS)
+        newest = newest_per_key(snapshot_docs.select("order_id", "_id", *DOC_FIELDS).where("order_id is not null")
+                                .repartition("order_id"), "order_id", "_id")
         self.store.write(newest.select(
             "order_id", *DOC_FIELDS, F.lit(None).cast("timestamp").alias("last_cluster_time"),
             F.lit(None).cast("bigint").alias("last_change_id"), F.lit(False).alias("deleted"),

@@ -5,6 +5,7 @@ from orderlake.plans.gold import gold_orders_analytics
 from orderlake.plans.orders import order_grain, order_lines
 from orderlake.plans.silver import silver_orders
 from orderlake.sources import tables
+from orderlake.streaming.current_orders import DOC_FIELDS, newest_versions
 
 
 def _plan(df):
@@ -37,3 +38,9 @@ def test_pairs_are_brought_together_before_they_are_counted(spark, sf0001):
     plan = _plan(product_pair_counts(order_lines(tables.order_docs(spark, sf0001))))
     _, below = plan.split("Exchange hashpartitioning(product_a", 1)
     assert "HashAggregate(keys=[product_a" not in below
+
+
+def test_current_orders_are_sorted_once(spark, sf0001):
+    state = tables.order_docs(spark, sf0001).selectExpr(
+        "order_id", *DOC_FIELDS, "timestamp(null) last_cluster_time", "bigint(null) last_change_id", "false deleted")
+    assert _plan(newest_versions(state)).count("Sort [") == 1
