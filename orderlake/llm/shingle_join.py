@@ -10,7 +10,9 @@ cut down so that it stays linear in practice:
    all documents) and each set keeps only its rarest quarter: sets that link
    must share one of these. Columns held by one set are dropped.
 3. In each column, sets are compared with one leader, which joins large groups
-   of near copies at a cost linear in their size. This is done again with other
+   of near copies at a cost linear in their size. The leader is the set with the
+   fewest rarer shingles: it has the least that the others lack, so most sets that
+   link with anything in the column link with it. This is done again with other
    leaders where groups still meet. Then all pairs of sets in different groups are
    formed, but only where size and the places of the common shingle still allow
    enough overlap.
@@ -220,8 +222,8 @@ def shingle_classes(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
                     .withColumn("found", F.col("set_id")))
     groups = None
     for turn in range(LEADER_TURNS):
-        lead = (entries.groupBy("shingle").agg(F.min_by(F.struct("set_id", "size", "place", "found"),
-                                                        F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id")).alias("l"))
+        order = F.struct("place", F.xxhash64("set_id", F.lit(turn)), "set_id")
+        lead = (entries.groupBy("shingle").agg(F.min_by(F.struct("set_id", "size", "place", "found"), order).alias("l"))
                 .select("shingle", "l.*"))
         pairs = (entries.alias("x").join(lead.alias("l"), "shingle")
                  .where("x.found != l.found and " + may_link("x", "l", percent))

@@ -3,7 +3,7 @@ import random
 
 import numpy as np
 
-from orderlake.llm import vector_forest
+from orderlake.llm import shingle_join, vector_forest
 from orderlake.llm.passage_index import repeated_passages, without_passages
 from orderlake.llm.shingle_join import shingle_classes
 from orderlake.llm.vector_forest import vector_classes
@@ -40,6 +40,21 @@ def test_shingle_classes_equal_brute_force(spark):
     assert shingle_classes(frame(spark, [])).count() == 0
 
 
+def test_a_large_group_of_near_copies_is_compared_with_few_leaders(spark, monkeypatch):
+    rng = random.Random(9)
+    base = prose(rng, 150)
+    texts = [" ".join(edited(rng, base, rng.randint(0, 5))) for _ in range(400)]
+    compared, linked_pairs = [], shingle_join.linked_pairs
+
+    def counted(pairs, *rest):
+        compared.append(pairs.distinct().count())
+        return linked_pairs(pairs, *rest)
+
+    monkeypatch.setattr(shingle_join, "linked_pairs", counted)
+    shingle_classes(frame(spark, texts)).count()
+    assert sum(compared) < 10 * len(texts), compared
+
+
 def kept_words(texts, window=50):
     first, out = {}, []
     for i, text in enumerate(texts):
