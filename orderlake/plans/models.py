@@ -2,7 +2,8 @@
 
 Both models are fitted on distributed DataFrames (no sampling, no driver
 collection of rows) and saved with Spark ML's writer, so a scoring job can
-load them for new orders or customers.
+load them for new orders or customers. The trees keep their training rows in
+memory and read them in every pass, so these are dealt to tasks of bounded size.
 """
 
 from __future__ import annotations
@@ -19,11 +20,19 @@ from orderlake.functions.expressions import days_between, is_fulfilled
 from orderlake.plans.customers import stored_customers
 from orderlake.plans.orders import order_grain
 from orderlake.plans.reports import order_details
+from orderlake.session import saved
 from orderlake.sources import tables
 from orderlake.sources.store import lake
 
 SHIPPING_SPLIT_DATE = "2024-07-01"
 REPEAT_CUTOFF = "2024-07-01"
+TASK_ROWS = 200_000  # training rows that one task holds
+
+
+def dealt_evenly(rows: DataFrame) -> DataFrame:
+    """The rows in equal parts of at most about TASK_ROWS, at least one for each core."""
+    parts = -(-rows.count() // TASK_ROWS)
+    return rows.repartition(max(parts, rows.sparkSession.sparkContext.defaultParallelism))
 
 
 def shipping_examples(details: DataFrame) -> DataFrame:
@@ -44,7 +53,7 @@ def shipping_days_model(details: DataFrame, model_path: str | None = None) -> Da
 
     Returns (order_id, actual_days, predicted_days) for evaluation orders.
     """
-    examples = shipping_examples(details)
+    examples = saved(shipping_examples(details))
     train = examples.where(F.col("order_date") < F.lit(SHIPPING_SPLIT_DATE))
     test = examples.where(F.col("order_date") >= F.lit(SHIPPING_SPLIT_DATE))
     stages = [
@@ -57,7 +66,7 @@ def shipping_days_model(details: DataFrame, model_path: str | None = None) -> Da
         GBTRegressor(featuresCol="features", labelCol="days", maxIter=40, maxDepth=4,
                      lossType="absolute", seed=3),
     ]
-    model = Pipeline(stages=stages).fit(train.withColumn("days", F.col("days").cast("double")))
+    model = Pipeline(stages=stages).fit(dealt_evenly(train.withColumn("days", F.col("days").cast("double"))))
     if model_path:
         model.write().overwrite().save(model_path)
     scored = model.transform(test)
@@ -93,14 +102,14 @@ def is_holdout(customer_id) -> F.Column:
 
 
 def repeat_purchase_model(orders: DataFrame, model_path: str | None = None) -> DataFrame:
-    examples = repeat_examples(orders)
+    examples = saved(repeat_examples(orders))
     features = ["f_orders", "f_spend", "f_recency", "f_span"]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="features"),
         GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=3,
                       seed=5),
     ])
-    model = pipeline.fit(examples.where(~is_holdout("customer_id")))
+    model = pipeline.fit(dealt_evenly(examples.where(~is_holdout("customer_id"))))
     if model_path:
         model.write().overwrite().save(model_path)
     scored = model.transform(examples)

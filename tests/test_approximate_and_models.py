@@ -2,9 +2,10 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
-from orderlake.plans import baskets, products, reports, segments
+from orderlake.plans import baskets, models, products, reports, segments
 from orderlake.plans.customer_analytics import customer_rfm
 from orderlake.plans.orders import order_grain, order_lines
 from orderlake.sources import tables
@@ -91,7 +92,6 @@ def test_components_match_union_find(spark, sf001):
 def test_models_meet_their_accuracy_laws(spark, sf001):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    from orderlake.plans import models
     from orderlake.plans.customers import customer_region
     from orderlake.plans.reports import order_details
     grain = order_grain(tables.order_docs(spark, sf001))
@@ -111,3 +111,21 @@ def test_models_meet_their_accuracy_laws(spark, sf001):
                                         labelCol="label").evaluate(held)
     assert auc >= 0.65
     assert repeat.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+
+
+def test_models_train_on_parts_of_bounded_size(spark, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def fit(self, rows):
+        raise Seen(max(n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()))
+
+    monkeypatch.setattr(models.Pipeline, "fit", fit)
+    monkeypatch.setattr(models, "TASK_ROWS", 100, raising=False)
+    orders = spark.range(2000).coalesce(1).selectExpr(
+        "concat(id, 'x') order_id", "concat(id, 'x') customer_id", "date'2024-01-01' order_date",
+        "date'2024-01-05' shipping_date", "2 item_count", "'south' region", "'Shipped' status", "1.5D total_amount")
+    for train in (models.shipping_days_model, models.repeat_purchase_model):
+        with pytest.raises(Seen) as seen:
+            train(orders)
+        assert seen.value.args[0] <= 110
