@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from orderlake.session import share_package, shared_dir
+from orderlake.session import prepare
 from orderlake.sources.tables import collection_path
 
 SPACES = np.zeros(256, dtype=bool)
@@ -35,18 +35,6 @@ CHUNK_BYTES = 1 << 20
 
 
 BROADCAST_BYTES = 48 << 20
-BATCH_BYTES = 8 << 20
-
-
-def prepare(spark: SparkSession) -> None:
-    """Ready a session: executors can import this package, steps can be checkpointed.
-
-    Texts travel to Python in batches of at most BATCH_BYTES. Spark's default is
-    many times that, and each task holds several copies of a batch.
-    """
-    share_package(spark)
-    shared_dir(spark)
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def broadcast_within(small: DataFrame, most: int = BROADCAST_BYTES) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -87,6 +88,22 @@ def test_recommendations_for_odd_purchases(spark):
     assert [(r["buyer"], r["rank"], r["product"]) for r in got] == [("b", 1, "q")]  # "a" has everything
 
 
+def test_best_new_products_are_those_of_a_full_search(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "BLOCK", 400)
+    rng = np.random.default_rng(3)
+    vectors = [rng.normal(size=(n, 4)).astype("float32") for n in (500, 1000)]
+    vectors[1] *= rng.random((1000, 1)).astype("float32") ** 2  # made up: few products are popular
+    had = {(int(u), int(i)) for u, i in rng.integers(0, (500, 1000), (5000, 2))} | {(7, i) for i in range(995)}
+    users, items = (spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(part)], "id int, features array<float>")
+                    for part in vectors)
+    ratings = spark.createDataFrame(sorted(had), "user int, item int")
+    got = {(r["user"], r["rank"]): r["item"] for r in recommendations.best_new(users, items, ratings, 10).collect()}
+    scores = vectors[0] @ vectors[1].T
+    scores[tuple(np.array(sorted(had)).T)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :10]
+    assert got == {(u, k + 1): i for u, row in enumerate(best.tolist()) for k, i in enumerate(row) if (u, i) not in had}
+
+
 def test_forecast_beats_the_value_of_last_year(spark, sf001):
     monthly = forecast.monthly_quantities(order_lines(tables.order_docs(spark, sf001))).cache()
     for first in ("2023-10-01", "2024-04-01", "2024-10-01"):
