@@ -58,6 +58,19 @@ def reach(place: np.ndarray, size: np.ndarray | int, window: int) -> tuple[np.nd
     return np.maximum(place - (window - GRAM), 0), np.minimum(place + window, size)
 
 
+def thinned(place: np.ndarray, key: np.ndarray, text: np.ndarray, step: int) -> np.ndarray:
+    """Which anchors to keep where a text repeats one run of words at short distances.
+
+    Every place there is an anchor with the same key. The first, the last and one in each
+    ``step`` places leave one in every window of twice that many places less one.
+    """
+    if not len(place):
+        return np.zeros(0, dtype=bool)
+    fresh = np.concatenate(([True], (key[1:] != key[:-1]) | (text[1:] != text[:-1]) | (np.diff(place) > step)))
+    part = (place - np.maximum.accumulate(np.where(fresh, place, 0))) // step
+    return fresh | np.append(fresh[1:], True) | (np.diff(part, prepend=-1) != 0)
+
+
 def text_anchors(words: np.ndarray, first: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, ...]:
     """(text, key, place, size, name) of the anchors of all texts of ``size`` words.
 
@@ -72,6 +85,7 @@ def text_anchors(words: np.ndarray, first: np.ndarray, window: int = WINDOW) ->
     inside = text[:len(low)] == text[width - 1:]
     place = (low[inside] & _PLACE).astype(np.int64)
     place = place[np.concatenate(([True], place[1:] != place[:-1]))] if len(place) else place
+    place = place[thinned(place, grams[place], text[place], (width + 1) // 2)]
     text = text[place]
     at, size = place - bounds[text], np.diff(first)[text]
     start, end = reach(at, size, window)

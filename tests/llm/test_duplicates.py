@@ -2,9 +2,11 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from orderlake.llm import shingle_join, vector_forest
-from orderlake.llm.passage_index import repeated_passages, without_passages
+from orderlake.llm import text as tx
+from orderlake.llm.passage_index import repeated_passages, text_anchors, without_passages
 from orderlake.llm.shingle_join import shingle_classes
 from orderlake.llm.vector_forest import vector_classes
 
@@ -103,6 +105,25 @@ def test_passages_repeated_within_a_later_document_equal_brute_force(spark):
         assert [words_of(found.loc[i, "text"]) for i in range(len(texts))] == [expected[i] for i in range(len(texts))]
 
 
+def test_runs_of_repeated_words_have_few_anchors():
+    texts = pa.array(["the " * 1000, "of the " * 500, " ".join(["a b c d e f g h i j k l m n o p q r s t"] * 50)])
+    words, first = tx.word_hashes(*tx.buffers(texts))
+    assert np.bincount(text_anchors(words, first)[0]).max() <= 60
+
+
+def test_passages_with_runs_of_repeated_words_equal_brute_force(spark):
+    rng = random.Random(9)
+    texts = []
+    for _ in range(150):  # made up: runs of one to 45 words in turn, between other words
+        line = words_of("the of and to in a is it for on " * 5)[:rng.choice([1, 1, 2, 3, 7, 20, 23, 45])]
+        run = (line * 200)[:rng.randint(30, 160)]
+        texts.append(" ".join(prose(rng, rng.randint(0, 60)) + run + prose(rng, rng.randint(0, 60))))
+    docs, expected = frame(spark, texts), kept_words(texts)
+    for shard in (20_000, 3):
+        found = without_passages(docs, repeated_passages(docs, shard=shard)).toPandas().set_index("doc_id")
+        assert [words_of(found.loc[i, "text"]) for i in range(len(texts))] == [expected[i] for i in range(len(texts))]
+
+
 def test_vector_classes_equal_brute_force(spark):
     rng = np.random.default_rng(7)
     rows = []
