@@ -38,7 +38,6 @@ LEAST = 100
 TOP = 2000
 MOST_PHRASES = 1 << 20  # in one trie
 CELL_BITS = 23
-CHUNK_BYTES = 4 << 20
 
 _BREAKS = np.zeros(256, dtype=bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -79,10 +78,10 @@ def joined_names(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def batches_of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, Words]]:
-    """The words of texts (lang, text), some megabytes at a time."""
+    """The words of texts (lang, text), about a megabyte at a time."""
     for batch in batches:
         data, offsets = tx.buffers(batch.column(1))
-        for a, b in tx.chunks(offsets, CHUNK_BYTES):
+        for a, b in tx.chunks(offsets):
             if offsets[b] > offsets[a]:
                 rows = batch.slice(a, b - a)
                 yield rows, data[offsets[a]:offsets[b]], split_words(
@@ -105,7 +104,7 @@ def count_words(texts: DataFrame) -> DataFrame:
                 [rows.column(0).take(pa.array(words.text[example])), shown,
                  pa.array(names.view(np.int64)), pa.array(n)], ["lang", "word", "name", "n"])
 
-    return (texts.mapInArrow(count, "lang string, word string, name long, n long")
+    return (texts.mapInArrow(tx.lean(count), "lang string, word string, name long, n long")
             .groupBy("lang", "word").agg(F.min("name").alias("name"), F.sum("n").alias("n")))
 
 
@@ -118,7 +117,7 @@ def possible(phrases: DataFrame) -> np.ndarray:
             cells[batch.column(0).to_numpy().view(np.uint64) >> np.uint64(64 - CELL_BITS)] = 1
         yield segment_rows(cells)
 
-    marked = phrases.select("name").coalesce(8).mapInArrow(mark, SCHEMA)
+    marked = phrases.select("name").coalesce(8).mapInArrow(tx.lean(mark), SCHEMA)
     return np.packbits(sum_segments(marked, 1 << CELL_BITS, np.int16) > 0)
 
 
@@ -149,9 +148,9 @@ def longer_phrases(texts: DataFrame, shorter: DataFrame, length: int, least: int
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(joined_names(*parts).view(np.int64))],
                                              ["prefix", "last", "name"])
 
-    return (texts.mapInArrow(search, "prefix long, last long, n long")
+    return (texts.mapInArrow(tx.lean(search), "prefix long, last long, n long")
             .groupBy("prefix", "last").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-            .select("prefix", "last").mapInArrow(name, "prefix long, last long, name long"))
+            .select("prefix", "last").mapInArrow(tx.lean(name), "prefix long, last long, name long"))
 
 
 class DoubleArray:
@@ -256,7 +255,7 @@ def count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
                 counts += np.bincount(ended[ended >= 0], minlength=len(counts))
         yield segment_rows(counts)
 
-    counts = sum_segments(texts.mapInArrow(count, SCHEMA), size, np.int64)[:len(names)]
+    counts = sum_segments(texts.mapInArrow(tx.lean(count), SCHEMA), size, np.int64)[:len(names)]
     shared.unpersist()
     return phrases.join(texts.sparkSession.createDataFrame(pa.table({"name": names, "a": counts})), "name")
 
